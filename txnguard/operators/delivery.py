@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnguard.functions import timecols
+from txnguard.sources.topic import DECODED_RECORDS_SQL
 
 
 def repeated_deliveries(decoded: DataFrame) -> DataFrame:
@@ -76,3 +77,36 @@ def late_records(decoded: DataFrame, delay_seconds: int = 5, chunk: int = 100_00
             .where(F.col("event_time").isNotNull() & (lag_us > F.lit(delay_seconds * 1_000_000)))
             .select("partition", "offset", "transaction_id", "event_time", "max_seen",
                     timecols.millis_between(F.col("max_seen"), F.col("event_time")).alias("lag_ms")))
+
+
+# DuckDB SQL stating the delivery checks over a view ``txn_topic``.
+REPEATED_DELIVERIES_SQL = f"""
+WITH d AS (SELECT r.*, t.value FROM ({DECODED_RECORDS_SQL}) r
+           JOIN txn_topic t ON r."partition" = t."partition" AND r."offset" = t."offset"),
+g AS (
+  SELECT transaction_id, count(*) AS copies,
+         arg_min(struct_pack(p := "partition", o := "offset"), struct_pack(ts := "timestamp", p := "partition", o := "offset")) AS f,
+         count(DISTINCT value) = 1 AS same_value
+  FROM d WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1)
+SELECT transaction_id, copies, f.p AS first_partition, f.o AS first_offset, same_value FROM g
+"""
+
+DEDUPLICATE_TRANSACTIONS_SQL = f"""
+WITH d AS ({DECODED_RECORDS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") AS rn
+      FROM d WHERE transaction_id IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+UNION ALL
+SELECT * FROM d WHERE transaction_id IS NULL
+"""
+
+WATERMARK_LATE_RECORDS_SQL = f"""
+WITH d AS ({DECODED_RECORDS_SQL}),
+m AS (SELECT "partition", "offset", transaction_id, event_time,
+             max(event_time) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+      FROM d)
+SELECT "partition", "offset", transaction_id, event_time, max_seen,
+       CAST(floor((epoch_us(max_seen) - epoch_us(event_time)) / 1000.0) AS BIGINT) AS lag_ms
+FROM m WHERE event_time IS NOT NULL AND epoch_us(max_seen) - epoch_us(event_time) > 5000000
+"""

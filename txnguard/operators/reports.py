@@ -183,3 +183,102 @@ def rule_overlap_accounts(stored: DataFrame) -> DataFrame:
              .select("p.rule_a", "p.rule_b"))
     return (pairs.join(shared, ["rule_a", "rule_b"], "left")
             .select("rule_a", "rule_b", F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts")))
+
+
+# DuckDB SQL stating each report over a view ``fraud_alerts``.
+TOTAL_ALERTS_SQL = "SELECT count(*) AS total_alerts FROM fraud_alerts"
+
+ALERTS_BY_RULE_SQL = "SELECT rule_triggered AS rule, count(*) AS alerts FROM fraud_alerts GROUP BY 1"
+
+AVG_RISK_BY_RULE_SQL = """
+SELECT rule_triggered AS rule,
+       CAST(round(sum(risk_score)::DECIMAL(38, 2) / count(*), 1) AS DECIMAL(5, 1)) AS avg_risk
+FROM fraud_alerts GROUP BY 1 ORDER BY avg_risk DESC, rule ASC
+"""
+
+TOTAL_ALERT_AMOUNT_SQL = "SELECT CAST(sum(amount) AS DECIMAL(25, 2)) AS total_amount FROM fraud_alerts"
+
+HIGH_AMOUNT_ALERT_COUNT_SQL = "SELECT count(*) AS alerts FROM fraud_alerts WHERE rule_triggered = 'HIGH_AMOUNT'"
+
+DRAIN_ACCOUNT_ALERT_COUNT_SQL = "SELECT count(*) AS alerts FROM fraud_alerts WHERE rule_triggered = 'DRAIN_ACCOUNT'"
+
+ALERTS_OVER_TIME_SQL = """
+SELECT date_trunc('minute', detected_at::TIMESTAMP) AS time, rule_triggered AS rule, count(*) AS alerts
+FROM fraud_alerts GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+TOP_ALERT_ACCOUNTS_SQL = """
+SELECT account_orig AS account, count(*) AS alerts, CAST(sum(amount) AS DECIMAL(25, 2)) AS total_amount,
+       max(risk_score) AS max_risk
+FROM fraud_alerts GROUP BY 1 ORDER BY alerts DESC, account ASC LIMIT 20
+"""
+
+RECENT_ALERTS_SQL = """
+SELECT detected_at::TIMESTAMP AS time, rule_triggered AS rule, account_orig, account_dest, txn_type, amount,
+       risk_score AS risk
+FROM fraud_alerts
+ORDER BY time DESC, rule, account_orig, account_dest, txn_type, amount, risk LIMIT 50
+"""
+
+TOTAL_ALERTS_SEVERITY_SQL = """
+SELECT count(*) AS total_alerts,
+       CASE WHEN count(*) >= 10000 THEN 'red' WHEN count(*) >= 1000 THEN 'yellow' ELSE 'green' END AS severity
+FROM fraud_alerts
+"""
+
+RULE_RISK_SEVERITY_SQL = f"""
+SELECT rule, avg_risk,
+       CASE WHEN avg_risk >= 80 THEN 'red' WHEN avg_risk >= 50 THEN 'orange' ELSE 'green' END AS severity
+FROM ({AVG_RISK_BY_RULE_SQL}) ORDER BY avg_risk DESC, rule ASC
+"""
+
+ACCOUNT_ALERT_SUMMARY_SQL = """
+SELECT account_orig AS account, count(*) AS alerts,
+       count(*) FILTER (WHERE rule_triggered = 'HIGH_AMOUNT') AS high_amount,
+       count(*) FILTER (WHERE rule_triggered = 'RAPID_FIRE') AS rapid_fire,
+       count(*) FILTER (WHERE rule_triggered = 'DRAIN_ACCOUNT') AS drain_account,
+       count(*) FILTER (WHERE rule_triggered = 'TYPE_PATTERN') AS type_pattern,
+       CAST(sum(amount) AS DECIMAL(25, 2)) AS total_amount, max(risk_score) AS max_risk,
+       min(event_time)::TIMESTAMP AS first_event, max(event_time)::TIMESTAMP AS last_event,
+       max(detected_at)::TIMESTAMP AS last_detected
+FROM fraud_alerts GROUP BY 1
+"""
+
+DISTINCT_ALERT_INCIDENTS_SQL = """
+SELECT transaction_id, account_orig, account_dest, txn_type, amount, rule_triggered, risk_score,
+       event_time::TIMESTAMP AS event_time, count(*) AS copies,
+       min(detected_at)::TIMESTAMP AS first_detected, max(detected_at)::TIMESTAMP AS last_detected
+FROM fraud_alerts GROUP BY transaction_id, account_orig, account_dest, txn_type, amount, rule_triggered,
+         risk_score, event_time
+"""
+
+DETECTION_DELAY_BY_RULE_SQL = """
+WITH d AS (
+  SELECT rule_triggered AS rule,
+         CAST(floor((epoch_us(detected_at) - epoch_us(event_time)) / 1000.0) AS BIGINT) AS delay
+  FROM fraud_alerts)
+SELECT rule, count(*) AS alerts, min(delay) AS min_delay_ms, max(delay) AS max_delay_ms,
+       avg(delay)::DOUBLE AS avg_delay_ms, count(*) FILTER (WHERE delay > 60000) AS over_minute
+FROM d GROUP BY rule
+"""
+
+TOP_ACCOUNTS_PER_RULE_SQL = """
+WITH p AS (
+  SELECT rule_triggered AS rule, account_orig AS account, count(*) AS alerts,
+         CAST(sum(amount) AS DECIMAL(25, 2)) AS total_amount
+  FROM fraud_alerts GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY rule ORDER BY alerts DESC, account ASC) AS rnk FROM p)
+SELECT rule, CAST(rnk AS INTEGER) AS rank, account, alerts, total_amount FROM r WHERE rnk <= 10
+"""
+
+RULE_OVERLAP_ACCOUNTS_SQL = """
+WITH ar AS (SELECT DISTINCT account_orig AS account, rule_triggered AS rule FROM fraud_alerts),
+rs AS (SELECT DISTINCT rule FROM ar),
+pairs AS (SELECT a.rule AS rule_a, b.rule AS rule_b FROM rs a JOIN rs b ON a.rule < b.rule),
+shared AS (
+  SELECT x.rule AS rule_a, y.rule AS rule_b, count(*) AS accounts
+  FROM ar x JOIN ar y ON x.account = y.account AND x.rule < y.rule GROUP BY 1, 2)
+SELECT p.rule_a, p.rule_b, coalesce(s.accounts, 0) AS accounts
+FROM pairs p LEFT JOIN shared s ON p.rule_a = s.rule_a AND p.rule_b = s.rule_b
+"""

@@ -284,7 +284,7 @@ def alert_account_rings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
-    return topic.stream_topic_files(spark, f"{folder}/txn_topic.parquet")
+    return topic.stream_topic_files(spark, folder, pattern="txn_topic*.parquet")
 
 
 def detect_fraud_stream(spark: SparkSession, folder: str) -> DataFrame:

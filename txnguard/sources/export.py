@@ -121,3 +121,41 @@ def first_rows(raw: DataFrame, n: int = 0) -> DataFrame:
     if n > 0:
         numbered = numbered.where(F.col("row_number") <= F.lit(n))
     return numbered.select("row_number", *schemas.EXPORT_FIELDS)
+
+
+# DuckDB SQL stating validation over a view ``txn_csv``: the first failing
+# numeric field, in validation order, or null for a valid row.
+_INT_OK = "regexp_full_match(trim({c}), '[+-]?[0-9]+') AND TRY_CAST(trim({c}) AS INTEGER) IS NOT NULL"
+_DEC_OK = ("regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+           "AND isfinite(TRY_CAST(trim({c}) AS DOUBLE))")
+
+
+def _reason_sql() -> str:
+    arms = []
+    for name in schemas.VALIDATION_ORDER:
+        ok = (_INT_OK if name in schemas.INT_FIELDS else _DEC_OK).format(c=f'"{name}"')
+        arms.append(f"WHEN \"{name}\" IS NULL THEN 'missing {name}' WHEN NOT ({ok}) THEN 'bad {name}'")
+    return "CASE " + " ".join(arms) + " END"
+
+
+CHECKED_EXPORT_SQL = f"SELECT *, {_reason_sql()} AS reason FROM txn_csv"
+
+VALIDATE_TRANSACTIONS_CSV_SQL = f"""
+SELECT CAST(trim(step) AS INTEGER) AS step, "type", CAST(trim(amount) AS DOUBLE) AS amount, nameOrig,
+       CAST(trim(oldbalanceOrg) AS DOUBLE) AS oldbalanceOrg, CAST(trim(newbalanceOrig) AS DOUBLE) AS newbalanceOrig,
+       nameDest, CAST(trim(oldbalanceDest) AS DOUBLE) AS oldbalanceDest,
+       CAST(trim(newbalanceDest) AS DOUBLE) AS newbalanceDest,
+       CAST(trim(isFraud) AS INTEGER) AS isFraud, CAST(trim(isFlaggedFraud) AS INTEGER) AS isFlaggedFraud
+FROM ({CHECKED_EXPORT_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINE_TRANSACTIONS_CSV_SQL = f"""
+SELECT step, "type", amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest,
+       isFraud, isFlaggedFraud, reason
+FROM ({CHECKED_EXPORT_SQL}) WHERE reason IS NOT NULL
+"""
+
+EVENT_TIME_FROM_STEP_SQL = f"""
+SELECT *, TIMESTAMP '2026-04-01 00:00:00' + step * INTERVAL 1 HOUR AS event_time
+FROM ({VALIDATE_TRANSACTIONS_CSV_SQL})
+"""

@@ -43,12 +43,19 @@ def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = T
     return reader.load()
 
 
-def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records as a stream of Parquet files arriving in ``path``."""
+def stream_topic_files(spark: SparkSession, folder: str, pattern: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records as a stream of Parquet files arriving in ``folder``.
+
+    ``pattern`` restricts the stream to file names matching a glob, for a
+    folder that also holds other tables.
+    """
     reader = spark.readStream.schema(schemas.TOPIC_RECORD)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC,
@@ -73,3 +80,26 @@ def decode_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
     decoded = F.from_json(F.col("value").cast("string"), _VALUE_SCHEMA, DECODE_OPTIONS).alias("v")
     fields = [F.col(f"v.{c}").alias(c) for c in schemas.TRANSACTION_FIELDS]
     return records.select(*keep, decoded).select(*keep, *fields)
+
+
+# DuckDB SQL for the decoded records, as a subquery over a view ``txn_topic``;
+# used to check ``decode_values`` and every query built on it.
+DECODED_RECORDS_SQL = """
+SELECT "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp",
+       json_extract_string(j, '$.transaction_id') AS transaction_id,
+       CAST(json_extract(j, '$.step') AS INTEGER) AS step,
+       json_extract_string(j, '$.type') AS "type",
+       CAST(json_extract(j, '$.amount') AS DOUBLE) AS amount,
+       json_extract_string(j, '$.nameOrig') AS nameOrig,
+       CAST(json_extract(j, '$.oldbalanceOrg') AS DOUBLE) AS oldbalanceOrg,
+       CAST(json_extract(j, '$.newbalanceOrig') AS DOUBLE) AS newbalanceOrig,
+       json_extract_string(j, '$.nameDest') AS nameDest,
+       CAST(json_extract(j, '$.oldbalanceDest') AS DOUBLE) AS oldbalanceDest,
+       CAST(json_extract(j, '$.newbalanceDest') AS DOUBLE) AS newbalanceDest,
+       CAST(json_extract(j, '$.isFraud') AS INTEGER) AS isFraud,
+       CAST(json_extract(j, '$.isFlaggedFraud') AS INTEGER) AS isFlaggedFraud,
+       CAST(json_extract_string(j, '$.event_time') AS TIMESTAMP) AS event_time
+FROM (SELECT *, decode(value) AS j FROM txn_topic)
+"""
+
+DECODE_TRANSACTION_RECORDS_SQL = f"SELECT * FROM ({DECODED_RECORDS_SQL})"
