@@ -76,10 +76,14 @@ def decode_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
     One row per record: the ``keep`` record columns, then the transaction
     fields. A missing or null field gives null; a value that is not a JSON
     object of the transaction shape fails the job.
+
+    The parsed struct is unpacked by a generator over a one-element array.
+    A plain projection would let the optimizer copy the parse into every
+    filter pushed below it, parsing each value twice; the generator keeps
+    filters above it, so each value is parsed once per use.
     """
-    decoded = F.from_json(F.col("value").cast("string"), _VALUE_SCHEMA, DECODE_OPTIONS).alias("v")
-    fields = [F.col(f"v.{c}").alias(c) for c in schemas.TRANSACTION_FIELDS]
-    return records.select(*keep, decoded).select(*keep, *fields)
+    parsed = F.from_json(F.col("value").cast("string"), _VALUE_SCHEMA, DECODE_OPTIONS)
+    return records.select(*keep, F.inline(F.array(parsed)))
 
 
 # DuckDB SQL for the decoded records, as a subquery over a view ``txn_topic``;
