@@ -102,6 +102,19 @@ def test_drain_account_streaming_form_agrees(boundary):
     assert batch == masked
 
 
+def test_rapid_fire_streaming_form_agrees(boundary):
+    batch = _rows(rules.rapid_fire(boundary), "account_orig", "transaction_id", "amount", "event_time")
+    windowed = _rows(rules.rapid_fire(boundary, streaming=True), "account_orig", "transaction_id", "amount",
+                     "event_time")
+    assert batch == windowed
+
+
+def test_sliding_panes_need_whole_slides(boundary):
+    assert rules.sliding_panes(boundary, "25 seconds", "10 seconds", [], []) is None
+    uneven = _rows(rules.rapid_fire(boundary, size="25 seconds", slide="10 seconds"), "account_orig")
+    assert uneven[("A1",)] == 3
+
+
 def test_transfer_cashout(boundary):
     got = _rows(rules.transfer_cashout(boundary), "transaction_id", "account_orig", "account_dest", "amount")
     assert got == Counter({("p1", "P1", "MULE", 1900.0): 1, ("p2", "P1", "MULE", 6000.0): 1})

@@ -57,6 +57,38 @@ def _alert(transaction_id, account_orig, account_dest, txn_type, amount, rule, r
     ]
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(text: str) -> int:
+    """Whole seconds of a duration such as '60 seconds' or '10 minutes'."""
+    amount, unit = text.split()
+    return int(amount) * _UNIT_SECONDS[unit.rstrip("s")]
+
+
+def sliding_panes(txns: DataFrame, size: str, slide: str, partial: list[Column],
+                  final: list[Column]) -> DataFrame | None:
+    """Aggregate per account over sliding windows by way of panes.
+
+    A window of ``size`` starting at every multiple of ``slide`` is the union
+    of ``size / slide`` consecutive panes of length ``slide``. Rows are first
+    aggregated per account and pane (``partial``), so that many rows of one
+    account in one pane collapse before anything is copied; each pane row is
+    then copied to the windows that contain it and combined (``final``).
+    The result has ``nameOrig`` and ``_ws``, the window's start in panes.
+    Returns None when ``size`` is not a multiple of ``slide``.
+    """
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    if size_s % slide_s:
+        return None
+    span = size_s // slide_s
+    pane = F.floor(F.unix_micros("event_time") / F.lit(slide_s * 1_000_000))
+    per_pane = (txns.where(F.col("event_time").isNotNull())
+                .groupBy("nameOrig", pane.alias("_pane")).agg(*partial))
+    spread = per_pane.withColumn("_ws", F.explode(F.sequence(F.col("_pane") - (span - 1), F.col("_pane"))))
+    return spread.groupBy("nameOrig", "_ws").agg(*final)
+
+
 def is_outflow(type_col: Column | None = None) -> Column:
     """Type is exactly TRANSFER or CASH_OUT (case and spaces count)."""
     return (F.col("type") if type_col is None else type_col).isin(OUTFLOW_TYPES)
@@ -79,19 +111,29 @@ def high_amount(txns: DataFrame, threshold: float = 200000.0, score_divisor: flo
 
 def rapid_fire(txns: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
                max_count: int = 3, points_per_txn: float = 20.0,
-               detected_at: Column | None = None) -> DataFrame:
+               detected_at: Column | None = None, streaming: bool = False) -> DataFrame:
     """One alert per account and sliding window holding more than ``max_count`` rows.
 
     Every type counts. The alert carries the window's largest id (string
     order), summed amount, latest event time and ``count * points`` capped
-    at 100. Rows without an event time belong to no window.
+    at 100. Rows without an event time belong to no window. Bounded input
+    is aggregated by panes; a stream uses ``F.window`` under its watermark.
     """
-    windows = (txns
-               .groupBy(F.col("nameOrig"), F.window("event_time", size, slide))
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.max("transaction_id").alias("max_id"),
-                    F.sum("amount").alias("total"),
-                    F.max("event_time").alias("last_time")))
+    windows = None
+    if not streaming:
+        windows = sliding_panes(
+            txns, size, slide,
+            [F.count(F.lit(1)).alias("n"), F.max("transaction_id").alias("max_id"),
+             F.sum("amount").alias("total"), F.max("event_time").alias("last_time")],
+            [F.sum("n").alias("n"), F.max("max_id").alias("max_id"),
+             F.sum("total").alias("total"), F.max("last_time").alias("last_time")])
+    if windows is None:
+        windows = (txns
+                   .groupBy(F.col("nameOrig"), F.window("event_time", size, slide))
+                   .agg(F.count(F.lit(1)).alias("n"),
+                        F.max("transaction_id").alias("max_id"),
+                        F.sum("amount").alias("total"),
+                        F.max("event_time").alias("last_time")))
     hits = windows.where(F.col("n") > F.lit(max_count))
     return hits.select(*_alert(
         F.col("max_id"), F.col("nameOrig"), F.lit(""), F.lit("MULTI"), F.col("total"),
@@ -121,13 +163,22 @@ def drain_account(txns: DataFrame, size: str = "10 minutes", slide: str = "1 min
         source = txns.where(is_outflow())
         masked = F.col
         n_out = F.count(F.lit(1)).alias("n_out")
-    windows = (source
-               .groupBy(F.col("nameOrig"), F.window("event_time", size, slide))
-               .agg(n_out,
-                    F.max(masked("transaction_id")).alias("max_id"),
-                    F.sum(masked("amount")).alias("total"),
-                    F.max(masked("oldbalanceOrg")).alias("balance"),
-                    F.max(masked("event_time")).alias("last_time")))
+    windows = None
+    if not streaming:
+        windows = sliding_panes(
+            source, size, slide,
+            [n_out, F.max("transaction_id").alias("max_id"), F.sum("amount").alias("total"),
+             F.max("oldbalanceOrg").alias("balance"), F.max("event_time").alias("last_time")],
+            [F.sum("n_out").alias("n_out"), F.max("max_id").alias("max_id"), F.sum("total").alias("total"),
+             F.max("balance").alias("balance"), F.max("last_time").alias("last_time")])
+    if windows is None:
+        windows = (source
+                   .groupBy(F.col("nameOrig"), F.window("event_time", size, slide))
+                   .agg(n_out,
+                        F.max(masked("transaction_id")).alias("max_id"),
+                        F.sum(masked("amount")).alias("total"),
+                        F.max(masked("oldbalanceOrg")).alias("balance"),
+                        F.max(masked("event_time")).alias("last_time")))
     hits = windows.where((F.col("n_out") > 0) & (F.col("balance") > F.lit(0.0))
                          & (F.col("total") > F.col("balance") * F.lit(ratio)))
     return hits.select(*_alert(
@@ -192,7 +243,7 @@ def all_alerts(txns: DataFrame, rules: list[str] | None = None, detected_at: Col
         if rule == HIGH_AMOUNT:
             parts.append(high_amount(txns, detected_at=detected_at))
         elif rule == RAPID_FIRE:
-            parts.append(rapid_fire(txns, detected_at=detected_at))
+            parts.append(rapid_fire(txns, detected_at=detected_at, streaming=streaming))
         elif rule == DRAIN_ACCOUNT:
             parts.append(drain_account(txns, detected_at=detected_at, streaming=streaming))
         elif rule == TYPE_PATTERN:

@@ -1,9 +1,11 @@
 """Bounded jobs: backfills from the topic or the export, with their sinks.
 
-A job computes its alerts once, writes them to a staging folder under the
-shared checkpoint folder, and fans out from that written copy. So the rules
-run once however many sinks there are, every sink sees the same detection
-times, and a lost executor replays only the small alert table, not the rules.
+A job first writes its typed input once to a staging folder under the shared
+checkpoint folder: the JSON of every record is parsed once, not once per
+rule, and each rule then reads only the Parquet columns it needs. Alerts
+are likewise computed once, written, and fanned out from that written copy,
+so every sink sees the same detection times and a lost executor replays
+only a small written table, never the rules from the raw input.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def detect_from_topic(records_df: DataFrame, targets: DetectionTargets) -> DataF
 
     Returns the written in-flight alerts (unrounded, with detection times).
     """
-    decoded = topic.decode_values(records_df)
+    decoded = materialize(topic.decode_values(records_df), f"{targets.staging}/transactions")
     alerts = materialize(rules.all_alerts(decoded), f"{targets.staging}/alerts")
     checked = storage.with_refusal(alerts)
     targets.alerts.append(storage.stored_form(checked))
@@ -66,7 +68,8 @@ def detect_from_export(raw: DataFrame, alerts_table: TableTarget, quarantine_tab
     and their alerts are stored. Returns the in-flight alerts.
     """
     quarantine_table.append(export.quarantine(raw))
-    txns = ingest.to_transactions(export.validate(raw, keep_position=True), run_key)
+    txns = materialize(ingest.to_transactions(export.validate(raw, keep_position=True), run_key),
+                       f"{staging}/transactions")
     alerts = materialize(rules.all_alerts(txns), f"{staging}/alerts")
     alerts_table.append(storage.conform_alerts(alerts))
     return alerts

@@ -41,7 +41,8 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     splits = rows.groupBy("_file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (rows.join(splits, ["_file", "_block"])
+    # One row per split: bounded by the file listing the driver already holds.
+    return (rows.join(F.broadcast(splits), ["_file", "_block"])
             .select(*schemas.EXPORT_FIELDS, "_file",
                     (F.col("_before") + F.col("_seq") - F.col("_first")).alias("_row")))
 
@@ -110,13 +111,16 @@ def first_rows(raw: DataFrame, n: int = 0) -> DataFrame:
 
     ``n <= 0`` keeps every row. Each row gets ``row_number``, its 1-based
     position. Positions come from per-file row counts and a running sum over
-    the (small) list of files, so no single task sees all rows.
+    the list of files (one row per file, in one task), so no task sees more
+    than its own split of the rows.
     """
     files = (raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
              .withColumn("_name", F.element_at(F.split("_file", "/"), -1)))
     order = Window.orderBy("_name", "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_before"))
-    numbered = (raw.join(offsets, "_file")
+    # One row per file, a size bounded by the listing the driver already
+    # holds, so the offsets are broadcast rather than shuffling every row.
+    numbered = (raw.join(F.broadcast(offsets), "_file")
                 .withColumn("row_number", (F.col("_before") + F.col("_row") + 1).cast("long")))
     if n > 0:
         numbered = numbered.where(F.col("row_number") <= F.lit(n))
