@@ -3,9 +3,9 @@
 Each rule takes typed transactions (``transaction_id``, the eleven fields,
 ``event_time``) and returns alerts in the in-flight alert shape. The same
 functions serve bounded tables and streams; for a stream, pass
-``streaming=True`` so that type conditions are applied inside aggregates
-rather than as filters (a filter placed before the watermark would let the
-rows it drops stop advancing event time).
+``streaming=True``: sliding windows then use ``F.window`` under the
+watermark, and row conditions are kept above the watermark (a filter
+moved below it would let the rows it drops stop advancing event time).
 
 Rules:
 
@@ -89,19 +89,33 @@ def sliding_panes(txns: DataFrame, size: str, slide: str, partial: list[Column],
     return spread.groupBy("nameOrig", "_ws").agg(*final)
 
 
+def keep_where(df: DataFrame, condition: Column, streaming: bool = False) -> DataFrame:
+    """Rows meeting ``condition``.
+
+    In a stream the condition is first computed as a generated column: the
+    optimizer cannot move a filter on a generated column below the generator,
+    so the filter stays above the watermark, which thus keeps seeing every
+    row and keeps event time moving for all rules.
+    """
+    if not streaming:
+        return df.where(condition)
+    flagged = df.select("*", F.explode(F.array(condition)).alias("_keep"))
+    return flagged.where(F.col("_keep")).drop("_keep")
+
+
 def is_outflow(type_col: Column | None = None) -> Column:
     """Type is exactly TRANSFER or CASH_OUT (case and spaces count)."""
     return (F.col("type") if type_col is None else type_col).isin(OUTFLOW_TYPES)
 
 
 def high_amount(txns: DataFrame, threshold: float = 200000.0, score_divisor: float = 2000.0,
-                detected_at: Column | None = None) -> DataFrame:
+                detected_at: Column | None = None, streaming: bool = False) -> DataFrame:
     """One alert per outflow whose amount is strictly above ``threshold``.
 
     The score is ``amount / score_divisor`` capped at 100; a null amount
     never alerts. Stateless, so late records alert too.
     """
-    hits = txns.where(is_outflow() & (F.col("amount") > F.lit(threshold)))
+    hits = keep_where(txns, is_outflow() & (F.col("amount") > F.lit(threshold)), streaming)
     return hits.select(*_alert(
         F.col("transaction_id"), F.col("nameOrig"), F.col("nameDest"), F.col("type"),
         F.col("amount"), HIGH_AMOUNT,
@@ -149,20 +163,8 @@ def drain_account(txns: DataFrame, size: str = "10 minutes", slide: str = "1 min
     Over outflows only: the largest opening balance B among them must be
     positive and their summed amount above ``B * ratio``. Nulls are skipped.
     """
-    if streaming:
-        # Keep every row in front of the watermark; mask non-outflows inside
-        # the aggregates, and drop windows that held no outflow.
-        out = is_outflow()
-        source = txns
-
-        def masked(name: str) -> Column:
-            return F.when(out, F.col(name))
-
-        n_out = F.count(F.when(out, F.lit(1))).alias("n_out")
-    else:
-        source = txns.where(is_outflow())
-        masked = F.col
-        n_out = F.count(F.lit(1)).alias("n_out")
+    source = keep_where(txns, is_outflow(), streaming)
+    n_out = F.count(F.lit(1)).alias("n_out")
     windows = None
     if not streaming:
         windows = sliding_panes(
@@ -175,10 +177,10 @@ def drain_account(txns: DataFrame, size: str = "10 minutes", slide: str = "1 min
         windows = (source
                    .groupBy(F.col("nameOrig"), F.window("event_time", size, slide))
                    .agg(n_out,
-                        F.max(masked("transaction_id")).alias("max_id"),
-                        F.sum(masked("amount")).alias("total"),
-                        F.max(masked("oldbalanceOrg")).alias("balance"),
-                        F.max(masked("event_time")).alias("last_time")))
+                        F.max("transaction_id").alias("max_id"),
+                        F.sum("amount").alias("total"),
+                        F.max("oldbalanceOrg").alias("balance"),
+                        F.max("event_time").alias("last_time")))
     hits = windows.where((F.col("n_out") > 0) & (F.col("balance") > F.lit(0.0))
                          & (F.col("total") > F.col("balance") * F.lit(ratio)))
     return hits.select(*_alert(
@@ -187,7 +189,7 @@ def drain_account(txns: DataFrame, size: str = "10 minutes", slide: str = "1 min
 
 
 def transfer_cashout_pairs(txns: DataFrame, within_seconds: int = 300, min_ratio: float = 0.9,
-                           extra: tuple[str, ...] = ()) -> DataFrame:
+                           extra: tuple[str, ...] = (), streaming: bool = False) -> DataFrame:
     """Pairs of a TRANSFER and a CASH_OUT by its recipient within the horizon.
 
     The cash-out's time lies in [transfer time, transfer time + horizon],
@@ -202,14 +204,14 @@ def transfer_cashout_pairs(txns: DataFrame, within_seconds: int = 300, min_ratio
     """
     bucket_us = within_seconds * 1_000_000
     cols = ["transaction_id", "nameOrig", "nameDest", "amount", "event_time", *extra]
-    transfers = (txns.where((F.col("type") == F.lit("TRANSFER")) & F.col("nameDest").isNotNull()
-                            & F.col("event_time").isNotNull() & F.col("amount").isNotNull())
+    transfers = (keep_where(txns, (F.col("type") == F.lit("TRANSFER")) & F.col("nameDest").isNotNull()
+                            & F.col("event_time").isNotNull() & F.col("amount").isNotNull(), streaming)
                  .select(*[F.col(c).alias(f"t_{c}") for c in cols])
                  .withColumn("_b", F.explode(F.array(
                      F.floor(F.unix_micros("t_event_time") / F.lit(bucket_us)),
                      F.floor(F.unix_micros("t_event_time") / F.lit(bucket_us)) + 1))))
-    cashouts = (txns.where((F.col("type") == F.lit("CASH_OUT")) & F.col("nameOrig").isNotNull()
-                           & F.col("event_time").isNotNull() & F.col("amount").isNotNull())
+    cashouts = (keep_where(txns, (F.col("type") == F.lit("CASH_OUT")) & F.col("nameOrig").isNotNull()
+                           & F.col("event_time").isNotNull() & F.col("amount").isNotNull(), streaming)
                 .select(*[F.col(c).alias(f"c_{c}") for c in cols])
                 .withColumn("_b", F.floor(F.unix_micros("c_event_time") / F.lit(bucket_us))))
     cond = ((F.col("t_nameDest") == F.col("c_nameOrig"))
@@ -221,13 +223,13 @@ def transfer_cashout_pairs(txns: DataFrame, within_seconds: int = 300, min_ratio
 
 
 def transfer_cashout(txns: DataFrame, within_seconds: int = 300, min_ratio: float = 0.9,
-                     score: float = 85.0, detected_at: Column | None = None) -> DataFrame:
+                     score: float = 85.0, detected_at: Column | None = None, streaming: bool = False) -> DataFrame:
     """One TYPE_PATTERN alert per transfer / cash-out pair.
 
     The alert carries the cash-out's id and time, the transfer's accounts
     and the two amounts added together.
     """
-    pairs = transfer_cashout_pairs(txns, within_seconds, min_ratio)
+    pairs = transfer_cashout_pairs(txns, within_seconds, min_ratio, streaming=streaming)
     return pairs.select(*_alert(
         F.col("c_transaction_id"), F.col("t_nameOrig"), F.col("t_nameDest"), F.lit("TRANSFER_CASHOUT"),
         F.col("t_amount") + F.col("c_amount"), TYPE_PATTERN, F.lit(score),
@@ -241,13 +243,13 @@ def all_alerts(txns: DataFrame, rules: list[str] | None = None, detected_at: Col
     parts = []
     for rule in chosen:
         if rule == HIGH_AMOUNT:
-            parts.append(high_amount(txns, detected_at=detected_at))
+            parts.append(high_amount(txns, detected_at=detected_at, streaming=streaming))
         elif rule == RAPID_FIRE:
             parts.append(rapid_fire(txns, detected_at=detected_at, streaming=streaming))
         elif rule == DRAIN_ACCOUNT:
             parts.append(drain_account(txns, detected_at=detected_at, streaming=streaming))
         elif rule == TYPE_PATTERN:
-            parts.append(transfer_cashout(txns, detected_at=detected_at))
+            parts.append(transfer_cashout(txns, detected_at=detected_at, streaming=streaming))
         else:
             raise ValueError(f"unknown rule {rule}")
     out = parts[0]

@@ -22,12 +22,27 @@ _DEFAULTS = {
 }
 
 
+# Streaming state lives in RocksDB, which spills to local disk and commits
+# only changes, instead of in executor memory; the window and join state of
+# the detector grows with the number of active accounts.
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Put the session in UTC and enable adaptive execution."""
+    """Put the session in UTC, enable adaptive execution and RocksDB state.
+
+    Settings the cluster made are kept; only defaults are replaced.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     for key, value in _DEFAULTS.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
+    if spark.conf.get(_STATE_PROVIDER_KEY, _MEMORY_PROVIDER) == _MEMORY_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
+        spark.conf.set(_CHANGELOG_KEY, "true")
     return spark
 
 
