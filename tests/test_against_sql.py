@@ -6,6 +6,7 @@ import pytest
 
 from tests import oracle
 from txnguard.operators import analytics, delivery, metrics, reports, rules, storage
+from txnguard.plans import batch
 from txnguard.plans import queries as q
 from txnguard.sources import export, topic
 
@@ -53,6 +54,14 @@ CHECKED = [
 ORDERED = {q.avg_risk_by_rule, q.alerts_over_time, q.top_alert_accounts, q.recent_alerts, q.rule_risk_severity}
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_export_backfill_matches_sql(spark, data_dir, tables):
+    folder = f"{data_dir}/{tables}"
+    ok, msg = oracle.compare(q.detect_fraud_csv(spark, folder), folder, batch.DETECT_FRAUD_CSV_SQL,
+                             ignore=("detected_at", "transaction_id"))
+    assert ok, msg
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CHECKED, ids=[fn.__name__ for fn, _ in CHECKED])
 def test_query_matches_sql(spark, data_dir, tables, query, sql):

@@ -258,22 +258,20 @@ def all_alerts(txns: DataFrame, rules: list[str] | None = None, detected_at: Col
     return out.select(*schemas.ALERT_FIELDS)
 
 
-# DuckDB SQL stating each rule's alerts over a view ``txn_topic``. Sliding
-# windows are enumerated with integer arithmetic: a time t lies in the
-# windows starting at floor(t / slide) - j slides, j = 0 .. size/slide - 1.
-# detected_at is the time of detection and has no fixed value.
-def _rule_sql(body: str) -> str:
-    return f"WITH d AS ({DECODED_RECORDS_SQL}) {body}"
-
-
-HIGH_AMOUNT_ALERTS_SQL = _rule_sql("""
+# DuckDB SQL stating each rule's alerts. ``rules_sql`` takes the SQL of the
+# typed transactions (by default, the decoded records of a view
+# ``txn_topic``). Sliding windows are enumerated with integer arithmetic: a
+# time t lies in the windows starting at floor(t / slide) - j slides,
+# j = 0 .. size/slide - 1. detected_at is the time of detection and has no
+# fixed value.
+_HIGH_AMOUNT_BODY = """
 SELECT transaction_id, nameOrig AS account_orig, nameDest AS account_dest, "type" AS txn_type,
        amount, 'HIGH_AMOUNT' AS rule_triggered, least(100.0, amount / 2000.0) AS risk_score,
        event_time, CAST(NULL AS TIMESTAMP) AS detected_at
 FROM d WHERE "type" IN ('TRANSFER', 'CASH_OUT') AND amount > 200000
-""")
+"""
 
-RAPID_FIRE_ALERTS_SQL = _rule_sql("""
+_RAPID_FIRE_BODY = """
 , w AS (
   SELECT d.*, epoch_us(event_time) // 10000000 - j AS ws
   FROM d, range(6) r(j) WHERE event_time IS NOT NULL)
@@ -282,9 +280,9 @@ SELECT max(transaction_id) AS transaction_id, nameOrig AS account_orig, '' AS ac
        least(100.0, count(*) * 20.0) AS risk_score, max(event_time) AS event_time,
        CAST(NULL AS TIMESTAMP) AS detected_at
 FROM w GROUP BY nameOrig, ws HAVING count(*) > 3
-""")
+"""
 
-DRAIN_ACCOUNT_ALERTS_SQL = _rule_sql("""
+_DRAIN_ACCOUNT_BODY = """
 , w AS (
   SELECT d.*, epoch_us(event_time) // 60000000 - j AS ws
   FROM d, range(10) r(j)
@@ -294,9 +292,9 @@ SELECT max(transaction_id) AS transaction_id, nameOrig AS account_orig, '' AS ac
        90.0 AS risk_score, max(event_time) AS event_time, CAST(NULL AS TIMESTAMP) AS detected_at
 FROM w GROUP BY nameOrig, ws
 HAVING max(oldbalanceOrg) > 0 AND sum(amount) > max(oldbalanceOrg) * 0.8
-""")
+"""
 
-TRANSFER_CASHOUT_ALERTS_SQL = _rule_sql("""
+_TRANSFER_CASHOUT_BODY = """
 SELECT c.transaction_id, t.nameOrig AS account_orig, t.nameDest AS account_dest,
        'TRANSFER_CASHOUT' AS txn_type, t.amount + c.amount AS amount, 'TYPE_PATTERN' AS rule_triggered,
        85.0 AS risk_score, c.event_time, CAST(NULL AS TIMESTAMP) AS detected_at
@@ -304,10 +302,21 @@ FROM d t JOIN d c ON t.nameDest = c.nameOrig
 WHERE t."type" = 'TRANSFER' AND c."type" = 'CASH_OUT'
   AND c.event_time BETWEEN t.event_time AND t.event_time + INTERVAL 5 MINUTE
   AND c.amount >= t.amount * 0.9
-""")
+"""
+
+
+def rules_sql(source_sql: str = DECODED_RECORDS_SQL) -> dict[str, str]:
+    """SQL of each rule, and of their union under ``ALL``, over ``source_sql``."""
+    bodies = {HIGH_AMOUNT: _HIGH_AMOUNT_BODY, RAPID_FIRE: _RAPID_FIRE_BODY,
+              DRAIN_ACCOUNT: _DRAIN_ACCOUNT_BODY, TYPE_PATTERN: _TRANSFER_CASHOUT_BODY}
+    out = {rule: f"WITH d AS ({source_sql}) {body}" for rule, body in bodies.items()}
+    out["ALL"] = " UNION ALL ".join(f"SELECT * FROM ({out[r]})" for r in RULES)
+    return out
 
 
-ALL_ALERTS_SQL = (
-    f"SELECT * FROM ({HIGH_AMOUNT_ALERTS_SQL}) UNION ALL SELECT * FROM ({RAPID_FIRE_ALERTS_SQL}) "
-    f"UNION ALL SELECT * FROM ({DRAIN_ACCOUNT_ALERTS_SQL}) UNION ALL SELECT * FROM ({TRANSFER_CASHOUT_ALERTS_SQL})"
-)
+_TOPIC_RULES_SQL = rules_sql()
+HIGH_AMOUNT_ALERTS_SQL = _TOPIC_RULES_SQL[HIGH_AMOUNT]
+RAPID_FIRE_ALERTS_SQL = _TOPIC_RULES_SQL[RAPID_FIRE]
+DRAIN_ACCOUNT_ALERTS_SQL = _TOPIC_RULES_SQL[DRAIN_ACCOUNT]
+TRANSFER_CASHOUT_ALERTS_SQL = _TOPIC_RULES_SQL[TYPE_PATTERN]
+ALL_ALERTS_SQL = _TOPIC_RULES_SQL["ALL"]

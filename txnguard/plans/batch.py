@@ -93,3 +93,10 @@ def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_ta
 
 def read_stored(spark: SparkSession, target: TableTarget) -> DataFrame:
     return target.read(spark)
+
+
+# DuckDB SQL of the export backfill's alerts over a view ``txn_csv``. Ids are
+# fresh in every run, so the SQL leaves transaction_id null; every other
+# column but detected_at is fixed.
+DETECT_FRAUD_CSV_SQL = rules.rules_sql(
+    f"SELECT CAST(NULL AS VARCHAR) AS transaction_id, * FROM ({export.EVENT_TIME_FROM_STEP_SQL})")["ALL"]

@@ -50,7 +50,8 @@ def merge_batch(batch_records: DataFrame, batch_id: int, landed_path: str, metri
                        F.sum(F.col("isFraud").cast("long")).alias("fraud_count"))
                   .select("hour_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "txn_type", "txn_count", "total_amount", "fraud_count"))
-    (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # An hour holds at most 60 minutes times the type values: one file each.
+    (recomputed.repartition("hour_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour_id").parquet(metrics_path))
 
 
