@@ -20,6 +20,7 @@ CHECKED = [
     (q.transaction_metrics, metrics.TRANSACTION_METRICS_SQL),
     (q.store_transaction_metrics, metrics.STORE_TRANSACTION_METRICS_SQL),
     (q.hourly_metrics_rollup, metrics.HOURLY_METRICS_ROLLUP_SQL),
+    (q.metrics_store_rejects, metrics.METRICS_STORE_REJECTS_SQL),
     (q.alert_store_rejects, storage.ALERT_STORE_REJECTS_SQL),
     (q.detect_fraud_batch, storage.DETECT_FRAUD_BATCH_SQL),
     (q.validate_transactions_csv, export.VALIDATE_TRANSACTIONS_CSV_SQL),

@@ -5,8 +5,9 @@ Rings are found with the alternating large-star / small-star method
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014):
 each round is a pair of joins and aggregations over the edge list, and the
 number of rounds grows with the logarithm of the ring size, not with its
-diameter. Each round's edges are checkpointed to the shared checkpoint folder
-so that lineage stays short and a lost executor does not replay all rounds.
+diameter. Each round's edges are written once to a fresh folder under the
+shared checkpoint folder and read back, so lineage stays one round long and a
+lost executor replays at most one round.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.session import checkpoint_root
+from txnguard.session import scratch_path
 
 
 def alert_links(stored: DataFrame) -> DataFrame:
@@ -46,16 +47,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(keep).where(F.col("a") != F.col("b")).distinct()
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _differ(before: DataFrame, after: DataFrame) -> bool:
+    """Whether two edge sets differ, in one job."""
+    both = (before.withColumn("_old", F.lit(1))
+            .join(after.withColumn("_new", F.lit(1)), ["a", "b"], "full_outer"))
+    return both.where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count() > 0
+
+
 def ring_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(account, ring) for every linked account; ring is the smallest account of its component."""
-    checkpoint_root(links.sparkSession)
-    edges = _canonical(links).where(F.col("a") != F.col("b")).checkpoint()
-    for _ in range(max_rounds):
-        after = _small_star(_large_star(edges)).checkpoint()
-        changed = (after.join(edges, ["a", "b"], "left_anti").limit(1).count()
-                   + edges.join(after, ["a", "b"], "left_anti").limit(1).count())
+    root = scratch_path(links.sparkSession, "rings")
+    edges = _written(_canonical(links).where(F.col("a") != F.col("b")), f"{root}/round-0")
+    for i in range(1, max_rounds + 1):
+        after = _written(_small_star(_large_star(edges)), f"{root}/round-{i}")
+        changed = _differ(edges, after)
         edges = after
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("ring labelling did not converge")

@@ -76,15 +76,17 @@ def detect_from_export(raw: DataFrame, alerts_table: TableTarget, quarantine_tab
 
 
 def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_table: TableTarget,
-                  run_key: str | None = None, partitions: int | None = None) -> DataFrame:
+                  staging: str, run_key: str | None = None, partitions: int | None = None) -> DataFrame:
     """Turn export rows into keyed JSON records and publish them to the topic.
 
-    Invalid rows go to the quarantine. Records of one account are published
-    in event-time order. Returns the records with their typed fields.
+    Invalid rows go to the quarantine. The records are written once to
+    ``staging`` and published from that copy, so ids and values are the same
+    in the topic and in the returned records. Records of one account are
+    published in event-time order. Returns the records with their typed fields.
     """
     quarantine_table.append(export.quarantine(raw))
     txns = ingest.to_transactions(export.validate(raw, keep_position=True), run_key)
-    recs = ingest.replay_records(txns)
+    recs = materialize(ingest.replay_records(txns), f"{staging}/records")
     ordered = ingest.publish_order(recs, partitions)
     transactions_topic.publish(ordered.select(ordered["key"].cast("binary").alias("key"),
                                               ordered["value"].cast("binary").alias("value")))

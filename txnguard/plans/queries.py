@@ -106,6 +106,12 @@ def store_transaction_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
+def metrics_store_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute metrics rows the stored metrics table refuses, each with its reason."""
+    _, refused = metrics.conform_metrics(metrics.transaction_metrics(_decoded(spark, folder)))
+    return refused
+
+
 def detect_fraud_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts straight from the export; returns the in-flight alerts."""
     raw = _export_rows(spark, folder)
@@ -118,9 +124,8 @@ def replay_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows as topic records, published to a record folder; returns the records."""
     raw = _export_rows(spark, folder)
     root = session.scratch_path(spark, "replay-csv")
-    recs = batch.replay_export(raw, TopicTarget(topic="transactions", path=f"{root}/transactions"),
-                               TableTarget(path=f"{root}/quarantine"))
-    return batch.materialize(recs, f"{root}/records")
+    return batch.replay_export(raw, TopicTarget(topic="transactions", path=f"{root}/transactions"),
+                               TableTarget(path=f"{root}/quarantine"), f"{root}/staging")
 
 
 # Export ingest --------------------------------------------------------------------
