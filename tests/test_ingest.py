@@ -26,6 +26,7 @@ def _write_csv(folder, name, header, rows):
     return path
 
 
+# A made-up export line; tests below corrupt its fields on purpose.
 GOOD = ["1", "TRANSFER", "250000.5", "C1", "300000.0", "49999.5", "C2", "0.0", "250000.5", "1", "0"]
 
 

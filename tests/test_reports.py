@@ -1,4 +1,7 @@
-"""Reports on the stored alerts: empty tables, colour bands, rounding and ties."""
+"""Reports on the stored alerts: empty tables, colour bands, rounding and ties.
+
+Stored alerts and transactions here are made up for the test.
+"""
 
 from __future__ import annotations
 

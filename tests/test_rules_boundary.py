@@ -1,6 +1,7 @@
 """The four rules on hand-made rows at their boundaries.
 
 Times are seconds after 2026-04-01 00:00:00 UTC; the 47 rows give 36 alerts.
+All accounts, ids and amounts are made up for the test.
 """
 
 from __future__ import annotations

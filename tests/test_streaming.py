@@ -2,7 +2,8 @@
 
 Topic records are written as one Parquet file per micro-batch; a closing row
 (a PAYMENT of 0 from an unused account an hour after the rest) moves the
-watermark past every window.
+watermark past every window. Transactions are made up for the test, apart
+from those read from the test tables.
 """
 
 from __future__ import annotations

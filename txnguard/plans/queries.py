@@ -10,6 +10,7 @@ shared checkpoint folder and return what was written, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from txnguard import schemas, session
 from txnguard.operators import (analytics, delivery, ingest, metrics, model, records, reports,
                                 rings, rules, storage)
