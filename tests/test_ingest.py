@@ -158,3 +158,30 @@ def test_decoding_reads_zone_less_times_as_utc(spark):
                                 (b'{"event_time": "2026-04-01T05:00:00", "amount": null}',)], "value binary")
     got = [r.event_time for r in topic.decode_values(df, keep=()).collect()]
     assert got == [dt.datetime(2026, 4, 1, 5, 23, 17, 250000), dt.datetime(2026, 4, 1, 5)]
+
+
+def test_sliced_replay_publishes_every_record_in_order(spark, data_dir, scratch):
+    from txnguard.plans import batch
+    from txnguard.sinks.targets import TableTarget, TopicTarget
+
+    raw = export.read_export_table(spark, f"{data_dir}/sf0.001/txn_csv.parquet")
+    target = TopicTarget(topic="transactions", path=f"{scratch}/topic")
+    recs = batch.replay_export(raw, target, TableTarget(path=f"{scratch}/q"), f"{scratch}/staging",
+                               run_key="k", slice_hours=24)
+    published = target.read(spark)
+    assert published.count() == recs.count()
+    decoded = topic.decode_values(published.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0))
+                                  .withColumn("timestamp", F.current_timestamp()), keep=())
+    assert sorted(map(str, decoded.collect())) == sorted(map(str, recs.drop("key", "value").collect()))
+
+
+def test_line_with_extra_field_is_quarantined(spark, scratch):
+    # A made-up line whose amount carries an unquoted thousands separator.
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "w") as fh:
+        fh.write(",".join(HEADER) + "\n")
+        fh.write("1,TRANSFER,1,250.00,C1,300000.0,49999.5,C2,0.0,250000.5,1,0\n")
+        fh.write(",".join(GOOD) + "\n")
+    raw = export.read_export_csv(spark, scratch)
+    assert export.validate(raw).count() == 1
+    assert [r.reason for r in export.quarantine(raw).collect()] == ["bad oldbalanceOrg"]

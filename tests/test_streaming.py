@@ -21,7 +21,7 @@ from tests.conftest import txn, txns_df
 from tests.test_rules_boundary import ALL_ROWS
 from txnguard import schemas
 from txnguard.operators import metrics, records, rules
-from txnguard.sinks.targets import TopicTarget
+from txnguard.sinks.targets import TableTarget, TopicTarget
 from txnguard.sources import topic
 from txnguard.streaming import jobs, upsert
 
@@ -58,7 +58,7 @@ class TopicFiles:
 
 
 def _targets(root):
-    return jobs.StreamTargets(alerts_path=f"{root}/alerts", rejects_path=f"{root}/rejects",
+    return jobs.StreamTargets(alerts=TableTarget(path=f"{root}/alerts"), rejects=TableTarget(path=f"{root}/rejects"),
                               alert_topic=TopicTarget(topic="fraud-alerts", path=f"{root}/alert-topic"),
                               metrics_path=f"{root}/metrics", checkpoint=f"{root}/ckpt")
 

@@ -51,3 +51,22 @@ def publish_order(recs: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spread = recs.repartition(partitions, "key") if partitions else recs.repartition("key")
     return spread.sortWithinPartitions("key", "event_time")
+
+
+def time_slices(recs: DataFrame, slice_hours: int) -> list[tuple[int, int]]:
+    """Bounds, in epoch microseconds, of the event-time slices holding records.
+
+    One (start, end) pair per slice of ``slice_hours`` with at least one
+    record, oldest first; the list grows with the time span, not the rows.
+    Records without an event time form no slice.
+    """
+    size = slice_hours * 3600 * 1_000_000
+    starts = (recs.where(F.col("event_time").isNotNull())
+              .select((F.floor(F.unix_micros("event_time") / F.lit(size)) * F.lit(size)).alias("s"))
+              .distinct().orderBy("s").collect())
+    return [(r.s, r.s + size) for r in starts]
+
+
+def in_slice(recs: DataFrame, start_us: int, end_us: int) -> DataFrame:
+    micros = F.unix_micros("event_time")
+    return recs.where((micros >= F.lit(start_us)) & (micros < F.lit(end_us)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnguard.operators import ingest, metrics, records, rules, storage
 from txnguard.sinks.targets import TableTarget, TopicTarget
@@ -75,21 +76,35 @@ def detect_from_export(raw: DataFrame, alerts_table: TableTarget, quarantine_tab
     return alerts
 
 
+def _publish(recs: DataFrame, target: TopicTarget, partitions: int | None) -> None:
+    ordered = ingest.publish_order(recs, partitions)
+    target.publish(ordered.select(ordered["key"].cast("binary").alias("key"),
+                                  ordered["value"].cast("binary").alias("value")))
+
+
 def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_table: TableTarget,
-                  staging: str, run_key: str | None = None, partitions: int | None = None) -> DataFrame:
+                  staging: str, run_key: str | None = None, partitions: int | None = None,
+                  slice_hours: int | None = None) -> DataFrame:
     """Turn export rows into keyed JSON records and publish them to the topic.
 
     Invalid rows go to the quarantine. The records are written once to
     ``staging`` and published from that copy, so ids and values are the same
     in the topic and in the returned records. Records of one account are
-    published in event-time order. Returns the records with their typed fields.
+    published in event-time order: each account's records go through one task,
+    sorted by time. With ``slice_hours``, history is published one event-time
+    slice after another, so that one busy account's task handles a slice, not
+    its whole history, while order across slices is kept by running them in
+    turn. Returns the records with their typed fields.
     """
     quarantine_table.append(export.quarantine(raw))
     txns = ingest.to_transactions(export.validate(raw, keep_position=True), run_key)
     recs = materialize(ingest.replay_records(txns), f"{staging}/records")
-    ordered = ingest.publish_order(recs, partitions)
-    transactions_topic.publish(ordered.select(ordered["key"].cast("binary").alias("key"),
-                                              ordered["value"].cast("binary").alias("value")))
+    if not slice_hours:
+        _publish(recs, transactions_topic, partitions)
+        return recs
+    _publish(recs.where(F.col("event_time").isNull()), transactions_topic, partitions)
+    for start, end in ingest.time_slices(recs, slice_hours):
+        _publish(ingest.in_slice(recs, start, end), transactions_topic, partitions)
     return recs
 
 

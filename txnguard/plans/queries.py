@@ -300,11 +300,11 @@ def detect_fraud_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = session.scratch_path(spark, "detect-stream")
     targets = jobs.StreamTargets(
-        alerts_path=f"{root}/fraud_alerts", rejects_path=f"{root}/fraud_alert_rejects",
+        alerts=TableTarget(path=f"{root}/fraud_alerts"), rejects=TableTarget(path=f"{root}/fraud_alert_rejects"),
         alert_topic=TopicTarget(topic="fraud-alerts", path=f"{root}/fraud-alerts"),
         metrics_path=f"{root}/txn_metrics", checkpoint=f"{root}/checkpoint")
     jobs.run_to_end(jobs.start_detection(_topic_stream(spark, folder), targets))
-    return spark.read.parquet(targets.alerts_path).drop("batch_id")
+    return targets.alerts.read(spark).drop("batch_id")
 
 
 def transaction_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,18 @@ class TableTarget:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch.
+
+        A Parquet table gets one folder per batch id, overwritten when the
+        batch is replayed after a failure, so each batch lands exactly once.
+        A JDBC table is appended to, at least once.
+        """
+        if self.jdbc_url:
+            self.append(df)
+            return
+        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.jdbc_url:
             return spark.read.jdbc(self.jdbc_url, self.table, properties=dict(self.properties))
