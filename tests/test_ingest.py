@@ -185,3 +185,12 @@ def test_line_with_extra_field_is_quarantined(spark, scratch):
     raw = export.read_export_csv(spark, scratch)
     assert export.validate(raw).count() == 1
     assert [r.reason for r in export.quarantine(raw).collect()] == ["bad oldbalanceOrg"]
+
+
+def test_command_line_report(spark, data_dir, scratch, capsys):
+    from txnguard import cli
+
+    cli.main(["report", "alerts_by_rule", "--folder", f"{data_dir}/sf0.001", "--write", f"{scratch}/r"])
+    assert spark.read.parquet(f"{scratch}/r").count() == 4
+    cli.main(["detect-batch", "--topic-table", f"{data_dir}/sf0.001/txn_topic.parquet", "--out", f"{scratch}/o"])
+    assert spark.read.parquet(f"{scratch}/o/fraud_alerts").count() > 0

@@ -187,3 +187,17 @@ def test_schema_of_landed_rows(spark, data_dir, scratch):
                                         f"{scratch}/ckpt")])
     assert spark.read.parquet(f"{scratch}/landed").columns == jobs.LANDED_COLUMNS
     assert jobs.LANDED_COLUMNS[2:] == schemas.TRANSACTION_FIELDS
+
+
+def test_json_lines_stream_feeds_the_rules(spark, scratch):
+    folder = f"{scratch}/lines"
+    os.makedirs(folder)
+    rows = [txn("h", "H", "TRANSFER", 300000.0, 10), txn("p", "P", "PAYMENT", 5.0, 20)]
+    values = [r.value.decode() for r in records.encode_transactions(txns_df(spark, rows)).collect()]
+    with open(f"{folder}/part-0.json", "w") as fh:
+        fh.write("\n".join(values) + "\n")
+    alerts = rules.high_amount(topic.decode_values(topic.stream_json_lines(spark, folder), keep=()))
+    q = (alerts.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ckpt")
+         .trigger(availableNow=True).start(f"{scratch}/out"))
+    jobs.run_to_end([q])
+    assert [r.transaction_id for r in spark.read.parquet(f"{scratch}/out").collect()] == ["h"]

@@ -57,6 +57,27 @@ def stream_topic_files(spark: SparkSession, folder: str, pattern: str | None = N
     return reader.parquet(folder)
 
 
+def stream_json_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Transactions as a stream of JSON-lines files, one JSON value per line.
+
+    The result has the topic's shape as far as files can give it: ``value``
+    is the line, ``partition`` is 0, ``offset`` is null (lines carry no
+    offset) and ``timestamp`` is the file's modification time.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(folder)
+    return lines.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(TOPIC).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        F.col("_metadata.file_modification_time").alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+
+
 def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC,
                        options: dict | None = None) -> DataFrame:
     """The topic as a stream from its earliest offset."""
