@@ -60,7 +60,8 @@ class TopicFiles:
 def _targets(root):
     return jobs.StreamTargets(alerts=TableTarget(path=f"{root}/alerts"), rejects=TableTarget(path=f"{root}/rejects"),
                               alert_topic=TopicTarget(topic="fraud-alerts", path=f"{root}/alert-topic"),
-                              metrics_path=f"{root}/metrics", checkpoint=f"{root}/ckpt")
+                              metrics=TableTarget(path=f"{root}/metrics"),
+                              metrics_rejects=TableTarget(path=f"{root}/metric-rejects"), checkpoint=f"{root}/ckpt")
 
 
 def _run_detection(spark, files, root):
@@ -84,6 +85,9 @@ def test_stream_equals_batch_on_boundary_rows(spark, scratch):
     assert _bag(streamed) == Counter({k: v for k, v in _bag(batch).items()})
     published = records.decode_alerts(spark.read.parquet(f"{scratch}/out/alert-topic"))
     assert published.count() == 36
+    stored_metrics = spark.read.parquet(f"{scratch}/out/metrics").drop("batch_id")
+    batch_metrics, _ = metrics.conform_metrics(metrics.transaction_metrics(txns_df(spark, ALL_ROWS + [CLOSING])))
+    assert stored_metrics.count() == batch_metrics.count() - 1
 
 
 @pytest.mark.parametrize("rule", rules.RULES)

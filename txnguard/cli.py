@@ -48,7 +48,9 @@ def _detect_stream(spark: SparkSession, args) -> None:
         alerts=TableTarget(path=f"{args.out}/fraud_alerts"),
         rejects=TableTarget(path=f"{args.out}/fraud_alert_rejects"),
         alert_topic=TopicTarget(topic="fraud-alerts", bootstrap_servers=args.kafka, path=f"{args.out}/fraud-alerts"),
-        metrics_path=f"{args.out}/txn_metrics", checkpoint=f"{args.out}/_checkpoint")
+        metrics=TableTarget(path=f"{args.out}/txn_metrics"),
+        metrics_rejects=TableTarget(path=f"{args.out}/txn_metric_rejects"),
+        checkpoint=f"{args.out}/_checkpoint")
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     running = jobs.start_detection(records, targets, trigger)
     if args.once:

@@ -26,6 +26,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# The transaction fields the rules and the metrics read; the staging copy
+# of the decoded topic holds only these.
+RULE_INPUT = ["transaction_id", "type", "amount", "nameOrig", "oldbalanceOrg", "nameDest", "isFraud", "event_time"]
+
+
 @dataclass
 class DetectionTargets:
     alerts: TableTarget            # stored alert table (fraud_alerts)
@@ -41,7 +46,7 @@ def detect_from_topic(records_df: DataFrame, targets: DetectionTargets) -> DataF
 
     Returns the written in-flight alerts (unrounded, with detection times).
     """
-    decoded = materialize(topic.decode_values(records_df), f"{targets.staging}/transactions")
+    decoded = materialize(topic.decode_values(records_df).select(*RULE_INPUT), f"{targets.staging}/transactions")
     alerts = materialize(rules.all_alerts(decoded), f"{targets.staging}/alerts")
     checked = storage.with_refusal(alerts)
     targets.alerts.append(storage.stored_form(checked))

@@ -302,16 +302,19 @@ def detect_fraud_stream(spark: SparkSession, folder: str) -> DataFrame:
     targets = jobs.StreamTargets(
         alerts=TableTarget(path=f"{root}/fraud_alerts"), rejects=TableTarget(path=f"{root}/fraud_alert_rejects"),
         alert_topic=TopicTarget(topic="fraud-alerts", path=f"{root}/fraud-alerts"),
-        metrics_path=f"{root}/txn_metrics", checkpoint=f"{root}/checkpoint")
+        metrics=TableTarget(path=f"{root}/txn_metrics"), metrics_rejects=TableTarget(path=f"{root}/txn_metric_rejects"),
+        checkpoint=f"{root}/checkpoint")
     jobs.run_to_end(jobs.start_detection(_topic_stream(spark, folder), targets))
     return targets.alerts.read(spark).drop("batch_id")
 
 
 def transaction_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the per-minute metrics into the stored metrics table; returns the stored rows."""
     root = session.scratch_path(spark, "metrics-stream")
-    jobs.run_to_end([jobs.start_metrics(_topic_stream(spark, folder), f"{root}/txn_metrics",
-                                        f"{root}/checkpoint")])
-    return spark.read.parquet(f"{root}/txn_metrics")
+    table = TableTarget(path=f"{root}/txn_metrics")
+    jobs.run_to_end([jobs.start_metrics(_topic_stream(spark, folder), table,
+                                        TableTarget(path=f"{root}/txn_metric_rejects"), f"{root}/checkpoint")])
+    return table.read(spark).drop("batch_id")
 
 
 def land_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
