@@ -37,6 +37,14 @@ DRAIN_ACCOUNT = "DRAIN_ACCOUNT"
 TYPE_PATTERN = "TYPE_PATTERN"
 RULES = [HIGH_AMOUNT, RAPID_FIRE, DRAIN_ACCOUNT, TYPE_PATTERN]
 
+# The transaction fields each rule reads.
+RULE_INPUTS = {
+    HIGH_AMOUNT: ["transaction_id", "type", "amount", "nameOrig", "nameDest", "event_time"],
+    RAPID_FIRE: ["transaction_id", "amount", "nameOrig", "event_time"],
+    DRAIN_ACCOUNT: ["transaction_id", "type", "amount", "nameOrig", "oldbalanceOrg", "event_time"],
+    TYPE_PATTERN: ["transaction_id", "type", "amount", "nameOrig", "nameDest", "event_time"],
+}
+
 
 def _detected(detected_at: Column | None) -> Column:
     return F.current_timestamp() if detected_at is None else detected_at
@@ -239,19 +247,25 @@ def transfer_cashout(txns: DataFrame, within_seconds: int = 300, min_ratio: floa
 def all_alerts(txns: DataFrame, rules: list[str] | None = None, detected_at: Column | None = None,
                streaming: bool = False) -> DataFrame:
     """Bag union of the chosen rules' alerts (all four by default); no dedup, no order."""
+    return all_alerts_over(lambda fields: txns, rules, detected_at, streaming)
+
+
+def all_alerts_over(source, rules: list[str] | None = None, detected_at: Column | None = None,
+                    streaming: bool = False) -> DataFrame:
+    """Bag union of the chosen rules' alerts, each rule over ``source(fields)``.
+
+    ``source`` maps the list of fields a rule reads (``RULE_INPUTS``) to
+    transactions holding at least those fields, so a decoder can convert
+    only what each rule uses.
+    """
     chosen = RULES if rules is None else rules
+    builders = {HIGH_AMOUNT: high_amount, RAPID_FIRE: rapid_fire,
+                DRAIN_ACCOUNT: drain_account, TYPE_PATTERN: transfer_cashout}
     parts = []
     for rule in chosen:
-        if rule == HIGH_AMOUNT:
-            parts.append(high_amount(txns, detected_at=detected_at, streaming=streaming))
-        elif rule == RAPID_FIRE:
-            parts.append(rapid_fire(txns, detected_at=detected_at, streaming=streaming))
-        elif rule == DRAIN_ACCOUNT:
-            parts.append(drain_account(txns, detected_at=detected_at, streaming=streaming))
-        elif rule == TYPE_PATTERN:
-            parts.append(transfer_cashout(txns, detected_at=detected_at, streaming=streaming))
-        else:
+        if rule not in builders:
             raise ValueError(f"unknown rule {rule}")
+        parts.append(builders[rule](source(RULE_INPUTS[rule]), detected_at=detected_at, streaming=streaming))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -24,9 +24,20 @@ def _topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return topic.read_topic_table(spark, f"{folder}/txn_topic.parquet")
 
 
-def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+def _decoded(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
     session.configure(spark)
-    return topic.decode_values(_topic_records(spark, folder))
+    return topic.decode_values(_topic_records(spark, folder), fields=fields)
+
+
+def _decoder(spark: SparkSession, folder: str):
+    """Decode the topic converting only the fields a use needs."""
+    session.configure(spark)
+    records = _topic_records(spark, folder)
+    return lambda fields: topic.decode_values(records, fields=fields)
+
+
+def _alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.all_alerts_over(_decoder(spark, folder))
 
 
 def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,35 +58,35 @@ def decode_transaction_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_amount_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.high_amount(_decoded(spark, folder))
+    return rules.high_amount(_decoded(spark, folder, rules.RULE_INPUTS[rules.HIGH_AMOUNT]))
 
 
 def rapid_fire_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.rapid_fire(_decoded(spark, folder))
+    return rules.rapid_fire(_decoded(spark, folder, rules.RULE_INPUTS[rules.RAPID_FIRE]))
 
 
 def drain_account_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.drain_account(_decoded(spark, folder))
+    return rules.drain_account(_decoded(spark, folder, rules.RULE_INPUTS[rules.DRAIN_ACCOUNT]))
 
 
 def transfer_cashout_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.transfer_cashout(_decoded(spark, folder))
+    return rules.transfer_cashout(_decoded(spark, folder, rules.RULE_INPUTS[rules.TYPE_PATTERN]))
 
 
 def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.all_alerts(_decoded(spark, folder))
+    return _alerts(spark, folder)
 
 
 def transaction_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.transaction_metrics(_decoded(spark, folder))
+    return metrics.transaction_metrics(_decoded(spark, folder, metrics.METRICS_INPUT))
 
 
 def alert_store_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return storage.alert_rejects(rules.all_alerts(_decoded(spark, folder)))
+    return storage.alert_rejects(_alerts(spark, folder))
 
 
 def publish_alert_records(spark: SparkSession, folder: str) -> DataFrame:
-    return records.encode_alerts(rules.all_alerts(_decoded(spark, folder)))
+    return records.encode_alerts(_alerts(spark, folder))
 
 
 # Jobs with sinks ----------------------------------------------------------------
@@ -109,7 +120,7 @@ def store_transaction_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_store_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute metrics rows the stored metrics table refuses, each with its reason."""
-    _, refused = metrics.conform_metrics(metrics.transaction_metrics(_decoded(spark, folder)))
+    _, refused = metrics.conform_metrics(metrics.transaction_metrics(_decoded(spark, folder, metrics.METRICS_INPUT)))
     return refused
 
 
@@ -176,8 +187,8 @@ def deduplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 # Analytics over the topic ------------------------------------------------------------------
 
 def alert_label_precision(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = _decoded(spark, folder)
-    return analytics.alert_label_precision(rules.all_alerts(decoded), decoded)
+    labels = _decoded(spark, folder, ["transaction_id", "isFraud"])
+    return analytics.alert_label_precision(_alerts(spark, folder), labels)
 
 
 def fraud_label_recall(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,8 +196,8 @@ def fraud_label_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = _decoded(spark, folder)
-    return analytics.minute_alert_rate(decoded, rules.all_alerts(decoded))
+    volume = _decoded(spark, folder, ["isFraud", "event_time"])
+    return analytics.minute_alert_rate(volume, _alerts(spark, folder))
 
 
 def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,11 +213,12 @@ def high_amount_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfer_cashout_recipients(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.transfer_cashout_recipients(rules.transfer_cashout(_decoded(spark, folder)))
+    pairs = rules.transfer_cashout(_decoded(spark, folder, rules.RULE_INPUTS[rules.TYPE_PATTERN]))
+    return analytics.transfer_cashout_recipients(pairs)
 
 
 def hourly_metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metrics_rollup(metrics.transaction_metrics(_decoded(spark, folder)))
+    return metrics.metrics_rollup(metrics.transaction_metrics(_decoded(spark, folder, metrics.METRICS_INPUT)))
 
 
 def fraud_label_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnguard import schemas
 
@@ -90,19 +91,31 @@ def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str =
     return reader.load()
 
 
-def decode_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+def value_schema(fields: list[str] | None = None) -> T.StructType:
+    """The JSON value's schema, or the part of it holding ``fields`` (in topic order)."""
+    if fields is None:
+        return _VALUE_SCHEMA
+    unknown = set(fields) - set(schemas.TRANSACTION_FIELDS)
+    if unknown:
+        raise ValueError(f"not transaction fields: {sorted(unknown)}")
+    return T.StructType([f for f in _VALUE_SCHEMA.fields if f.name in fields])
+
+
+def decode_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
+                  fields: list[str] | None = None) -> DataFrame:
     """Decode each record's JSON value into a typed transaction row.
 
     One row per record: the ``keep`` record columns, then the transaction
-    fields. A missing or null field gives null; a value that is not a JSON
-    object of the transaction shape fails the job.
+    fields (all, or only ``fields``: converting fewer fields is cheaper). A
+    missing or null field gives null; a value that is not a JSON object of
+    the transaction shape fails the job.
 
     The parsed struct is unpacked by a generator over a one-element array.
     A plain projection would let the optimizer copy the parse into every
     filter pushed below it, parsing each value twice; the generator keeps
     filters above it, so each value is parsed once per use.
     """
-    parsed = F.from_json(F.col("value").cast("string"), _VALUE_SCHEMA, DECODE_OPTIONS)
+    parsed = F.from_json(F.col("value").cast("string"), value_schema(fields), DECODE_OPTIONS)
     return records.select(*keep, F.inline(F.array(parsed)))
 
 
