@@ -27,6 +27,7 @@ CHECKED = [
     (q.quarantine_transactions_csv, export.QUARANTINE_TRANSACTIONS_CSV_SQL),
     (q.event_time_from_step, export.EVENT_TIME_FROM_STEP_SQL),
     (q.watermark_late_records, delivery.WATERMARK_LATE_RECORDS_SQL),
+    (q.watermark_delay_sweep, delivery.WATERMARK_DELAY_SWEEP_SQL),
     (q.repeated_deliveries, delivery.REPEATED_DELIVERIES_SQL),
     (q.deduplicate_transactions, delivery.DEDUPLICATE_TRANSACTIONS_SQL),
     (q.alert_label_precision, analytics.ALERT_LABEL_PRECISION_SQL),

@@ -128,3 +128,11 @@ def test_model_beats_chance_on_held_out_rows(decoded):
     scored = model.score(fitted, decoded)
     assert scored.count() == decoded.count()
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
+
+
+def test_delay_sweep_agrees_with_late_records(decoded):
+    sweep = {r.delay_seconds: r for r in delivery.watermark_delay_sweep(decoded, chunk=1000).collect()}
+    assert sweep[5].late_records == delivery.late_records(decoded, delay_seconds=5).count()
+    late = [sweep[d].late_records for d in sorted(sweep)]
+    assert late == sorted(late, reverse=True)
+    assert sweep[5].records == decoded.where(F.col("event_time").isNotNull()).count()

@@ -53,16 +53,16 @@ def deduplicate(decoded: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(without_id.select(*cols))
 
 
-def late_records(decoded: DataFrame, delay_seconds: int = 5, chunk: int = 100_000) -> DataFrame:
-    """Records arriving more than ``delay_seconds`` behind the partition's event time.
+def record_lags(decoded: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Every record with ``max_seen`` and ``_lag_us`` against earlier records of its partition.
 
     Within a partition, in offset order, ``max_seen`` is the largest event
-    time among earlier records; a record is late when its event time is more
-    than the delay before it. The running maximum is computed in two levels
-    so that no topic partition goes through a single task: offsets are cut
-    into chunks of ``chunk``; a small table carries each chunk's maximum and
-    the running maximum of earlier chunks, and each chunk then scans only its
-    own rows.
+    time among earlier records (null event times are skipped) and
+    ``_lag_us`` is how far the record's event time lies behind it. The
+    running maximum is computed in two levels so that no topic partition goes
+    through a single task: offsets are cut into chunks of ``chunk``; a small
+    table carries each chunk's maximum and the running maximum of earlier
+    chunks, and each chunk then scans only its own rows.
     """
     rows = (decoded.select("partition", "offset", "transaction_id", "event_time")
             .withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk))))
@@ -72,13 +72,47 @@ def late_records(decoded: DataFrame, delay_seconds: int = 5, chunk: int = 100_00
     within = Window.partitionBy("partition", "_chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     scanned = rows.withColumn("_local", F.max("event_time").over(within)).join(prefix, ["partition", "_chunk"])
     max_seen = F.greatest(F.col("_local"), F.col("_prev"))
-    lag_us = F.unix_micros(max_seen) - F.unix_micros(F.col("event_time"))
     return (scanned.withColumn("max_seen", max_seen)
-            .where(F.col("event_time").isNotNull() & (lag_us > F.lit(delay_seconds * 1_000_000)))
+            .withColumn("_lag_us", F.unix_micros("max_seen") - F.unix_micros("event_time"))
+            .drop("_chunk", "_local", "_prev"))
+
+
+def late_records(decoded: DataFrame, delay_seconds: int = 5, chunk: int = 100_000) -> DataFrame:
+    """Records arriving more than ``delay_seconds`` behind their partition's event time.
+
+    A record is late when its event time is more than the delay before the
+    largest event time of earlier records in its partition (see
+    ``record_lags``); records without an event time are never late.
+    """
+    lagged = record_lags(decoded, chunk)
+    return (lagged.where(F.col("event_time").isNotNull() & (F.col("_lag_us") > F.lit(delay_seconds * 1_000_000)))
             .select("partition", "offset", "transaction_id", "event_time", "max_seen",
                     timecols.millis_between(F.col("max_seen"), F.col("event_time")).alias("lag_ms")))
 
 
+# Candidate watermark delays, in seconds.
+DELAYS = [5, 30, 60, 300, 3600]
+
+
+def watermark_delay_sweep(decoded: DataFrame, delays: list[int] | None = None, chunk: int = 100_000) -> DataFrame:
+    """For candidate watermark delays: how many records would arrive too late.
+
+    One pass over the record lags with a conditional count per delay; the
+    share is over records with an event time.
+    """
+    chosen = DELAYS if delays is None else delays
+    lagged = record_lags(decoded, chunk).where(F.col("event_time").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("records")]
+    aggs += [F.count(F.when(F.col("_lag_us") > F.lit(d * 1_000_000), F.lit(1))).alias(f"l{i}")
+             for i, d in enumerate(chosen)]
+    totals = lagged.agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(F.lit(d).cast("long").alias("delay_seconds"), F.col(f"l{i}").alias("late"))
+                               for i, d in enumerate(chosen)]))
+    return (totals.select(rows.alias("r"), "records")
+            .select("r.delay_seconds", "records", F.col("r.late").alias("late_records"),
+                    F.when(F.col("records") > 0, F.col("r.late") / F.col("records")).alias("late_share")))
+
+
 # DuckDB SQL stating the delivery checks over a view ``txn_topic``.
 REPEATED_DELIVERIES_SQL = f"""
 WITH d AS (SELECT r.*, t.value FROM ({DECODED_RECORDS_SQL}) r
@@ -100,6 +134,22 @@ UNION ALL
 SELECT * FROM d WHERE transaction_id IS NULL
 """
 
+WATERMARK_DELAY_SWEEP_SQL = f"""
+WITH d AS ({DECODED_RECORDS_SQL}),
+m AS (SELECT event_time,
+             epoch_us(max(event_time) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+               - epoch_us(event_time) AS lag_us
+      FROM d),
+t AS (SELECT unnest([5, 30, 60, 300, 3600])::BIGINT AS delay_seconds)
+SELECT t.delay_seconds,
+       (SELECT count(*) FROM m WHERE event_time IS NOT NULL) AS records,
+       (SELECT count(*) FROM m WHERE event_time IS NOT NULL AND lag_us > t.delay_seconds * 1000000) AS late_records,
+       (SELECT count(*) FROM m WHERE event_time IS NOT NULL AND lag_us > t.delay_seconds * 1000000)::DOUBLE
+         / nullif((SELECT count(*) FROM m WHERE event_time IS NOT NULL), 0) AS late_share
+FROM t
+"""
+
 WATERMARK_LATE_RECORDS_SQL = f"""
 WITH d AS ({DECODED_RECORDS_SQL}),
 m AS (SELECT "partition", "offset", transaction_id, event_time,

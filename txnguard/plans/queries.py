@@ -171,7 +171,12 @@ def encode_transaction_records(spark: SparkSession, folder: str) -> DataFrame:
 # Delivery checks on the topic --------------------------------------------------------
 
 def watermark_late_records(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery.late_records(_decoded(spark, folder))
+    return delivery.late_records(_decoded(spark, folder, ["transaction_id", "event_time"]))
+
+
+def watermark_delay_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """For candidate watermark delays, the records of the topic that would arrive too late."""
+    return delivery.watermark_delay_sweep(_decoded(spark, folder, ["transaction_id", "event_time"]))
 
 
 def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
