@@ -58,34 +58,42 @@ def decode_transaction_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_amount_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """HIGH_AMOUNT alerts: outflows strictly above 200,000."""
     return rules.high_amount(_decoded(spark, folder, rules.RULE_INPUTS[rules.HIGH_AMOUNT]))
 
 
 def rapid_fire_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """RAPID_FIRE alerts: more than three transactions of an account in a sliding one-minute window."""
     return rules.rapid_fire(_decoded(spark, folder, rules.RULE_INPUTS[rules.RAPID_FIRE]))
 
 
 def drain_account_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """DRAIN_ACCOUNT alerts: outflows in a sliding ten-minute window above 80% of the largest opening balance."""
     return rules.drain_account(_decoded(spark, folder, rules.RULE_INPUTS[rules.DRAIN_ACCOUNT]))
 
 
 def transfer_cashout_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """TYPE_PATTERN alerts: a transfer whose recipient cashes out at least 90% of it within five minutes."""
     return rules.transfer_cashout(_decoded(spark, folder, rules.RULE_INPUTS[rules.TYPE_PATTERN]))
 
 
 def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The bag union of the four rules' alerts, as the detector emits them."""
     return _alerts(spark, folder)
 
 
 def transaction_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and transaction type: count, summed amount and summed fraud label."""
     return metrics.transaction_metrics(_decoded(spark, folder, metrics.METRICS_INPUT))
 
 
 def alert_store_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts the stored alert table would refuse, with the first failing column."""
     return storage.alert_rejects(_alerts(spark, folder))
 
 
 def publish_alert_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts encoded as unkeyed JSON records for the fraud-alerts topic."""
     return records.encode_alerts(_alerts(spark, folder))
 
 
@@ -143,27 +151,33 @@ def replay_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
 # Export ingest --------------------------------------------------------------------
 
 def validate_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows whose numeric fields are valid, with the eleven fields typed."""
     return export.validate(_export_rows(spark, folder))
 
 
 def quarantine_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows that fail validation, as text, with the first failing field."""
     return export.quarantine(_export_rows(spark, folder))
 
 
 def assign_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid export rows, each with its own UUID, fixed for the run."""
     valid = export.validate(_export_rows(spark, folder), keep_position=True)
     return ingest.with_transaction_id(valid).select("transaction_id", *schemas.EXPORT_FIELDS)
 
 
 def event_time_from_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid export rows with event time = simulation start plus step hours."""
     return ingest.with_event_time(export.validate(_export_rows(spark, folder)))
 
 
 def first_transactions(spark: SparkSession, folder: str, n: int = 0) -> DataFrame:
+    """The first N export rows in file order (all rows by default), numbered from 1."""
     return export.first_rows(_export_rows(spark, folder), n)
 
 
 def encode_transaction_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions from the export encoded as keyed JSON records for the transactions topic."""
     txns = ingest.to_transactions(export.validate(_export_rows(spark, folder), keep_position=True))
     return records.encode_transactions(txns)
 
@@ -171,6 +185,7 @@ def encode_transaction_records(spark: SparkSession, folder: str) -> DataFrame:
 # Delivery checks on the topic --------------------------------------------------------
 
 def watermark_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records more than 5 seconds behind the largest earlier event time of their partition."""
     return delivery.late_records(_decoded(spark, folder, ["transaction_id", "event_time"]))
 
 
@@ -180,49 +195,59 @@ def watermark_delay_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids the topic carries more than once, with the first copy and whether all copies are identical."""
     session.configure(spark)
     recs = _topic_records(spark, folder)
     return delivery.repeated_deliveries(topic.decode_values(recs, keep=("partition", "offset", "timestamp", "value")))
 
 
 def deduplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded topic records with one copy per transaction id (the earliest written)."""
     return delivery.deduplicate(_decoded(spark, folder))
 
 
 # Analytics over the topic ------------------------------------------------------------------
 
 def alert_label_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule: alerts, and how many point at a transaction labelled as fraud."""
     labels = _decoded(spark, folder, ["transaction_id", "isFraud"])
     return analytics.alert_label_precision(_alerts(spark, folder), labels)
 
 
 def fraud_label_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type: records labelled as fraud, and how many of them any rule catches."""
     return analytics.fraud_label_recall(_decoded(spark, folder))
 
 
 def minute_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute: volume, labelled frauds and alerts of each rule."""
     volume = _decoded(spark, folder, ["isFraud", "event_time"])
     return analytics.minute_alert_rate(volume, _alerts(spark, folder))
 
 
 def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate amount percentiles per transaction type."""
     return analytics.amount_quantiles_by_type(_decoded(spark, folder))
 
 
 def distinct_accounts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and type: exact count and estimated distinct paying accounts."""
     return analytics.distinct_accounts_per_minute(_decoded(spark, folder))
 
 
 def high_amount_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """For candidate thresholds: outflows above each, and labelled frauds among them."""
     return analytics.high_amount_threshold_sweep(_decoded(spark, folder))
 
 
 def transfer_cashout_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Receiving accounts of TYPE_PATTERN pairs, with pairs, senders, cash-outs and amount."""
     pairs = rules.transfer_cashout(_decoded(spark, folder, rules.RULE_INPUTS[rules.TYPE_PATTERN]))
     return analytics.transfer_cashout_recipients(pairs)
 
 
 def hourly_metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute metrics rolled up to hours and days, per type and over all types."""
     return metrics.metrics_rollup(metrics.transaction_metrics(_decoded(spark, folder, metrics.METRICS_INPUT)))
 
 
@@ -236,70 +261,87 @@ def fraud_label_model(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over the stored alerts ----------------------------------------------------------------
 
 def total_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of stored alerts."""
     return reports.total_alerts(_stored_alerts(spark, folder))
 
 
 def alerts_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alerts per rule."""
     return reports.alerts_by_rule(_stored_alerts(spark, folder))
 
 
 def avg_risk_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean risk per rule to one decimal, highest first."""
     return reports.avg_risk_by_rule(_stored_alerts(spark, folder))
 
 
 def total_alert_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sum of stored alert amounts."""
     return reports.total_alert_amount(_stored_alerts(spark, folder))
 
 
 def high_amount_alert_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of stored HIGH_AMOUNT alerts."""
     return reports.rule_alert_count(_stored_alerts(spark, folder), rules.HIGH_AMOUNT)
 
 
 def drain_account_alert_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of stored DRAIN_ACCOUNT alerts."""
     return reports.rule_alert_count(_stored_alerts(spark, folder), rules.DRAIN_ACCOUNT)
 
 
 def alerts_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alerts per minute of detection and rule, oldest first."""
     return reports.alerts_over_time(_stored_alerts(spark, folder))
 
 
 def top_alert_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 paying accounts with most stored alerts, with amount and highest risk."""
     return reports.top_alert_accounts(_stored_alerts(spark, folder))
 
 
 def recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 most recently detected stored alerts."""
     return reports.recent_alerts(_stored_alerts(spark, folder))
 
 
 def total_alerts_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert total with its colour band."""
     return reports.total_alerts_severity(_stored_alerts(spark, folder))
 
 
 def rule_risk_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean risk per rule with its colour band."""
     return reports.rule_risk_severity(_stored_alerts(spark, folder))
 
 
 def account_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per paying account: alerts by rule, amount, highest risk and time span."""
     return reports.account_alert_summary(_stored_alerts(spark, folder))
 
 
 def distinct_alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alerts collapsed into distinct incidents, with their copies."""
     return reports.distinct_alert_incidents(_stored_alerts(spark, folder))
 
 
 def detection_delay_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule: delay from event to detection in milliseconds."""
     return reports.detection_delay_by_rule(_stored_alerts(spark, folder))
 
 
 def top_accounts_per_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule, the ten accounts with most stored alerts of that rule."""
     return reports.top_accounts_per_rule(_stored_alerts(spark, folder))
 
 
 def rule_overlap_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair of rules, the accounts both have alerted on."""
     return reports.rule_overlap_accounts(_stored_alerts(spark, folder))
 
 
 def alert_account_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts linked through alerts grouped into connected rings."""
     return rings.alert_account_rings(_stored_alerts(spark, folder))
 
 
@@ -335,6 +377,7 @@ def transaction_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record landed as a typed transaction, exactly once across restarts."""
     root = session.scratch_path(spark, "land-stream")
     jobs.run_to_end([jobs.start_landing(_topic_stream(spark, folder), f"{root}/transactions",
                                         f"{root}/checkpoint")])
@@ -342,6 +385,7 @@ def land_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_amount_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """HIGH_AMOUNT alerts as a stream appended to a table."""
     root = session.scratch_path(spark, "high-amount-stream")
     jobs.run_to_end([jobs.start_high_amount(_topic_stream(spark, folder), f"{root}/alerts",
                                             f"{root}/checkpoint")])
@@ -349,6 +393,7 @@ def high_amount_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """A metrics table kept exact under late records by replacing touched hours per batch."""
     root = session.scratch_path(spark, "metrics-upsert")
     jobs.run_to_end([upsert.start_upsert(_topic_stream(spark, folder), f"{root}/landed",
                                          f"{root}/txn_metrics", f"{root}/checkpoint")])
