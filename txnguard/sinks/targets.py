@@ -76,5 +76,12 @@ class TopicTarget:
             return
         records.select("key", "value").write.mode("append").parquet(self.path)
 
+    def publish_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Publish one micro-batch: a record folder per batch id (replays overwrite it), or Kafka."""
+        if self.bootstrap_servers:
+            self.publish(records)
+            return
+        records.select("key", "value").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.parquet(self.path).select("key", "value")
