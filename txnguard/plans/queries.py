@@ -216,7 +216,8 @@ def alert_label_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_label_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Per type: records labelled as fraud, and how many of them any rule catches."""
-    return analytics.fraud_label_recall(_decoded(spark, folder))
+    fields = ["transaction_id", "type", "amount", "nameOrig", "oldbalanceOrg", "nameDest", "isFraud", "event_time"]
+    return analytics.fraud_label_recall(_decoded(spark, folder, fields))
 
 
 def minute_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,17 +228,17 @@ def minute_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate amount percentiles per transaction type."""
-    return analytics.amount_quantiles_by_type(_decoded(spark, folder))
+    return analytics.amount_quantiles_by_type(_decoded(spark, folder, ["type", "amount"]))
 
 
 def distinct_accounts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Per minute and type: exact count and estimated distinct paying accounts."""
-    return analytics.distinct_accounts_per_minute(_decoded(spark, folder))
+    return analytics.distinct_accounts_per_minute(_decoded(spark, folder, ["type", "nameOrig", "event_time"]))
 
 
 def high_amount_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """For candidate thresholds: outflows above each, and labelled frauds among them."""
-    return analytics.high_amount_threshold_sweep(_decoded(spark, folder))
+    return analytics.high_amount_threshold_sweep(_decoded(spark, folder, ["type", "amount", "isFraud"]))
 
 
 def transfer_cashout_recipients(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,8 +253,13 @@ def hourly_metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_label_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the labelled records and score every record with a fraud probability."""
-    decoded = _decoded(spark, folder)
+    """A logistic-regression fraud score for every topic record, trained on the label.
+
+    Training reads the records several times (class weights, the type index,
+    the fit, the held-out check, the scoring), so they are decoded once into
+    the shared folder and every pass reads that copy.
+    """
+    decoded = batch.materialize(_decoded(spark, folder), session.scratch_path(spark, "model-input"))
     fitted, _ = model.train(decoded)
     return model.score(fitted, decoded)
 
