@@ -136,3 +136,16 @@ def test_delay_sweep_agrees_with_late_records(decoded):
     late = [sweep[d].late_records for d in sorted(sweep)]
     assert late == sorted(late, reverse=True)
     assert sweep[5].records == decoded.where(F.col("event_time").isNotNull()).count()
+
+
+def test_stream_gap_counts_multisets(spark):
+    from tests.conftest import txn, txns_df
+    from txnguard.operators import storage
+
+    # Made-up rows: a burst of four payments gives six identical rapid-fire alerts.
+    rows = [txn(f"b{i}", "B", "PAYMENT", 10.0, 0) for i in range(4)] + [txn("h", "H", "TRANSFER", 300000.0, 0)]
+    stored = storage.conform_alerts(rules.all_alerts(txns_df(spark, rows)))
+    fewer = stored.where(F.col("rule_triggered") == "HIGH_AMOUNT").unionByName(
+        stored.where(F.col("rule_triggered") == "RAPID_FIRE").limit(4))
+    got = {r.rule: tuple(r)[1:] for r in analytics.alert_stream_gap(stored, fewer).collect()}
+    assert got == {"HIGH_AMOUNT": (1, 1, 0, 0), "RAPID_FIRE": (6, 4, 2, 0)}

@@ -373,6 +373,13 @@ def detect_fraud_stream(spark: SparkSession, folder: str) -> DataFrame:
     return targets.alerts.read(spark).drop("batch_id")
 
 
+def alert_stream_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule, the stored alerts of a stream run against a batch run over the same topic."""
+    streamed = detect_fraud_stream(spark, folder)
+    batched = storage.conform_alerts(_alerts(spark, folder))
+    return analytics.alert_stream_gap(batched, streamed)
+
+
 def transaction_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the per-minute metrics into the stored metrics table; returns the stored rows."""
     root = session.scratch_path(spark, "metrics-stream")
