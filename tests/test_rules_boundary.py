@@ -159,3 +159,11 @@ def test_result_ignores_partitioning(boundary):
     a = _rows(rules.all_alerts(boundary), "transaction_id", "rule_triggered", "amount")
     b = _rows(rules.all_alerts(boundary.repartition(7)), "transaction_id", "rule_triggered", "amount")
     assert a == b
+
+
+def test_exact_bucket_arithmetic(spark):
+    from txnguard.functions import timecols
+
+    df = spark.createDataFrame([(-1,), (0,), (9,), (10,), (-10,), (-11,), (17_750_000_000_000_009,)], "x long")
+    got = [r[0] for r in df.select(timecols.floor_div(F.col("x"), 10)).collect()]
+    assert got == [-1, 0, 0, 1, -1, -2, 1_775_000_000_000_000]

@@ -15,6 +15,21 @@ def event_time_from_step(step: Column, base: str = SIMULATION_START) -> Column:
     return F.timestamp_add("HOUR", step, start)
 
 
+def floor_div(value: Column, divisor: int) -> Column:
+    """``floor(value / divisor)`` for whole numbers.
+
+    The remainder is taken first, so the division is of an exact multiple and
+    exact for magnitudes below 2**53: every epoch microsecond and offset.
+    """
+    d = F.lit(divisor)
+    return ((value - F.pmod(value, d)) / d).cast("long")
+
+
+def bucket_of(ts: Column, micros: int) -> Column:
+    """Index of the epoch-aligned bucket of ``micros`` microseconds holding ``ts``."""
+    return floor_div(F.unix_micros(ts), micros)
+
+
 def floor_to(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts`` (UTC)."""
     micros = F.unix_micros(ts)
@@ -36,5 +51,4 @@ def day_of(ts: Column) -> Column:
 
 def millis_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in whole milliseconds, rounded toward minus infinity."""
-    diff = F.unix_micros(later) - F.unix_micros(earlier)
-    return F.floor(diff / F.lit(1000)).cast("long")
+    return floor_div(F.unix_micros(later) - F.unix_micros(earlier), 1000)

@@ -65,7 +65,7 @@ def record_lags(decoded: DataFrame, chunk: int = 100_000) -> DataFrame:
     chunks, and each chunk then scans only its own rows.
     """
     rows = (decoded.select("partition", "offset", "transaction_id", "event_time")
-            .withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk))))
+            .withColumn("_chunk", timecols.floor_div(F.col("offset"), chunk)))
     chunk_max = rows.groupBy("partition", "_chunk").agg(F.max("event_time").alias("_cmax"))
     before = Window.partitionBy("partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = chunk_max.select("partition", "_chunk", F.max("_cmax").over(before).alias("_prev"))

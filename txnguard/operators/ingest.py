@@ -62,7 +62,7 @@ def time_slices(recs: DataFrame, slice_hours: int) -> list[tuple[int, int]]:
     """
     size = slice_hours * 3600 * 1_000_000
     starts = (recs.where(F.col("event_time").isNotNull())
-              .select((F.floor(F.unix_micros("event_time") / F.lit(size)) * F.lit(size)).alias("s"))
+              .select((timecols.bucket_of(F.col("event_time"), size) * F.lit(size)).alias("s"))
               .distinct().orderBy("s").collect())
     return [(r.s, r.s + size) for r in starts]
 

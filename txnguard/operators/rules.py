@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard import schemas
+from txnguard.functions import timecols
 from txnguard.sources.topic import DECODED_RECORDS_SQL
 
 OUTFLOW_TYPES = ["TRANSFER", "CASH_OUT"]
@@ -90,7 +91,7 @@ def sliding_panes(txns: DataFrame, size: str, slide: str, partial: list[Column],
     if size_s % slide_s:
         return None
     span = size_s // slide_s
-    pane = F.floor(F.unix_micros("event_time") / F.lit(slide_s * 1_000_000))
+    pane = timecols.bucket_of(F.col("event_time"), slide_s * 1_000_000)
     per_pane = (txns.where(F.col("event_time").isNotNull())
                 .groupBy("nameOrig", pane.alias("_pane")).agg(*partial))
     spread = per_pane.withColumn("_ws", F.explode(F.sequence(F.col("_pane") - (span - 1), F.col("_pane"))))
@@ -216,12 +217,12 @@ def transfer_cashout_pairs(txns: DataFrame, within_seconds: int = 300, min_ratio
                             & F.col("event_time").isNotNull() & F.col("amount").isNotNull(), streaming)
                  .select(*[F.col(c).alias(f"t_{c}") for c in cols])
                  .withColumn("_b", F.explode(F.array(
-                     F.floor(F.unix_micros("t_event_time") / F.lit(bucket_us)),
-                     F.floor(F.unix_micros("t_event_time") / F.lit(bucket_us)) + 1))))
+                     timecols.bucket_of(F.col("t_event_time"), bucket_us),
+                     timecols.bucket_of(F.col("t_event_time"), bucket_us) + 1))))
     cashouts = (keep_where(txns, (F.col("type") == F.lit("CASH_OUT")) & F.col("nameOrig").isNotNull()
                            & F.col("event_time").isNotNull() & F.col("amount").isNotNull(), streaming)
                 .select(*[F.col(c).alias(f"c_{c}") for c in cols])
-                .withColumn("_b", F.floor(F.unix_micros("c_event_time") / F.lit(bucket_us))))
+                .withColumn("_b", timecols.bucket_of(F.col("c_event_time"), bucket_us)))
     cond = ((F.col("t_nameDest") == F.col("c_nameOrig"))
             & (transfers["_b"] == cashouts["_b"])
             & (F.col("c_event_time") >= F.col("t_event_time"))

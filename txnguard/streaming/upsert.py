@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnguard import schemas
+from txnguard.functions import timecols
 from txnguard.sources import topic
 
 _HOUR_US = 3600 * 1_000_000
@@ -31,7 +32,7 @@ _HOUR_US = 3600 * 1_000_000
 def _landing_rows(decoded: DataFrame) -> DataFrame:
     return (decoded.where(F.col("event_time").isNotNull())
             .select("partition", "offset", "event_time", "type", "amount", "isFraud",
-                    F.floor(F.unix_micros("event_time") / F.lit(_HOUR_US)).cast("long").alias("hour_id")))
+                    timecols.bucket_of(F.col("event_time"), _HOUR_US).alias("hour_id")))
 
 
 def merge_batch(batch_records: DataFrame, batch_id: int, landed_path: str, metrics_path: str) -> None:
