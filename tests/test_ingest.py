@@ -117,6 +117,9 @@ def test_first_rows_follow_file_order(spark, scratch):
     assert got == [(1, "0"), (2, "1"), (3, "2"), (4, "3"), (5, "10")]
     assert export.first_rows(raw, 0).count() == 7
     assert export.first_rows(raw, 100).count() == 7
+    first_two = export.first_rows(raw, 2)
+    assert [r.step for r in first_two.orderBy("row_number").collect()] == ["0", "1"]
+    assert "b.csv" not in first_two._jdf.queryExecution().executedPlan().toString().split("FileScan")[-1]
 
 
 def test_first_rows_of_parquet_table(spark, data_dir):

@@ -114,15 +114,23 @@ def first_rows(raw: DataFrame, n: int = 0) -> DataFrame:
     ``n <= 0`` keeps every row. Each row gets ``row_number``, its 1-based
     position. Positions come from per-file row counts and a running sum over
     the list of files (one row per file, in one task), so no task sees more
-    than its own split of the rows.
+    than its own split of the rows; with ``n > 0`` only the files holding the
+    first ``n`` rows are read again.
     """
     files = (raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
              .withColumn("_name", F.element_at(F.split("_file", "/"), -1)))
     order = Window.orderBy("_name", "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_before"))
+    source = raw
+    if n > 0:
+        # Only files starting before row n hold wanted rows; naming them lets
+        # the scan skip every other file. The list is bounded by the listing.
+        offsets = offsets.where(F.col("_before") < F.lit(n))
+        wanted = [r["_file"] for r in offsets.select("_file").collect()]
+        source = raw.where(F.col("_file").isin(wanted))
     # One row per file, a size bounded by the listing the driver already
     # holds, so the offsets are broadcast rather than shuffling every row.
-    numbered = (raw.join(F.broadcast(offsets), "_file")
+    numbered = (source.join(F.broadcast(offsets), "_file")
                 .withColumn("row_number", (F.col("_before") + F.col("_row") + 1).cast("long")))
     if n > 0:
         numbered = numbered.where(F.col("row_number") <= F.lit(n))
