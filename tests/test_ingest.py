@@ -197,3 +197,22 @@ def test_command_line_report(spark, data_dir, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/r").count() == 4
     cli.main(["detect-batch", "--topic-table", f"{data_dir}/sf0.001/txn_topic.parquet", "--out", f"{scratch}/o"])
     assert spark.read.parquet(f"{scratch}/o/fraud_alerts").count() > 0
+
+
+def test_repeated_backfill_run_lands_once(spark, data_dir, scratch):
+    from txnguard.plans import batch
+    from txnguard.sinks.targets import TableTarget, TopicTarget
+
+    def targets(staging):
+        return batch.DetectionTargets(
+            alerts=TableTarget(path=f"{scratch}/alerts"), alert_rejects=TableTarget(path=f"{scratch}/rejects"),
+            alert_topic=TopicTarget(topic="fraud-alerts", path=f"{scratch}/topic-{staging}"),
+            metrics=TableTarget(path=f"{scratch}/metrics"), metrics_rejects=TableTarget(path=f"{scratch}/mrejects"),
+            staging=f"{scratch}/{staging}", run_id="2026-04-01")
+
+    records_df = topic.read_topic_table(spark, f"{data_dir}/sf0.001/txn_topic.parquet")
+    first = batch.detect_from_topic(records_df, targets("s1")).count()
+    batch.detect_from_topic(records_df, targets("s2"))
+    stored = spark.read.parquet(f"{scratch}/alerts")
+    rejected = spark.read.parquet(f"{scratch}/rejects") if os.path.exists(f"{scratch}/rejects") else None
+    assert stored.count() + (rejected.count() if rejected is not None else 0) == first

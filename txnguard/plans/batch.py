@@ -39,6 +39,7 @@ class DetectionTargets:
     metrics: TableTarget           # stored per-minute metrics (txn_metrics)
     metrics_rejects: TableTarget   # metrics rows the stored schema refuses
     staging: str                   # fresh folder for the job's written intermediates
+    run_id: str | None = None      # with a run id, a repeated run replaces its own output
 
 
 def detect_from_topic(records_df: DataFrame, targets: DetectionTargets) -> DataFrame:
@@ -49,12 +50,12 @@ def detect_from_topic(records_df: DataFrame, targets: DetectionTargets) -> DataF
     decoded = materialize(topic.decode_values(records_df).select(*RULE_INPUT), f"{targets.staging}/transactions")
     alerts = materialize(rules.all_alerts(decoded), f"{targets.staging}/alerts")
     checked = storage.with_refusal(alerts)
-    targets.alerts.append(storage.stored_form(checked))
-    targets.alert_rejects.append(storage.refused(checked))
+    targets.alerts.write_run(storage.stored_form(checked), targets.run_id)
+    targets.alert_rejects.write_run(storage.refused(checked), targets.run_id)
     targets.alert_topic.publish(records.encode_alerts(alerts))
     stored_metrics, refused_metrics = metrics.conform_metrics(metrics.transaction_metrics(decoded))
-    targets.metrics.append(stored_metrics)
-    targets.metrics_rejects.append(refused_metrics)
+    targets.metrics.write_run(stored_metrics, targets.run_id)
+    targets.metrics_rejects.write_run(refused_metrics, targets.run_id)
     return alerts
 
 

@@ -30,6 +30,21 @@ class TableTarget:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)
 
+    def write_run(self, df: DataFrame, run_id: str | None) -> None:
+        """Write the output of one job run.
+
+        With a run id, a Parquet table gets one folder per run, replaced when
+        the run is repeated after a failure, so a retried backfill lands once.
+        Without one, or for JDBC, rows are appended.
+        """
+        if run_id is None or self.jdbc_url:
+            self.append(df)
+            return
+        writer = df.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/run_id={run_id}")
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch.
 
