@@ -38,19 +38,21 @@ def deduplicate(decoded: DataFrame) -> DataFrame:
     """One record per transaction id: the copy with the earliest timestamp.
 
     Ties go to the smaller partition, then offset. Records without an id are
-    all kept, and never grouped, so many of them cannot pile into one task.
-    The choice is an aggregate, combined inside each task before the shuffle,
-    so an id with very many copies stays cheap.
+    all kept: each forms its own group, keyed by its partition and offset,
+    so many of them never pile into one task. The choice is an aggregate,
+    combined inside each task before the shuffle, so an id with very many
+    copies stays cheap, and the topic is read once.
     """
     cols = decoded.columns
     order = ["timestamp", "partition", "offset"]
     rest = [c for c in cols if c not in order and c != "transaction_id"]
-    with_id = decoded.where(F.col("transaction_id").isNotNull())
-    kept = (with_id.groupBy("transaction_id")
+    no_id = F.col("transaction_id").isNull()
+    kept = (decoded.groupBy("transaction_id",
+                            F.when(no_id, F.col("partition")).alias("_np"),
+                            F.when(no_id, F.col("offset")).alias("_no"))
             .agg(F.min(F.struct(*order, *rest)).alias("_k"))
             .select("transaction_id", *[F.col(f"_k.{c}").alias(c) for c in order + rest]))
-    without_id = decoded.where(F.col("transaction_id").isNull())
-    return kept.select(*cols).unionByName(without_id.select(*cols))
+    return kept.select(*cols)
 
 
 def record_lags(decoded: DataFrame, chunk: int = 100_000) -> DataFrame:
