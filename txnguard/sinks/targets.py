@@ -64,10 +64,14 @@ class TableTarget:
 
 
 # Producer settings of the transactions feed: acknowledgement by all
-# replicas, three retries, Snappy compression.
+# in-sync replicas, three retries 100 ms apart, batches of up to 32 KiB
+# lingering 5 ms, Snappy compression.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
     "kafka.retries": "3",
+    "kafka.retry.backoff.ms": "100",
+    "kafka.linger.ms": "5",
+    "kafka.batch.size": "32768",
     "kafka.compression.type": "snappy",
 }
 
