@@ -70,3 +70,28 @@ def test_file_topic_batches_are_replaced_on_replay(spark, scratch):
     topic.publish_batch(recs, 3)
     topic.publish_batch(recs, 3)
     assert topic.read(spark).count() == 1
+
+
+class _Reader(_Recorder):
+    def load(self):
+        self.saved = True
+        return "records"
+
+
+class _Session:
+    def __init__(self):
+        self.read, self.readStream = _Reader(), _Reader()
+
+
+def test_kafka_readers_start_from_the_earliest_offset():
+    from txnguard.sources import topic
+
+    fake = _Session()
+    assert topic.read_topic_kafka(fake, "broker:9092") == "records"
+    assert fake.read.fmt == "kafka"
+    assert fake.read.options["subscribe"] == "transactions"
+    assert fake.read.options["startingOffsets"] == "earliest"
+    assert fake.read.options["endingOffsets"] == "latest"
+    assert topic.stream_topic_kafka(fake, "broker:9092", options={"maxOffsetsPerTrigger": "1000"}) == "records"
+    assert fake.readStream.options["startingOffsets"] == "earliest"
+    assert fake.readStream.options["maxOffsetsPerTrigger"] == "1000"
