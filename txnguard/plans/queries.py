@@ -88,13 +88,23 @@ def transaction_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_store_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts the stored alert table would refuse, with the first failing column."""
-    return storage.alert_rejects(_alerts(spark, folder))
+    """Alerts the stored alert table would refuse, with the first failing column.
+
+    The refused alerts are written to a reject table, and read back.
+    """
+    table = TableTarget(path=f"{session.scratch_path(spark, 'alert-rejects')}/fraud_alert_rejects")
+    table.append(storage.alert_rejects(_alerts(spark, folder)))
+    return table.read(spark)
 
 
 def publish_alert_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts encoded as unkeyed JSON records for the fraud-alerts topic."""
-    return records.encode_alerts(_alerts(spark, folder))
+    """Alerts encoded as unkeyed JSON records, published to the fraud-alerts topic.
+
+    Returns the published records, read back from the topic folder.
+    """
+    target = TopicTarget(topic="fraud-alerts", path=f"{session.scratch_path(spark, 'alert-topic')}/fraud-alerts")
+    target.publish(records.encode_alerts(_alerts(spark, folder)))
+    return target.read(spark)
 
 
 # Jobs with sinks ----------------------------------------------------------------
@@ -151,13 +161,23 @@ def replay_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
 # Export ingest --------------------------------------------------------------------
 
 def validate_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows whose numeric fields are valid, with the eleven fields typed."""
-    return export.validate(_export_rows(spark, folder))
+    """Export rows whose numeric fields are valid, with the eleven fields typed.
+
+    Invalid rows go to a quarantine table on the way.
+    """
+    raw = _export_rows(spark, folder)
+    TableTarget(path=f"{session.scratch_path(spark, 'quarantine')}/quarantine").append(export.quarantine(raw))
+    return export.validate(raw)
 
 
 def quarantine_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows that fail validation, as text, with the first failing field."""
-    return export.quarantine(_export_rows(spark, folder))
+    """Export rows that fail validation, as text, with the first failing field.
+
+    The rows are written to a quarantine table, and read back.
+    """
+    table = TableTarget(path=f"{session.scratch_path(spark, 'quarantine')}/quarantine")
+    table.append(export.quarantine(_export_rows(spark, folder)))
+    return table.read(spark)
 
 
 def assign_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +222,13 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded topic records with one copy per transaction id (the earliest written)."""
-    return delivery.deduplicate(_decoded(spark, folder))
+    """Decoded topic records with one copy per transaction id (the earliest written).
+
+    The deduplicated transactions are written to a table, and read back.
+    """
+    table = TableTarget(path=f"{session.scratch_path(spark, 'deduplicated')}/transactions")
+    table.append(delivery.deduplicate(_decoded(spark, folder)))
+    return table.read(spark)
 
 
 # Analytics over the topic ------------------------------------------------------------------
