@@ -119,7 +119,10 @@ def test_first_rows_follow_file_order(spark, scratch):
     assert export.first_rows(raw, 100).count() == 7
     first_two = export.first_rows(raw, 2)
     assert [r.step for r in first_two.orderBy("row_number").collect()] == ["0", "1"]
-    assert "b.csv" not in first_two._jdf.queryExecution().executedPlan().toString().split("FileScan")[-1]
+    from tests.test_plans import physical_plan
+
+    scans = [part for part in physical_plan(first_two).split("FileScan")[1:] if "DataFilters: [" in part]
+    assert any("a.csv" in part for part in scans) and not any("b.csv" in part for part in scans)
 
 
 def test_first_rows_of_parquet_table(spark, data_dir):

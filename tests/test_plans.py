@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from txnguard.plans import queries as q
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def physical_plan(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+_plan = physical_plan
 
 
 @pytest.fixture()
