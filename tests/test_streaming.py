@@ -205,3 +205,22 @@ def test_json_lines_stream_feeds_the_rules(spark, scratch):
          .trigger(availableNow=True).start(f"{scratch}/out"))
     jobs.run_to_end([q])
     assert [r.transaction_id for r in spark.read.parquet(f"{scratch}/out").collect()] == ["h"]
+
+
+def test_upsert_stream_over_several_files_and_a_restart(spark, data_dir, scratch):
+    src = topic.read_topic_table(spark, f"{data_dir}/sf0.001/txn_topic.parquet")
+    parts = src.orderBy("timestamp").randomSplit([0.4, 0.6], seed=5)
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    landed, table, ckpt = f"{scratch}/landed", f"{scratch}/metrics", f"{scratch}/ckpt"
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/stage{i}")
+        name = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")][0]
+        os.rename(f"{scratch}/stage{i}/{name}", f"{folder}/part{i}.parquet")
+        stream = topic.stream_topic_files(spark, folder, max_files_per_trigger=1)
+        jobs.run_to_end([upsert.start_upsert(stream, landed, table, ckpt)])
+    got = Counter(tuple(round(v, 4) if isinstance(v, float) else v for v in r)
+                  for r in upsert.read_metrics(spark, table).collect())
+    expected = Counter(tuple(round(v, 4) if isinstance(v, float) else v for v in r)
+                       for r in metrics.transaction_metrics(topic.decode_values(src)).collect())
+    assert got == expected

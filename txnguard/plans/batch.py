@@ -67,18 +67,19 @@ def store_metrics(records_df: DataFrame, table: TableTarget, rejects: TableTarge
 
 
 def detect_from_export(raw: DataFrame, alerts_table: TableTarget, quarantine_table: TableTarget,
-                       staging: str, run_key: str | None = None) -> DataFrame:
+                       staging: str, run_key: str | None = None, run_id: str | None = None) -> DataFrame:
     """Backfill alerts straight from export rows, without the topic.
 
     Invalid rows go to the quarantine; valid rows get ids (fixed for the run,
     so every rule sees the same ids) and event times; the four rules run once
-    and their alerts are stored. Returns the in-flight alerts.
+    and their alerts are stored (with ``run_id``, a repeated run replaces its
+    own output). Returns the in-flight alerts.
     """
-    quarantine_table.append(export.quarantine(raw))
+    quarantine_table.write_run(export.quarantine(raw), run_id)
     txns = materialize(ingest.to_transactions(export.validate(raw, keep_position=True), run_key),
                        f"{staging}/transactions")
     alerts = materialize(rules.all_alerts(txns), f"{staging}/alerts")
-    alerts_table.append(storage.conform_alerts(alerts))
+    alerts_table.write_run(storage.conform_alerts(alerts), run_id)
     return alerts
 
 
@@ -90,7 +91,7 @@ def _publish(recs: DataFrame, target: TopicTarget, partitions: int | None) -> No
 
 def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_table: TableTarget,
                   staging: str, run_key: str | None = None, partitions: int | None = None,
-                  slice_hours: int | None = None) -> DataFrame:
+                  slice_hours: int | None = None, run_id: str | None = None) -> DataFrame:
     """Turn export rows into keyed JSON records and publish them to the topic.
 
     Invalid rows go to the quarantine. The records are written once to
@@ -102,7 +103,7 @@ def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_ta
     its whole history, while order across slices is kept by running them in
     turn. Returns the records with their typed fields.
     """
-    quarantine_table.append(export.quarantine(raw))
+    quarantine_table.write_run(export.quarantine(raw), run_id)
     txns = ingest.to_transactions(export.validate(raw, keep_position=True), run_key)
     recs = materialize(ingest.replay_records(txns), f"{staging}/records")
     if not slice_hours:
