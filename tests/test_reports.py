@@ -115,3 +115,14 @@ def test_metrics_store_refuses_long_type(spark):
     stored, refused = metrics.conform_metrics(metrics.transaction_metrics(txns_df(spark, rows)))
     assert [r.txn_type for r in stored.collect()] == ["PAYMENT"]
     assert [r.reason for r in refused.collect()] == ["txn_type too long"]
+
+
+def test_rollup_keeps_null_type_apart_from_all_types(spark):
+    rows = [txn("a", "A", None, 1.0, 0), txn("b", "A", "PAYMENT", 2.0, 30), txn("c", "A", "PAYMENT", None, 4000)]
+    rolled = metrics.metrics_rollup(metrics.transaction_metrics(txns_df(spark, rows)))
+    got = {(r.grain, r.period_start.hour, r.txn_type): (r.txn_count, r.total_amount) for r in rolled.collect()}
+    assert got[("hour", 0, None)] == (1, 1.0)
+    assert got[("hour", 0, "*")] == (2, 3.0)
+    assert got[("hour", 1, "PAYMENT")] == (1, None)
+    assert got[("day", 0, "*")] == (3, 3.0)
+    assert got[("day", 0, "PAYMENT")] == (2, 2.0)
