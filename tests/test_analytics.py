@@ -149,3 +149,23 @@ def test_stream_gap_counts_multisets(spark):
         stored.where(F.col("rule_triggered") == "RAPID_FIRE").limit(4))
     got = {r.rule: tuple(r)[1:] for r in analytics.alert_stream_gap(stored, fewer).collect()}
     assert got == {"HIGH_AMOUNT": (1, 1, 0, 0), "RAPID_FIRE": (6, 4, 2, 0)}
+
+
+def test_repeated_deliveries_first_copy_and_value_check(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 4, 1, 1)
+    # Made-up records: id "x" sent three times with one differing value, id "y" twice identically.
+    rows = [(b'{"transaction_id": "x", "amount": 1.0}', 1, 5, t0),
+            (b'{"transaction_id": "x", "amount": 1.0}', 0, 9, t0),
+            (b'{"transaction_id": "x", "amount": 2.0}', 0, 3, t0 + dt.timedelta(seconds=1)),
+            (b'{"transaction_id": "y"}', 2, 1, t0), (b'{"transaction_id": "y"}', 2, 2, t0),
+            (b'{"transaction_id": "z"}', 2, 3, t0), (b'{"amount": 3.0}', 2, 4, t0), (b'{"amount": 3.0}', 2, 5, t0)]
+    recs = spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp")
+    decoded = topic.decode_values(recs, keep=("partition", "offset", "timestamp", "value"))
+    got = {r.transaction_id: tuple(r)[1:] for r in delivery.repeated_deliveries(decoded).collect()}
+    assert got == {"x": (3, 0, 9, False), "y": (2, 2, 1, True)}
+    kept = delivery.deduplicate(topic.decode_values(recs))
+    assert sorted((r.transaction_id, r.partition, r.offset) for r in kept.collect()
+                  if r.transaction_id) == [("x", 0, 9), ("y", 2, 1), ("z", 2, 3)]
+    assert kept.where(F.col("transaction_id").isNull()).count() == 2
