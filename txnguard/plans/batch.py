@@ -70,14 +70,15 @@ def detect_from_export(raw: DataFrame, alerts_table: TableTarget, quarantine_tab
                        staging: str, run_key: str | None = None, run_id: str | None = None) -> DataFrame:
     """Backfill alerts straight from export rows, without the topic.
 
-    Invalid rows go to the quarantine; valid rows get ids (fixed for the run,
+    The export is parsed and checked once, into ``staging``; invalid rows go
+    to the quarantine; valid rows get ids (fixed for the run,
     so every rule sees the same ids) and event times; the four rules run once
     and their alerts are stored (with ``run_id``, a repeated run replaces its
     own output). Returns the in-flight alerts.
     """
-    quarantine_table.write_run(export.quarantine(raw), run_id)
-    txns = materialize(ingest.to_transactions(export.validate(raw, keep_position=True), run_key),
-                       f"{staging}/transactions")
+    valid, rejected = export.split_checked(materialize(export.with_validation(raw), f"{staging}/checked"))
+    quarantine_table.write_run(rejected, run_id)
+    txns = materialize(ingest.to_transactions(valid, run_key), f"{staging}/transactions")
     alerts = materialize(rules.all_alerts(txns), f"{staging}/alerts")
     alerts_table.write_run(storage.conform_alerts(alerts), run_id)
     return alerts
@@ -94,8 +95,9 @@ def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_ta
                   slice_hours: int | None = None, run_id: str | None = None) -> DataFrame:
     """Turn export rows into keyed JSON records and publish them to the topic.
 
-    Invalid rows go to the quarantine. The records are written once to
-    ``staging`` and published from that copy, so ids and values are the same
+    The export is parsed and checked once, into ``staging``; invalid rows go
+    to the quarantine. The records are written once to ``staging`` and
+    published from that copy, so ids and values are the same
     in the topic and in the returned records. Records of one account are
     published in event-time order: each account's records go through one task,
     sorted by time. With ``slice_hours``, history is published one event-time
@@ -103,8 +105,9 @@ def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_ta
     its whole history, while order across slices is kept by running them in
     turn. Returns the records with their typed fields.
     """
-    quarantine_table.write_run(export.quarantine(raw), run_id)
-    txns = ingest.to_transactions(export.validate(raw, keep_position=True), run_key)
+    valid, rejected = export.split_checked(materialize(export.with_validation(raw), f"{staging}/checked"))
+    quarantine_table.write_run(rejected, run_id)
+    txns = ingest.to_transactions(valid, run_key)
     recs = materialize(ingest.replay_records(txns), f"{staging}/records")
     if not slice_hours:
         _publish(recs, transactions_topic, partitions)

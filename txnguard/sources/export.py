@@ -102,6 +102,18 @@ def validate(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     return valid.select(*typed_fields(), *extra)
 
 
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid rows (typed, with their position) and quarantined rows of a checked export.
+
+    ``checked`` carries ``reason`` from ``with_validation``, for instance from
+    a written copy, so the export itself is parsed only once.
+    """
+    valid = (checked.where(F.col("reason").isNull())
+             .select(*typed_fields(), *[c for c in POSITION if c in checked.columns]))
+    rejected = checked.where(F.col("reason").isNotNull()).select(*schemas.EXPORT_FIELDS, "reason")
+    return valid, rejected
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """The rows that fail validation, as text, with the first failing field."""
     return (with_validation(raw).where(F.col("reason").isNotNull())
