@@ -9,6 +9,7 @@ from txnguard.operators import analytics, delivery, metrics, reports, rules, sto
 from txnguard.plans import batch
 from txnguard.plans import queries as q
 from txnguard.sources import export, topic
+from txnguard.streaming import jobs, upsert
 
 CHECKED = [
     (q.decode_transaction_records, topic.DECODE_TRANSACTION_RECORDS_SQL),
@@ -51,6 +52,9 @@ CHECKED = [
     (q.detection_delay_by_rule, reports.DETECTION_DELAY_BY_RULE_SQL),
     (q.top_accounts_per_rule, reports.TOP_ACCOUNTS_PER_RULE_SQL),
     (q.rule_overlap_accounts, reports.RULE_OVERLAP_ACCOUNTS_SQL),
+    (q.land_transactions_stream, jobs.LANDED_TRANSACTIONS_SQL),
+    (q.high_amount_stream, jobs.HIGH_AMOUNT_STREAM_SQL),
+    (q.metrics_upsert, upsert.UPSERTED_METRICS_SQL),
 ]
 
 ORDERED = {q.avg_risk_by_rule, q.alerts_over_time, q.top_alert_accounts, q.recent_alerts, q.rule_risk_severity}

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnguard import schemas
 from txnguard.functions import timecols
+from txnguard.operators import metrics
 from txnguard.sources import topic
 
 _HOUR_US = 3600 * 1_000_000
@@ -39,7 +40,10 @@ def merge_batch(batch_records: DataFrame, batch_id: int, landed_path: str, metri
     """Merge one batch of topic records into the metrics table at ``metrics_path``."""
     spark = batch_records.sparkSession
     rows = _landing_rows(topic.decode_values(batch_records))
-    rows.write.mode("overwrite").partitionBy("hour_id").parquet(f"{landed_path}/batch_id={batch_id}")
+    # One file per touched hour: a micro-batch is bounded, so one hour of it
+    # fits a task, and the landed table does not fill with tiny files.
+    (rows.repartition("hour_id").write.mode("overwrite").partitionBy("hour_id")
+     .parquet(f"{landed_path}/batch_id={batch_id}"))
     landed = spark.read.parquet(landed_path)
     touched = spark.read.parquet(f"{landed_path}/batch_id={batch_id}").select("hour_id").distinct()
     current = (landed.join(touched, "hour_id", "left_semi")
@@ -56,6 +60,11 @@ def merge_batch(batch_records: DataFrame, batch_id: int, landed_path: str, metri
      .partitionBy("hour_id").parquet(metrics_path))
 
 
+# DuckDB SQL stating the table after every record of a view ``txn_topic`` has
+# been merged: the per-minute metrics over all records, late ones included.
+UPSERTED_METRICS_SQL = metrics.TRANSACTION_METRICS_SQL
+
+
 def read_metrics(spark, metrics_path: str) -> DataFrame:
     return spark.read.parquet(metrics_path).select(*schemas.METRICS_FIELDS)
 
