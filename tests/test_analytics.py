@@ -169,3 +169,11 @@ def test_repeated_deliveries_first_copy_and_value_check(spark):
     assert sorted((r.transaction_id, r.partition, r.offset) for r in kept.collect()
                   if r.transaction_id) == [("x", 0, 9), ("y", 2, 1), ("z", 2, 3)]
     assert kept.where(F.col("transaction_id").isNull()).count() == 2
+
+
+def test_ring_names_compare_exactly(spark):
+    # Made-up accounts differing only in case form separate rings.
+    df = spark.createDataFrame([("C1", "m1"), ("c1", "M1"), ("M1", "C2")], "account_orig string, account_dest string")
+    got = {r.account: (r.ring, r.ring_size, r.links) for r in rings.alert_account_rings(df).collect()}
+    assert got == {"C1": ("C1", 2, 1), "m1": ("C1", 2, 1),
+                   "C2": ("C2", 3, 2), "M1": ("C2", 3, 2), "c1": ("C2", 3, 2)}
