@@ -74,6 +74,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     gives an empty result.
     """
     spark = configure(docs.sparkSession)
+    # One state store per shuffle partition would reserve megabytes for its logs.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     root = scratch_path(spark, "copies")
     store = store_documents(docs, f"{root}/store", id_col, text_col)
     if store.isEmpty():

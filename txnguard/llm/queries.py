@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import copies, mixing
+from txnguard.llm import copies, language, mixing
+from txnguard.llm.sampling import held_out
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +30,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(_documents(spark, folder))
     return mixed.select("document.doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language by character models, which learn from two thirds of the documents."""
+    test = held_out("doc_id", 3, 1)
+    docs = _documents(spark, folder)
+    learn = docs.where(~test & F.col("lang").isNotNull())
+    model = language.fit(learn.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language")))
+    found = language.identify(docs.select("doc_id", test.alias("held_out"), "text"), model)
+    return found.select("document.doc_id", "document.held_out", F.col("language").alias("lang_pred"),
+                        F.col("confidence").alias("score"), "rejected")
