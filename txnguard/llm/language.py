@@ -12,7 +12,7 @@ letters shuffled; short texts get some slack.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.sampling import bounded_sample
-from txnguard.llm.wordarrays import small_batches
+from txnguard.llm.wordarrays import map_texts, small_batches
 
 ORDER = 4
 UNKNOWN = "und"
@@ -201,8 +201,9 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` as struct ``document``, with ``language``, ``confidence`` (0 to 1) and ``rejected``.
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+             keep: Sequence[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` as struct ``document`` (of its columns ``keep``, or all), with ``language``, ``confidence`` (0 to 1) and ``rejected``.
 
     A text that is null or has no letter is of language ``und``, confidence 0,
     and rejected; so is every text if the model knows no language, but then
@@ -222,6 +223,4 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             yield pa.record_batch([batch.column("document"), pa.array(names, pa.string()), pa.array(confidence),
                                    pa.array(rejected)], ["document", "language", "confidence", "rejected"])
 
-    rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(score, f"document {kind}, language string, confidence double, rejected boolean")
+    return map_texts(docs, score, "language string, confidence double, rejected boolean", text_col, keep)

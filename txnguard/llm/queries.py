@@ -38,6 +38,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     learn = docs.where(~test & F.col("lang").isNotNull())
     model = language.fit(learn.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language")))
-    found = language.identify(docs.select("doc_id", test.alias("held_out"), "text"), model)
+    found = language.identify(docs.withColumn("held_out", test), model, keep=["doc_id", "held_out"])
     return found.select("document.doc_id", "document.held_out", F.col("language").alias("lang_pred"),
                         F.col("confidence").alias("score"), "rejected")

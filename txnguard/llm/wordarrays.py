@@ -8,11 +8,14 @@ words wherever they stand; a byte table can fold letter case into the hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SLICE = 1 << 20  # bytes hashed at a time
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, hence invertible modulo 2**64
@@ -122,3 +125,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], text_col: str, limit: int =
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def map_texts(docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], added: str,
+              text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+    """Run ``function`` over batches of (document, text); it returns (document, *added*).
+
+    ``document`` is a struct of the columns ``keep`` of each row, or of all
+    of them, so a column's name can't clash with those that are added.
+    """
+    rows = docs.select(F.struct(*(keep or ["*"])).alias("document"), F.col(text_col).alias("text"))
+    fields = T.StructType.fromDDL(added).fields
+    return rows.mapInArrow(function, T.StructType([rows.schema["document"], *fields]))
