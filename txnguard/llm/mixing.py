@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnguard.llm.small import small_side
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -68,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
                         word_count(text_col).alias("size"),
                         F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"))
     targets = source_targets(sized.select("source", "size"), weights, max_repeat)
-    joined = sized.join(targets.withColumnRenamed("source", "target_source"),
+    joined = sized.join(small_side(targets.withColumnRenamed("source", "target_source")),
                         F.col("source").eqNullSafe(F.col("target_source")))
     chance = F.pmod("draw", F.lit(1 << 40)) / F.lit(float(1 << 40))
     whole = F.floor("rate")

@@ -7,10 +7,10 @@ embedding). Each function returns one row per document or result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import copies, language, mixing
+from txnguard.llm import copies, language, licences, mixing, secrets
 from txnguard.llm.sampling import held_out
 
 
@@ -41,3 +41,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language.identify(docs.withColumn("held_out", test), model, keep=["doc_id", "held_out"])
     return found.select("document.doc_id", "document.held_out", F.col("language").alias("lang_pred"),
                         F.col("confidence").alias("score"), "rejected")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the places that name a licence, and the licences its notices belong to."""
+    found = licences.find_licences(_documents(spark, folder), keep=["doc_id"])
+    names = F.array(*[F.lit(phrase) for _, phrase, _ in licences.NAMES])
+    named = F.filter("licences", lambda x: F.array_contains(names, x["phrase"]))
+    starts = F.transform(named, lambda x: x["start"])
+
+    def labels(matches: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(matches, lambda x: x["label"]))))
+
+    return found.select("document.doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(named).alias("base_labels"), labels(F.col("licences")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("licences", lambda x: x["coverage"])), F.lit(0.0)).alias("score"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many credentials of each kind it holds, and where."""
+    found = secrets.find_secrets(_documents(spark, folder), keep=["doc_id"])
+
+    def joined(spans: Column | str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda x: x["kind"].isin("assign", "access", "hex"))
+    return found.select("document.doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(plain).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))

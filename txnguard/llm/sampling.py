@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.llm.small import small_side
 from txnguard.session import scratch_path
 
 _DRAWS = 1 << 40
@@ -25,7 +26,7 @@ def bounded_sample(rows: DataFrame, label: str, per_label: float, id_col: str =
     storage, since fitting reads it more than once.
     """
     weight = F.lit(1) if size is None else size
-    totals = rows.groupBy(label).agg(F.sum(weight).alias("in_all")).withColumnRenamed(label, "total_of")
+    totals = small_side(rows.groupBy(F.col(label).alias("total_of")).agg(F.sum(weight).alias("in_all")))
     chance = F.lit(float(per_label)) / F.greatest("in_all", F.lit(1))
     draw = F.pmod(F.xxhash64(id_col, text_col), F.lit(_DRAWS)) / F.lit(float(_DRAWS))
     path = scratch_path(rows.sparkSession, "sample")
