@@ -7,10 +7,12 @@ embedding). Each function returns one row per document or result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import copies, language, licences, mixing, secrets
+from txnguard.llm import copies, encoding, language, licences, mixing, secrets
 from txnguard.llm.sampling import held_out
 
 
@@ -72,3 +74,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     plain = F.filter("spans", lambda x: x["kind"].isin("assign", "access", "hex"))
     return found.select("document.doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(plain).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Per document: its number of tokens, and digests of the ids and of what they decode to.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that the
+    environment variable TOKENIZER_DIR names, unless ``ranks_file`` is given.
+    """
+    ranks = encoding.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = (encoding.encode(_documents(spark, folder), ranks, keep=["doc_id"])
+               .select("document.doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids"))
+    return (encoding.decode(encoded, ranks)
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")))
