@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import copies, encoding, language, licences, mixing, secrets
+from txnguard.llm import copies, encoding, language, licences, mixing, near_copies, secrets
 from txnguard.llm.sampling import held_out
 
 
@@ -88,3 +88,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks_file: str | None
                        F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids"))
     return (encoding.decode(encoded, ranks)
             .select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")))
+
+
+def near_copies_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the smallest document it is linked with by shared runs of three words, at 90 percent."""
+    return near_copies.near_copy_groups(_documents(spark, folder), width=3, percent=90)
