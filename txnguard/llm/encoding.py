@@ -11,8 +11,8 @@ numbers, position by position. A word that every text has travels once per
 block, not once per occurrence.
 
 The blocks are read twice, once for their words and once for the positions.
-Both readings must find the same blocks, as they do over stored tables; each
-block carries a fingerprint of its words, and a difference stops the job.
+Both readings must find the same blocks, as they do over stored tables; a
+block is named by a fingerprint of its words, and a difference stops the job.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ from txnguard.llm.wordarrays import small_batches
 
 #: How texts are split before bytes are merged; merges never cross a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLOCK = 4_000_000  # pre-tokens after which a task starts a new block
+_BLOCK = 8_000_000  # pre-tokens after which a task starts a new block
+_ROWS = 500  # texts put together or decoded at a time
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,70 +45,70 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, int], list, list[np.ndarray]]]:
-    """Number the distinct pre-tokens of block after block: (block, numbers, documents, numbers at each position)."""
+    """Number the distinct pre-tokens of block after block: (block, numbers, documents, numbers at each position).
+
+    A block's name holds its task, its place in the task, and a fingerprint of its words.
+    """
     find = regex.compile(SPLIT).findall
-    block = TaskContext.get().partitionId() << 24
     numbers: dict[str, int] = {}
     documents: list = []
     positions: list[np.ndarray] = []
-    size = 0
+    size, done = 0, TaskContext.get().partitionId() << 12
+
+    def name() -> int:
+        return (done << 32) + zlib.crc32("\0".join(numbers).encode("utf-8", "surrogatepass"))
+
     for batch in small_batches(batches, "text"):
-        documents.append(batch.column("document"))
+        documents.append(batch.column("document").take(pa.array(range(batch.num_rows))))  # a copy, without the texts
         for text in batch.column("text").to_pylist():
             at = np.fromiter((numbers.setdefault(word, len(numbers)) for word in find(text or "")), np.uint32)
             positions.append(at)
             size += len(at)
         if size >= _BLOCK:
-            yield block, numbers, documents, positions
-            block, numbers, documents, positions, size = block + 1, {}, [], [], 0
+            yield name(), numbers, documents, positions
+            numbers, documents, positions, size, done = {}, [], [], 0, done + 1
     if documents:
-        yield block, numbers, documents, positions
-
-
-def _fingerprint(numbers: dict[str, int]) -> int:
-    return zlib.crc32("\0".join(numbers).encode("utf-8", "surrogatepass"))
+        yield name(), numbers, documents, positions
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, numbers, _, _ in _blocks(batches):
-        words, mark = list(numbers), _fingerprint(numbers)
+        words = list(numbers)
         for at in range(0, len(words), 50_000):
             part = words[at:at + 50_000]
             yield pa.record_batch([pa.array(part, pa.string()), pa.array([block] * len(part)),
-                                   pa.array(range(at, at + len(part)), pa.int32()), pa.array([mark] * len(part))],
-                                  ["word", "block", "number", "mark"])
+                                   pa.array(range(at, at + len(part)), pa.int32())], ["word", "block", "number"])
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, numbers, documents, positions in _blocks(batches):
-        mark, at = _fingerprint(numbers), 0
+    for block, _, documents, positions in _blocks(batches):
+        at = 0
         for part in documents:
             # Frequent words mostly have small numbers: storing the high bytes apart lets them compress.
-            packed = [p.view(np.uint8).reshape(-1, 4).T.tobytes() for p in positions[at:at + len(part)]]
+            packed = [zlib.compress(p.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for p in positions[at:at + len(part)]]
             at += len(part)
-            yield pa.record_batch([part, pa.array([block] * len(part)), pa.array([mark] * len(part)),
-                                   pa.array([zlib.compress(p, 1) for p in packed], pa.binary())],
-                                  ["document", "block", "mark", "positions"])
+            yield pa.record_batch([part, pa.array([block] * len(part)), pa.array(packed, pa.binary())],
+                                  ["document", "block", "positions"])
 
 
-def _reassemble(positions: pa.Table, ids: pa.Table) -> pa.Table:
+def _reassemble(positions: pa.Table, encoded: pa.Table) -> pa.Table:
     """Put the ids of a block's words at their positions."""
-    numbers = ids["number"].to_numpy()
-    encoded = ids["ids"].combine_chunks() if ids.num_rows else pa.array([], pa.binary())
-    encoded = encoded.take(pa.array(np.argsort(numbers)))
-    ends = np.frombuffer(encoded.buffers()[1], np.int32)[:len(encoded) + 1] // 4 if len(encoded) else np.zeros(1, np.int32)
-    flat = np.frombuffer(encoded.buffers()[2], np.uint32) if len(encoded) else np.zeros(0, np.uint32)
-    marks = {*positions["mark"].unique().to_pylist(), *ids["mark"].unique().to_pylist()}
-    if positions.num_rows == 0 or len(marks) > 1:
+    if not positions.num_rows:
         raise RuntimeError("the documents were read in another order than before; store them first")
-    out = []
+    numbers, lengths, ids = (np.frombuffer(b"".join(x.as_py() for x in encoded[c]), np.uint32) for c in ("numbers", "lengths", "ids"))
+    starts_of, length_of = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+    starts_of[numbers], length_of[numbers] = np.cumsum(lengths) - lengths, lengths
+    chunks, out = [], []
     for packed in positions["positions"]:
         at = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-        starts, lengths = ends[at], ends[at + 1] - ends[at]
+        lengths = length_of[at]
         # The k-th id of the text is the (k - first)-th of its word.
         first = np.cumsum(lengths) - lengths
-        out.append(flat[np.repeat(starts - first, lengths) + np.arange(lengths.sum())].tobytes())
-    return pa.table([positions["document"], pa.array(out, pa.binary())], ["document", "token_ids"])
+        out.append(ids[np.repeat(starts_of[at] - first, lengths) + np.arange(lengths.sum())].tobytes())
+        if len(out) == _ROWS:
+            chunks.append(pa.array(out, pa.binary()))
+            out = []
+    return pa.table([positions["document"], pa.chunked_array([*chunks, pa.array(out, pa.binary())])], ["document", "token_ids"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -120,20 +121,30 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", kee
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A word is one piece already, so nothing is left to split.
         bpe = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        last, ids = None, np.zeros(0, np.uint32)
         for batch in batches:
-            ids = [np.array(bpe.encode_ordinary(word), np.uint32).tobytes() for word in batch.column("word").to_pylist()]
-            yield pa.record_batch([pa.array(ids, pa.binary()), batch.column("places")], ["ids", "places"])
+            encoded = []
+            for word in batch.column("word").to_pylist():
+                if word != last:
+                    last, ids = word, np.array(bpe.encode_ordinary(word), np.uint32)
+                encoded.append(ids)
+            # One row for each block that has words in this batch.
+            blocks, numbers = batch.column("block").to_numpy(), batch.column("number").to_numpy().astype(np.uint32)
+            order = np.argsort(blocks, kind="stable")
+            rows = np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1) if len(order) else []
+            yield pa.record_batch([pa.array([blocks[r[0]] for r in rows], pa.int64()),
+                                   pa.array([numbers[r].tobytes() for r in rows], pa.binary()),
+                                   pa.array([np.array([len(encoded[i]) for i in r], np.uint32).tobytes() for r in rows], pa.binary()),
+                                   pa.array([b"".join(encoded[i].tobytes() for i in r) for r in rows], pa.binary())],
+                                  ["block", "numbers", "lengths", "ids"])
 
     rows = docs.select(F.struct(*(keep or ["*"])).alias("document"), F.col(text_col).alias("text"))
-    words = rows.mapInArrow(_words, "word string, block long, number int, mark long")
-    places = F.collect_list(F.struct("block", "number", "mark")).alias("places")
-    distinct = words.groupBy("word").agg(places)
-    places_type = distinct.schema["places"].dataType
-    ids = (distinct.mapInArrow(encode_words, T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("places", places_type)]))
-           .select("ids", F.inline("places")))
+    words = rows.mapInArrow(_words, "word string, block long, number int")
+    # Sorted, the places of a word follow each other, and it is encoded for the first of them only.
+    ids = (words.repartition("word").sortWithinPartitions("word")
+           .mapInArrow(encode_words, "block long, numbers binary, lengths binary, ids binary"))
     document = rows.schema["document"]
-    positions = rows.mapInArrow(_positions, T.StructType([document, *T.StructType.fromDDL(
-        "block long, mark long, positions binary").fields]))
+    positions = rows.mapInArrow(_positions, T.StructType([document, *T.StructType.fromDDL("block long, positions binary").fields]))
     return positions.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
         _reassemble, T.StructType([document, T.StructField("token_ids", T.BinaryType())]))
 
@@ -152,7 +163,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(tokens, pa.large_binary())
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             texts = []
             for ids in batch.column("token_ids").to_pylist():
                 found = table.take(pa.array(np.frombuffer(ids or b"", np.uint32)))

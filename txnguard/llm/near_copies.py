@@ -122,7 +122,7 @@ def _signatures(one_each: DataFrame, width: int, percent: int) -> tuple[DataFram
     shared = index.groupBy("signature").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     posted = _written(index.join(shared, "signature"), "postings")
     frequent = F.max(F.col("rows") >= _FREQUENT).alias("frequent")
-    texts = _written(one_each.select("row", "n", "text").join(posted.groupBy("row").agg(frequent), "row"), "texts")
+    texts = _written(one_each.select("row", "n", "prefix", "text").join(posted.groupBy("row").agg(frequent), "row"), "texts")
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -131,12 +131,29 @@ def _signatures(one_each: DataFrame, width: int, percent: int) -> tuple[DataFram
 
     combined = (texts.where("frequent").select("text", "row").mapInArrow(combine, "signatures array<bigint>, row long")
                 .select(F.explode("signatures").alias("signature"), "row"))
+    combined = _written(combined, "combinations")
+    repeated = combined.groupBy("signature").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("signature")
     rare = posted.where(F.col("rows") < _FREQUENT).select("signature", "row")
-    return _written(rare.union(combined), "signatures"), texts
+    return _written(rare.union(combined.join(repeated, "signature")), "signatures"), texts
+
+
+def _differ_much(a: np.ndarray, b: np.ndarray, allowed: int) -> bool:
+    """Whether the prefixes of two sets already differ in more shingles than the sets may."""
+    last = min(a[-1], b[-1])
+    a, b = a[:np.searchsorted(a, last, "right")], b[:np.searchsorted(b, last, "right")]
+    return len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True)) > allowed
 
 
 def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose texts are similar."""
+    """Those of the pairs (a, b) whose texts are similar. Most others are told by their sizes and prefixes."""
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = [(c.flatten().to_numpy().view(np.uint64), np.cumsum([0, *c.value_lengths().to_pylist()]))
+                        for c in (batch.column("prefix_a"), batch.column("prefix_b"))]
+            allowed = (batch.column("n").to_numpy() * (100 - percent)) // (100 + percent)
+            keep = [not _differ_much(*(flat[at[i]:at[i + 1]] for flat, at in prefixes), most) for i, most in enumerate(allowed)]
+            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(small_batches(batches, "text_b"), "text_a"):
             # The first text often is the same for many pairs.
@@ -146,11 +163,15 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
                     for i, other in zip(one.indices.to_pylist(), shingle_sets(batch.column("text_b"), width))]
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    a, b = (texts.select(F.col("row").alias(c), F.col("n").alias(f"n_{c}"), F.col("text").alias(f"text_{c}")) for c in "ab")
+    def side(name: str, *columns: str) -> DataFrame:
+        return texts.select(F.col("row").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    sized = pairs.join(a.drop("text_a"), "a").join(b.drop("text_b"), "b").where(near).select("a", "b")
-    compared = sized.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-    return _written(compared, "links")
+    sized = pairs.join(side("a", "n"), "a").join(side("b", "n"), "b").where(near).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"))
+    likely = _written(sized.join(side("a", "prefix"), "a").join(side("b", "prefix"), "b")
+                      .mapInArrow(sift, "a long, b long"), "pairs")
+    return _written(likely.join(side("a", "text"), "a").join(side("b", "text"), "b")
+                    .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "links")
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import copies, encoding, language, licences, mixing, near_copies, secrets
+from txnguard.llm import copies, encoding, language, licences, mixing, near_copies, secrets, toxicity
 from txnguard.llm.sampling import held_out
 
 
@@ -93,3 +93,15 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks_file: str | None
 def near_copies_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the smallest document it is linked with by shared runs of three words, at 90 percent."""
     return near_copies.near_copy_groups(_documents(spark, folder), width=3, percent=90)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity by a network that learns from the labels of three quarters of the documents."""
+    test = held_out("doc_id", 4, 2)
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    learn = (docs.where(~test).join(labels, "doc_id")
+             .select(F.col("doc_id").alias("id"), "text", "toxic", F.col("lang").alias("language")))
+    found = toxicity.score_toxicity(docs.withColumn("held_out", test), toxicity.fit(learn), keep=["doc_id", "held_out"])
+    return found.select("document.doc_id", "document.held_out", F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
