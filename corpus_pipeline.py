@@ -7,25 +7,51 @@ executor never sends the job back to an earlier stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnguard.llm import copies, mixing
+from txnguard.llm import copies, encoding, language, mixing, near_copies
 from txnguard.session import scratch_path
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that are in none of the labelled languages."""
+    learn = docs.where("lang is not null").select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language"))
+    return language.identify(docs, language.fit(learn)).where("not rejected").select("document.*")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return copies.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group that shares most runs of five words."""
+    return near_copies.drop_near_copies(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents until every source has its share of the words."""
     return mixing.take_mix(mixing.mix_sources(docs))
 
 
+def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of each document, and the text that they decode to."""
+    ranks = encoding.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = encoding.encode(docs, ranks, keep=["doc_id"]).select("document.doc_id", "token_ids", F.col("token_ids").alias("ids"))
+    decoded = encoding.decode(encoded.select("doc_id", "ids", "token_ids"), ranks)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
+                          F.decode("bytes", F.lit("UTF-8")).alias("text"))
+
+
 STAGES = [
+    ("languages", keep_known_languages),
     ("exact_copies", drop_exact_copies),
+    ("near_copies", drop_near_copies),
     ("source_mix", mix_sources),
+    ("tokens", encode_texts),
 ]
 
 

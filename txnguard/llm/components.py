@@ -9,6 +9,8 @@ handling. Each round is written to shared storage and read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,31 @@ def component_labels(links: DataFrame) -> DataFrame:
         changed = not written.where("component != before").isEmpty()
         labels = written.select("node", "component")
     return labels
+
+
+def signature_components(signatures: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, component) for similar rows, given (signature, row) and a function that keeps the similar ones of pairs (a, b).
+
+    Similar rows share a signature. The first row of each signature is compared
+    with all others; only rows that still are in different components after
+    that are compared with each other. So a large group of rows that resemble
+    each other takes one comparison per row, and no link is lost.
+    """
+    spark = signatures.sparkSession
+    path = scratch_path(spark, "signatures")
+    groups = (signatures.groupBy("signature").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("rows"))
+              .where("rows > 1").drop("rows"))
+    signatures.join(groups, "signature").write.parquet(f"{path}/shared")
+    shared = spark.read.parquet(f"{path}/shared")
+    found = links(shared.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct())
+    labels = component_labels(found)
+
+    labelled = (shared.join(labels.withColumnRenamed("node", "row"), "row", "left")
+                .withColumn("component", F.coalesce("component", "row")))
+    apart = (labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("signature"))
+    labelled.where("row != first").join(apart, "signature").select("signature", "row", "component").write.parquet(f"{path}/apart")
+    one = spark.read.parquet(f"{path}/apart").withColumnRenamed("row", "a")
+    other = one.select("signature", F.col("a").alias("b"), F.col("component").alias("component_b"))
+    rest = links(one.join(other, "signature").where("a < b and component != component_b").select("a", "b").distinct())
+    return labels if rest.isEmpty() else component_labels(found.union(rest))

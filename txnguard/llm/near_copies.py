@@ -6,19 +6,16 @@ link; it finds the pairs to compare with signatures:
 
 * Documents with equal sets are one class, of which only one goes on.
 * The shingles of a set are ordered by hash. Similar sets differ in few
-  shingles, so they share one among the first few, the prefix. A shingle that
-  few prefixes have is rare, and a signature of its own.
+  shingles, so they share one among the first few, the prefix; the prefix is
+  extended, so that they share several. A shingle that few prefixes have is
+  rare, and a signature of its own.
 * A shingle that many prefixes have is frequent, say from a passage that is
-  quoted everywhere, and would pair documents that share little else. Documents
-  with frequent shingles in their prefix extend it: their whole set is dealt
-  by hash into more combinations than two similar sets can differ in, so
-  at least one combination of shingles is the same in both. Combinations are
-  the signatures then; unrelated documents practically never share one.
-
-Within the documents of a signature, the first one is compared with all
-others. Only those that end up in different components are then compared with
-each other, so a group of thousands of near copies takes as many comparisons,
-not as many as it has pairs.
+  quoted everywhere, and would pair documents that share little else. Two
+  documents may share nothing but frequent shingles only if both have as many
+  of those as the prefix was extended by. The whole set of such a document is
+  dealt by hash into more combinations than two similar sets can differ in,
+  so at least one combination is the same in both. Combinations are the
+  signatures then; unrelated documents practically never share one.
 """
 
 from __future__ import annotations
@@ -31,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.llm.components import component_labels
+from txnguard.llm.components import signature_components
 from txnguard.llm.wordarrays import map_texts, mix, small_batches, split_words
 from txnguard.session import scratch_path
 
@@ -56,9 +53,15 @@ def _scales(n: int, percent: int) -> list[int]:
     return sorted({n.bit_length() - 1, (n * 100 // percent).bit_length() - 1})
 
 
+def _shared(n: int, percent: int) -> int:
+    """How many shingles the prefixes of similar sets share at least, if the smaller set has n."""
+    return 1 + n * (100 - percent) // 200
+
+
 def prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set; similar sets share one of them."""
-    return hashes[:len(hashes) - (len(hashes) * percent + 99) // 100 + 1]
+    """The first shingles of a set, by which similar sets are found."""
+    n = len(hashes)
+    return hashes[:n - (n * percent + 99) // 100 + _shared(n, percent)] if n else hashes
 
 
 def combinations(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -94,47 +97,48 @@ def _longs(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), pa.array(flat))
 
 
-def _sketch(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Store each document with a row number, its number of shingles, a digest of their set, and the set's prefix."""
+def _written(table: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each document (id, key) with its number of shingles, a digest of their set, the set's prefix, and a row number."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), width))
             digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
-            yield pa.record_batch([batch.column("document"), batch.column("text"), pa.array([len(s) for s in sets], pa.int64()),
+            least = [_shared((len(s) * percent + 99) // 100, percent) for s in sets]
+            yield pa.record_batch([batch.column("document"), pa.array([len(s) for s in sets], pa.int64()), pa.array(least, pa.int64()),
                                    pa.array(digests, pa.binary()), _longs([prefix(s, percent) for s in sets])],
-                                  ["document", "text", "n", "digest", "prefix"])
+                                  ["document", "n", "least", "digest", "prefix"])
 
-    path = f"{scratch_path(docs.sparkSession, 'near-copies')}/documents"
-    (map_texts(docs, sketch, "text string, n long, digest binary, prefix array<bigint>", text_col, [id_col])
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    sketched = map_texts(docs, sketch, "n long, least long, digest binary, prefix array<bigint>", "text", ["id", "key"])
+    return _written(sketched.select("document.*", "n", "least", "digest", "prefix", F.monotonically_increasing_id().alias("row")),
+                    "sketches")
 
 
-def _written(table: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
-def _signatures(one_each: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _signatures(one_each: DataFrame, docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The signatures (signature, row) of documents that may have a partner, and those documents' texts."""
     index = one_each.select("row", F.explode("prefix").alias("signature"))
     shared = index.groupBy("signature").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     posted = _written(index.join(shared, "signature"), "postings")
-    frequent = F.max(F.col("rows") >= _FREQUENT).alias("frequent")
-    texts = _written(one_each.select("row", "n", "prefix", "text").join(posted.groupBy("row").agg(frequent), "row"), "texts")
+    rare = F.col("rows") < _FREQUENT
+    classes = posted.groupBy("row").agg(F.count_if(rare).alias("rare"), F.count_if(~rare).alias("frequent"))
+    wanted = (one_each.join(classes, "row").withColumn("combine", F.col("frequent") >= F.col("least"))
+              .where("combine or rare > 0").select("key", "row", "n", "prefix", "combine"))
+    # Copies have one key; one text of each is enough.
+    texts = _written(docs.select("key", "text").join(wanted, "key").dropDuplicates(["row"]).drop("key"), "texts")
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             found = [combinations(s, percent) for s in shingle_sets(batch.column("text"), width)]
             yield pa.record_batch([_longs(found), batch.column("row")], ["signatures", "row"])
 
-    combined = (texts.where("frequent").select("text", "row").mapInArrow(combine, "signatures array<bigint>, row long")
+    combined = (texts.where("combine").select("text", "row").mapInArrow(combine, "signatures array<bigint>, row long")
                 .select(F.explode("signatures").alias("signature"), "row"))
-    combined = _written(combined, "combinations")
-    repeated = combined.groupBy("signature").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("signature")
-    rare = posted.where(F.col("rows") < _FREQUENT).select("signature", "row")
-    return _written(rare.union(combined.join(repeated, "signature")), "signatures"), texts
+    return _written(posted.where(rare).select("signature", "row").union(combined), "index"), texts
 
 
 def _differ_much(a: np.ndarray, b: np.ndarray, allowed: int) -> bool:
@@ -176,41 +180,42 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_shingles``, and ``component_id``, the smallest id it is linked with.
+    """One row per document: its id, ``n_shingles``, ``component_id``, the smallest id it is linked with, and ``kept``.
 
     Links reach over others: a document belongs to all it can be reached from.
     Words lie between white space, and the case of A to Z does not matter. A
     text of fewer words than ``width`` is one shingle; a null text or one
-    without words has none and links with nothing. Null ids are never the
+    without words has none and links with nothing. One row of each group is
+    kept, and ``text_md5`` tells rows of one id apart. Null ids are never the
     smallest, unless a group has no other. Rows that repeat an id are
     documents of their own. An empty table gives an empty result.
     """
-    documents = _sketch(docs, width, percent, id_col, text_col)
-    rows = documents.select(F.col(f"document.`{id_col}`").alias("id"), "n", "digest", "row")
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.unhex(F.md5(text_col)).alias("key"))
+    documents = _sketch(keyed, width, percent)
     first = documents.where("n > 0").groupBy("digest").agg(F.min("row").alias("class"))
     one_each = documents.join(first.select(F.col("class").alias("row")), "row", "left_semi")
-    signatures, texts = _signatures(one_each, width, percent)
-
-    # The first document of each signature against the others.
-    groups = signatures.groupBy("signature").agg(F.min("row").alias("a"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    pairs = signatures.join(groups, "signature").where("row != a").select("a", F.col("row").alias("b")).distinct()
-    links = _links(pairs, texts, width, percent)
-
-    # What is still apart, against all of its signature.
-    labels = component_labels(links)
-    labelled = (signatures.join(groups.select("signature", "a"), "signature")
-                .join(labels.withColumnRenamed("node", "row"), "row", "left")
-                .withColumn("component", F.coalesce("component", "row")))
-    apart = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_rows = _written(labelled.join(apart.select("signature"), "signature").where("row != a")
-                         .select("signature", "row", "component"), "open")
-    other = open_rows.select("signature", F.col("row").alias("b"), F.col("component").alias("component_b"))
-    rest = (open_rows.withColumnRenamed("row", "a").join(other, "signature")
-            .where("a < b and component != component_b").select("a", "b").distinct())
-    labels = component_labels(links.union(_links(rest, texts, width, percent)))
-
-    in_class = (rows.join(first, "digest", "left").join(labels.withColumnRenamed("node", "class"), "class", "left")
-                .withColumn("component", F.coalesce("component", "class", "row")))
-    smallest = in_class.groupBy("component").agg(F.min("id").alias("component_id"))
+    signatures, texts = _signatures(one_each, keyed, width, percent)
+    labels = signature_components(signatures, lambda pairs: _links(pairs, texts, width, percent))
+
+    in_class = (documents.select("id", "key", "n", "digest", "row").join(first, "digest", "left")
+                .join(labels.withColumnRenamed("node", "class"), "class", "left")
+                .withColumn("component", F.coalesce("component", "class", "row"))
+                .withColumn("place", F.struct(F.col("id").isNull().alias("no_id"), "id", "row")))
+    smallest = in_class.groupBy("component").agg(F.min("place").alias("first"))
     return (in_class.join(smallest, "component")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id"))
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("first.id").alias("component_id"),
+                    (F.col("place") == F.col("first")).alias("kept"), F.col("key").alias("text_md5")))
+
+
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """The documents without those that resemble an earlier one, with the columns of ``docs``.
+
+    Rows that agree in both id and text stay or go together.
+    """
+    groups = near_copy_groups(docs, width, percent, id_col, text_col)
+    gone = (groups.groupBy(F.col(id_col).alias("gone_id"), F.col("text_md5").alias("gone_text"))
+            .agg(F.bool_or("kept").alias("kept")).where("not kept").drop("kept"))
+    rows = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), F.unhex(F.md5(text_col)).alias("key"))
+    same = F.col("id").eqNullSafe(F.col("gone_id")) & F.col("key").eqNullSafe(F.col("gone_text"))
+    return rows.join(gone, same, "left_anti").select("document.*")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import copies, encoding, language, licences, mixing, near_copies, secrets, toxicity
+from txnguard.llm import copies, encoding, language, licences, lines, mixing, near_copies, neighbours, secrets, toxicity
 from txnguard.llm.sampling import held_out
 
 
@@ -105,3 +105,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity.score_toxicity(docs.withColumn("held_out", test), toxicity.fit(learn), keep=["doc_id", "held_out"])
     return found.select("document.doc_id", "document.held_out", F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("id") % 20 == 0)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: which of its lines repeat an earlier line of the corpus, exactly or nearly."""
+    return lines.repeated_lines(_documents(spark, folder))
