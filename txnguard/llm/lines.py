@@ -148,7 +148,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     marked = (grouped.join(first, "component", "left")
               .withColumn("repeats", ~F.col("blank") & ~F.col("place").eqNullSafe(F.col("first"))))
     return (marked.groupBy("id").agg(F.count(F.lit(1)).alias("n_lines"),
-                                     F.array_sort(F.collect_list(F.when("repeats", F.col("number")))).alias("repeated"))
+                                     F.array_sort(F.collect_list(F.when(F.col("repeats"), F.col("number")))).alias("repeated"))
             .withColumnRenamed("id", id_col))
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.components import signature_components
+from txnguard.llm.small import small_side
 from txnguard.llm.wordarrays import map_texts, mix, small_batches, split_words
 from txnguard.session import scratch_path
 
@@ -111,34 +112,26 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
             digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
             least = [_shared((len(s) * percent + 99) // 100, percent) for s in sets]
             yield pa.record_batch([batch.column("document"), pa.array([len(s) for s in sets], pa.int64()), pa.array(least, pa.int64()),
-                                   pa.array(digests, pa.binary()), _longs([prefix(s, percent) for s in sets])],
-                                  ["document", "n", "least", "digest", "prefix"])
-
-    sketched = map_texts(docs, sketch, "n long, least long, digest binary, prefix array<bigint>", "text", ["id", "key"])
-    return _written(sketched.select("document.*", "n", "least", "digest", "prefix", F.monotonically_increasing_id().alias("row")),
+                                   pa.array(digests, pa.binary()), _longs([prefix(s, percent) for s in sets]),
+                                   _longs([combinations(s, percent) if len(s) else s for s in sets])],
+                                  ["document", "n", "least", "digest", "prefix", "combined"])
+
+    sketched = map_texts(docs, sketch, "n long, least long, digest binary, prefix array<bigint>, combined array<bigint>",
+                         "text", ["id", "key"])
+    return _written(sketched.select("document.*", "n", "least", "digest", "prefix", "combined",
+                                    F.monotonically_increasing_id().alias("row")),
                     "sketches")
 
 
-def _signatures(one_each: DataFrame, docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The signatures (signature, row) of documents that may have a partner, and those documents' texts."""
+def _signatures(one_each: DataFrame) -> DataFrame:
+    """(signature, row): the rare shingles of each prefix, and combinations where frequent ones may be all that is shared."""
     index = one_each.select("row", F.explode("prefix").alias("signature"))
     shared = index.groupBy("signature").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     posted = _written(index.join(shared, "signature"), "postings")
-    rare = F.col("rows") < _FREQUENT
-    classes = posted.groupBy("row").agg(F.count_if(rare).alias("rare"), F.count_if(~rare).alias("frequent"))
-    wanted = (one_each.join(classes, "row").withColumn("combine", F.col("frequent") >= F.col("least"))
-              .where("combine or rare > 0").select("key", "row", "n", "prefix", "combine"))
-    # Copies have one key; one text of each is enough.
-    texts = _written(docs.select("key", "text").join(wanted, "key").dropDuplicates(["row"]).drop("key"), "texts")
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            found = [combinations(s, percent) for s in shingle_sets(batch.column("text"), width)]
-            yield pa.record_batch([_longs(found), batch.column("row")], ["signatures", "row"])
-
-    combined = (texts.where("combine").select("text", "row").mapInArrow(combine, "signatures array<bigint>, row long")
-                .select(F.explode("signatures").alias("signature"), "row"))
-    return _written(posted.where(rare).select("signature", "row").union(combined), "index"), texts
+    frequent = posted.where(F.col("rows") >= _FREQUENT).groupBy("row").agg(F.count(F.lit(1)).alias("frequent"))
+    combined = (one_each.select("row", "least", "combined").join(frequent, "row").where("frequent >= least")
+                .select(F.explode("combined").alias("signature"), "row"))
+    return posted.where(F.col("rows") < _FREQUENT).select("signature", "row").union(combined)
 
 
 def _differ_much(a: np.ndarray, b: np.ndarray, allowed: int) -> bool:
@@ -148,7 +141,7 @@ def _differ_much(a: np.ndarray, b: np.ndarray, allowed: int) -> bool:
     return len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True)) > allowed
 
 
-def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose texts are similar. Most others are told by their sizes and prefixes."""
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,14 +160,19 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
                     for i, other in zip(one.indices.to_pylist(), shingle_sets(batch.column("text_b"), width))]
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return texts.select(F.col("row").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.select(F.col("row").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    sized = pairs.join(side("a", "n"), "a").join(side("b", "n"), "b").where(near).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"))
-    likely = _written(sized.join(side("a", "prefix"), "a").join(side("b", "prefix"), "b")
+    sized = (pairs.join(side(sketches, "a", "n"), "a").join(side(sketches, "b", "n"), "b").where(near)
+             .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n")))
+    likely = _written(sized.join(side(sketches, "a", "prefix"), "a").join(side(sketches, "b", "prefix"), "b")
                       .mapInArrow(sift, "a long, b long"), "pairs")
-    return _written(likely.join(side("a", "text"), "a").join(side("b", "text"), "b")
+    rows = likely.select(F.col("a").alias("row")).union(likely.select("b")).distinct()
+    # Copies have one key; one text of each is enough.
+    texts = _written(docs.select("key", "text").join(small_side(sketches.select("key", "row").join(rows, "row")), "key")
+                     .dropDuplicates(["row"]), "texts")
+    return _written(likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
                     .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "links")
 
 
@@ -194,8 +192,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     documents = _sketch(keyed, width, percent)
     first = documents.where("n > 0").groupBy("digest").agg(F.min("row").alias("class"))
     one_each = documents.join(first.select(F.col("class").alias("row")), "row", "left_semi")
-    signatures, texts = _signatures(one_each, keyed, width, percent)
-    labels = signature_components(signatures, lambda pairs: _links(pairs, texts, width, percent))
+    labels = signature_components(_signatures(one_each), lambda pairs: _links(pairs, documents, keyed, width, percent))
 
     in_class = (documents.select("id", "key", "n", "digest", "row").join(first, "digest", "left")
                 .join(labels.withColumnRenamed("node", "class"), "class", "left")

@@ -59,20 +59,21 @@ def index_vectors(vectors: DataFrame, id_col: str, vector_col: str, pivots: int,
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = _lengthened(_matrix(batch.column("vector")), longest) @ chosen.T
-                nearest = np.argsort(-near, axis=1, kind="stable")[:, :order].astype(np.int16)
-                ends = np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1]
-                yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(nearest.ravel()))],
-                                      ["id", "vector", "nearest"])
+                vectors = _matrix(batch.column("vector"))
+                # As a query, a vector needs no lengthening: its last component is 0.
+                near = [_lengthened(vectors, longest) @ chosen.T, vectors @ chosen[:, :-1].T]
+                nearest = [np.argsort(-x, axis=1, kind="stable")[:, :order].astype(np.int16) for x in near]
+                ends = np.arange(len(vectors) + 1, dtype=np.int32) * nearest[0].shape[1]
+                yield pa.record_batch([*batch.columns, *(pa.ListArray.from_arrays(ends, pa.array(x.ravel())) for x in nearest)],
+                                      ["id", "vector", "nearest", "asked"])
 
     path = scratch_path(vectors.sparkSession, "vectors")
-    (rows.mapInArrow(rank, f"id {rows.schema['id'].dataType.simpleString()}, vector array<double>, nearest array<smallint>")
+    (rows.mapInArrow(rank, f"id {rows.schema['id'].dataType.simpleString()}, vector array<double>, nearest array<smallint>, asked array<smallint>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     return vectors.sparkSession.read.parquet(path)
 
 
-def closest(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, nearest: np.ndarray, pivots: int, share: float,
-            least: int) -> Iterator[np.ndarray]:
+def closest(queries: np.ndarray, nearest: np.ndarray, pivots: int, share: float, least: int) -> Iterator[np.ndarray]:
     """For each query, given by its nearest pivots, the positions of the vectors to compare it with."""
     depth = nearest.shape[1]
     # The postings: for each pivot, the vectors that have it among their nearest, and its place there.
@@ -118,7 +119,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
         if queries.num_rows and vectors.num_rows:
             q, v = _matrix(queries["vector"]), _matrix(vectors["vector"])
             rows, ids = vectors["row"].to_numpy(), vectors["id"].to_numpy()
-            near = closest(_matrix(queries["nearest"]), q, v, _matrix(vectors["nearest"]), pivots, share, k + 1)
+            near = closest(_matrix(queries["asked"]), _matrix(vectors["nearest"]), pivots, share, k + 1)
             for vector, row, candidates in zip(q, queries["row"].to_numpy(), near):
                 candidates = candidates[rows[candidates] != row]
                 score = v[candidates] @ vector
