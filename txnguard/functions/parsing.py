@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole number: optional sign and digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# Whole number: optional sign and digits. The patterns end with \z, since $
+# would let a trailing line break pass.
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
 # Decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 _INF = float("inf")
 

@@ -41,7 +41,7 @@ def _rounded_mean(total, count, scale: int):
 def avg_risk_by_rule(stored: DataFrame) -> DataFrame:
     """Mean risk per rule to 1 decimal, highest first, ties by rule."""
     per_rule = (stored.groupBy(F.col("rule_triggered").alias("rule"))
-                .agg(F.sum("risk_score").alias("_sum"), F.count(F.lit(1)).alias("_n")))
+                .agg(F.sum(F.col("risk_score").cast("decimal(18,2)")).alias("_sum"), F.count(F.lit(1)).alias("_n")))
     return (per_rule
             .select("rule", _rounded_mean(F.col("_sum"), F.col("_n"), 1).cast(AVG_RISK_TYPE).alias("avg_risk"))
             .orderBy(F.col("avg_risk").desc(), F.col("rule").asc()))
@@ -155,32 +155,21 @@ def top_accounts_per_rule(stored: DataFrame, k: int = 10) -> DataFrame:
             .select("rule", F.col("rank").cast("int").alias("rank"), "account", "alerts", "total_amount"))
 
 
-# Upper bound on distinct rule values for the pair report; the pairs of
-# rules are built in one row, so their number must stay small.
-MAX_RULE_VALUES = 1000
-
-
 def rule_overlap_accounts(stored: DataFrame) -> DataFrame:
     """For every pair of distinct rule values, the accounts alerted by both.
 
-    Pairs with no shared account are listed with 0. Per account the pairs
-    are formed among its own rules, which number at most the rule values.
+    Pairs with no shared account are listed with 0. The pairs of rule values
+    are formed by a join that spreads over tasks, however many there are.
     """
     account_rules = stored.select(F.col("account_orig").alias("account"),
                                   F.col("rule_triggered").alias("rule")).distinct()
     rule_list = account_rules.select("rule").distinct()
-    n_rules = rule_list.count()
-    if n_rules > MAX_RULE_VALUES:
-        raise ValueError(f"{n_rules} distinct rule values; the pair report allows {MAX_RULE_VALUES}")
     a = account_rules.select("account", F.col("rule").alias("rule_a"))
     b = account_rules.select("account", F.col("rule").alias("rule_b"))
     shared = (a.join(b, "account").where(F.col("rule_a") < F.col("rule_b"))
               .groupBy("rule_a", "rule_b").agg(F.count(F.lit(1)).alias("accounts")))
-    pairs = (rule_list.agg(F.sort_array(F.collect_list("rule")).alias("r"))
-             .select(F.explode(F.expr(
-                 "filter(flatten(transform(r, x -> transform(r, y -> named_struct('rule_a', x, 'rule_b', y)))),"
-                 " p -> p.rule_a < p.rule_b)")).alias("p"))
-             .select("p.rule_a", "p.rule_b"))
+    pairs = (rule_list.select(F.col("rule").alias("rule_a"))
+             .join(rule_list.select(F.col("rule").alias("rule_b")), F.col("rule_a") < F.col("rule_b")))
     return (pairs.join(shared, ["rule_a", "rule_b"], "left")
             .select("rule_a", "rule_b", F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts")))
 

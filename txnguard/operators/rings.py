@@ -59,18 +59,16 @@ def _differ(before: DataFrame, after: DataFrame) -> bool:
     return both.where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count() > 0
 
 
-def ring_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ring_labels(links: DataFrame) -> DataFrame:
     """(account, ring) for every linked account; ring is the smallest account of its component."""
     root = scratch_path(links.sparkSession, "rings")
     edges = _written(_canonical(links).where(F.col("a") != F.col("b")), f"{root}/round-0")
-    for i in range(1, max_rounds + 1):
+    changed, i = True, 0
+    while changed:
+        i += 1
         after = _written(_small_star(_large_star(edges)), f"{root}/round-{i}")
         changed = _differ(edges, after)
         edges = after
-        if not changed:
-            break
-    else:
-        raise RuntimeError("ring labelling did not converge")
     # After convergence every edge joins a node (a) to its component's minimum (b).
     nodes = links.select(F.col("a").alias("account")).unionByName(links.select(F.col("b").alias("account"))).distinct()
     labels = edges.select(F.col("a").alias("account"), F.col("b").alias("ring"))

@@ -40,7 +40,8 @@ class TableTarget:
         if run_id is None or self.jdbc_url:
             self.append(df)
             return
-        writer = df.write.mode("overwrite")
+        # The whole folder of the run is replaced, whatever partitions it has.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/run_id={run_id}")

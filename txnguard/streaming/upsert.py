@@ -40,6 +40,8 @@ def merge_batch(batch_records: DataFrame, batch_id: int, landed_path: str, metri
     """Merge one batch of topic records into the metrics table at ``metrics_path``."""
     spark = batch_records.sparkSession
     rows = _landing_rows(topic.decode_values(batch_records))
+    if rows.isEmpty():  # no record with an event time, so no hour to recompute
+        return
     # One file per touched hour: a micro-batch is bounded, so one hour of it
     # fits a task, and the landed table does not fill with tiny files.
     (rows.repartition("hour_id").write.mode("overwrite").partitionBy("hour_id")
