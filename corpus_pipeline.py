@@ -43,7 +43,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     encoded = encoding.encode(docs, ranks, keep=["doc_id"]).select("document.doc_id", "token_ids", F.col("token_ids").alias("ids"))
     decoded = encoding.decode(encoded.select("doc_id", "ids", "token_ids"), ranks)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
-                          F.decode("bytes", F.lit("UTF-8")).alias("text"))
+                          F.decode("bytes", "UTF-8").alias("text"))
 
 
 STAGES = [
