@@ -71,5 +71,9 @@ def signature_components(signatures: DataFrame, links: Callable[[DataFrame], Dat
     labelled.where("row != first").join(apart, "signature").select("signature", "row", "component").write.parquet(f"{path}/apart")
     one = spark.read.parquet(f"{path}/apart").withColumnRenamed("row", "a")
     other = one.select("signature", F.col("a").alias("b"), F.col("component").alias("component_b"))
-    rest = links(one.join(other, "signature").where("a < b and component != component_b").select("a", "b").distinct())
+    one.join(other, "signature").where("a < b and component != component_b").select("a", "b").distinct().write.parquet(f"{path}/rest")
+    rest = spark.read.parquet(f"{path}/rest")
+    if rest.isEmpty():
+        return labels
+    rest = links(rest)
     return labels if rest.isEmpty() else component_labels(found.union(rest))

@@ -190,8 +190,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.unhex(F.md5(text_col)).alias("key"))
     documents = _sketch(keyed, width, percent)
-    first = documents.where("n > 0").groupBy("digest").agg(F.min("row").alias("class"))
-    one_each = documents.join(first.select(F.col("class").alias("row")), "row", "left_semi")
+    first = _written(documents.where("n > 0").groupBy("digest").agg(F.min("row").alias("class")), "classes")
+    one_each = documents.join(small_side(first.select(F.col("class").alias("row"))), "row", "left_semi")
     labels = signature_components(_signatures(one_each), lambda pairs: _links(pairs, documents, keyed, width, percent))
 
     in_class = (documents.select("id", "key", "n", "digest", "row").join(first, "digest", "left")
