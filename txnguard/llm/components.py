@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.session import scratch_path
@@ -47,13 +47,16 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
-def signature_components(signatures: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def signature_components(signatures: DataFrame, links: Callable[[DataFrame], DataFrame], features: DataFrame,
+                         near: Callable[[Column, Column], Column]) -> DataFrame:
     """(node, component) for similar rows, given (signature, row) and a function that keeps the similar ones of pairs (a, b).
 
     Similar rows share a signature. The first row of each signature is compared
     with all others; only rows that still are in different components after
     that are compared with each other. So a large group of rows that resemble
-    each other takes one comparison per row, and no link is lost.
+    each other takes one comparison per row, and no link is lost. ``features``
+    has one (row, feature) each; ``near`` holds for the features of all similar
+    rows and of few others, so the join makes hardly any pair in vain.
     """
     spark = signatures.sparkSession
     path = scratch_path(spark, "signatures")
@@ -68,10 +71,14 @@ def signature_components(signatures: DataFrame, links: Callable[[DataFrame], Dat
                 .withColumn("component", F.coalesce("component", "row")))
     apart = (labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("signature"))
-    labelled.where("row != first").join(apart, "signature").select("signature", "row", "component").write.parquet(f"{path}/apart")
-    one = spark.read.parquet(f"{path}/apart").withColumnRenamed("row", "a")
-    other = one.select("signature", F.col("a").alias("b"), F.col("component").alias("component_b"))
-    one.join(other, "signature").where("a < b and component != component_b").select("a", "b").distinct().write.parquet(f"{path}/rest")
+    (labelled.where("row != first").join(apart, "signature").join(features, "row")
+     .select("signature", "row", "component", "feature").write.parquet(f"{path}/apart"))
+    one, other = (spark.read.parquet(f"{path}/apart")
+                  .select("signature", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "component", "feature"))) for side in "ab")
+    (one.join(other, "signature")
+     .where((F.col("row_a") < F.col("row_b")) & (F.col("component_a") != F.col("component_b"))
+            & near(F.col("feature_a"), F.col("feature_b")))
+     .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct().write.parquet(f"{path}/rest"))
     rest = spark.read.parquet(f"{path}/rest")
     if rest.isEmpty():
         return labels

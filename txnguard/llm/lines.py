@@ -114,11 +114,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     pairs = [F.xxhash64(F.lit(i), bits(a), bits(b)) for i, (a, b) in enumerate(combinations(_BLOCKS, 2))]
     signatures = distinct.select(F.explode(F.array(*pairs)).alias("signature"), F.col("key").alias("row"))
 
+    def few_bits(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b)) <= _BITS
+
     def links(candidates: DataFrame) -> DataFrame:
         """The pairs whose hashes are near and whose lines are similar."""
         a, b = (distinct.select(F.col("key").alias(c), F.col("hash").alias(f"hash_{c}")) for c in "ab")
         path = scratch_path(spark, "line-pairs")
-        (candidates.join(a, "a").join(b, "b").where(F.bit_count(F.col("hash_a").bitwiseXOR(F.col("hash_b"))) <= _BITS)
+        (candidates.join(a, "a").join(b, "b").where(few_bits(F.col("hash_a"), F.col("hash_b")))
          .select("a", "b").write.parquet(f"{path}/near"))
         near = spark.read.parquet(f"{path}/near")
         needed = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
@@ -141,7 +144,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
         both.select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long").write.parquet(f"{path}/links")
         return spark.read.parquet(f"{path}/links")
 
-    labels = signature_components(signatures, links).select(F.col("node").alias("key"), "component")
+    features = distinct.select(F.col("key").alias("row"), F.col("hash").alias("feature"))
+    labels = signature_components(signatures, links, features, few_bits).select(F.col("node").alias("key"), "component")
     grouped = (written.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
                .withColumn("place", F.struct(F.col("id").isNull().alias("no_id"), "id", "number")))
     first = grouped.where("not blank").groupBy("component").agg(F.min("place").alias("first"))

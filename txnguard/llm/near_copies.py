@@ -16,16 +16,22 @@ link; it finds the pairs to compare with signatures:
   dealt by hash into more combinations than two similar sets can differ in,
   so at least one combination is the same in both. Combinations are the
   signatures then; unrelated documents practically never share one.
+
+Before texts are compared, pairs are told by their parities: each shingle
+flips one bit of a document's parity, so the parities of two documents differ
+in no more bits than their sets in shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.components import signature_components
@@ -34,6 +40,7 @@ from txnguard.llm.wordarrays import map_texts, mix, small_batches, split_words
 from txnguard.session import scratch_path
 
 _FREQUENT = 8  # prefixes that have a frequent shingle, at least
+_PARITY = 2048  # bits
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -88,6 +95,19 @@ def combinations(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of a set's shingles fall on them."""
+    counts = np.bincount((mix(hashes + np.uint64(2)) % np.uint64(_PARITY)).astype(np.int64), minlength=_PARITY)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _near(a: Column, b: Column, percent: int) -> Column:
+    """Whether two documents may be similar by their ``n`` and ``parity``; true for all that are."""
+    sized = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
+    differ = reduce(add, (F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(_PARITY // 64)))
+    return sized & (differ * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent))
+
+
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
@@ -105,7 +125,7 @@ def _written(table: DataFrame, name: str) -> DataFrame:
 
 
 def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document (id, key) with its number of shingles, a digest of their set, the set's prefix, and a row number."""
+    """Each document (id, key) with its number of shingles, a digest of their set, its signatures and parity, and a row number."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), width))
@@ -113,12 +133,13 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
             least = [_shared((len(s) * percent + 99) // 100, percent) for s in sets]
             yield pa.record_batch([batch.column("document"), pa.array([len(s) for s in sets], pa.int64()), pa.array(least, pa.int64()),
                                    pa.array(digests, pa.binary()), _longs([prefix(s, percent) for s in sets]),
-                                   _longs([combinations(s, percent) if len(s) else s for s in sets])],
-                                  ["document", "n", "least", "digest", "prefix", "combined"])
+                                   _longs([combinations(s, percent) if len(s) else s for s in sets]),
+                                   _longs([parity(s) for s in sets])],
+                                  ["document", "n", "least", "digest", "prefix", "combined", "parity"])
 
-    sketched = map_texts(docs, sketch, "n long, least long, digest binary, prefix array<bigint>, combined array<bigint>",
-                         "text", ["id", "key"])
-    return _written(sketched.select("document.*", "n", "least", "digest", "prefix", "combined",
+    added = "n long, least long, digest binary, prefix array<bigint>, combined array<bigint>, parity array<bigint>"
+    sketched = map_texts(docs, sketch, added, "text", ["id", "key"])
+    return _written(sketched.select("document.*", "n", "least", "digest", "prefix", "combined", "parity",
                                     F.monotonically_increasing_id().alias("row")),
                     "sketches")
 
@@ -134,23 +155,8 @@ def _signatures(one_each: DataFrame) -> DataFrame:
     return posted.where(F.col("rows") < _FREQUENT).select("signature", "row").union(combined)
 
 
-def _differ_much(a: np.ndarray, b: np.ndarray, allowed: int) -> bool:
-    """Whether the prefixes of two sets already differ in more shingles than the sets may."""
-    last = min(a[-1], b[-1])
-    a, b = a[:np.searchsorted(a, last, "right")], b[:np.searchsorted(b, last, "right")]
-    return len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True)) > allowed
-
-
-def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose texts are similar. Most others are told by their sizes and prefixes."""
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefixes = [(c.flatten().to_numpy().view(np.uint64), np.cumsum([0, *c.value_lengths().to_pylist()]))
-                        for c in (batch.column("prefix_a"), batch.column("prefix_b"))]
-            allowed = (batch.column("n").to_numpy() * (100 - percent)) // (100 + percent)
-            keep = [not _differ_much(*(flat[at[i]:at[i + 1]] for flat, at in prefixes), most) for i, most in enumerate(allowed)]
-            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+def _links(pairs: DataFrame, features: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are similar. Most others are told by their features."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(small_batches(batches, "text_b"), "text_a"):
             # The first text often is the same for many pairs.
@@ -163,11 +169,8 @@ def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, p
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("row").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    sized = (pairs.join(side(sketches, "a", "n"), "a").join(side(sketches, "b", "n"), "b").where(near)
-             .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n")))
-    likely = _written(sized.join(side(sketches, "a", "prefix"), "a").join(side(sketches, "b", "prefix"), "b")
-                      .mapInArrow(sift, "a long, b long"), "pairs")
+    likely = _written(pairs.join(side(features, "a", "feature"), "a").join(side(features, "b", "feature"), "b")
+                      .where(_near(F.col("feature_a"), F.col("feature_b"), percent)).select("a", "b"), "pairs")
     rows = likely.select(F.col("a").alias("row")).union(likely.select("b")).distinct()
     # Copies have one key; one text of each is enough.
     texts = _written(docs.select("key", "text").join(small_side(sketches.select("key", "row").join(rows, "row")), "key")
@@ -192,7 +195,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     documents = _sketch(keyed, width, percent)
     first = _written(documents.where("n > 0").groupBy("digest").agg(F.min("row").alias("class")), "classes")
     one_each = documents.join(small_side(first.select(F.col("class").alias("row"))), "row", "left_semi")
-    labels = signature_components(_signatures(one_each), lambda pairs: _links(pairs, documents, keyed, width, percent))
+    features = documents.select("row", F.struct("n", "parity").alias("feature"))
+    labels = signature_components(_signatures(one_each), lambda pairs: _links(pairs, features, documents, keyed, width, percent),
+                                  features, lambda a, b: _near(a, b, percent))
 
     in_class = (documents.select("id", "key", "n", "digest", "row").join(first, "digest", "left")
                 .join(labels.withColumnRenamed("node", "class"), "class", "left")
