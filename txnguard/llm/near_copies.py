@@ -41,6 +41,7 @@ from txnguard.session import scratch_path
 
 _FREQUENT = 8  # prefixes that have a frequent shingle, at least
 _PARITY = 2048  # bits
+_FOLDED = 256
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -102,12 +103,20 @@ def parity(hashes: np.ndarray) -> np.ndarray:
 
 
 def _near(a: Column, b: Column, percent: int) -> Column:
-    """Whether two documents may be similar by their ``n`` and ``parity``; true for all that are."""
+    """Whether two documents may be similar by their ``n`` and ``folded`` parity; true for all that are."""
     sized = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
-    differ = reduce(add, (F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(_PARITY // 64)))
+    differ = reduce(add, (F.bit_count(a[f"folded_{i}"].bitwiseXOR(b[f"folded_{i}"])) for i in range(_FOLDED // 64)))
     return sized & (differ * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent))
 
 
+def _features(sketches: DataFrame) -> DataFrame:
+    """(row, feature) for ``_near``: the parities folded to few bits, since the join compares very many."""
+    words = _PARITY // 64
+    folded = (reduce(lambda x, y: x.bitwiseXOR(y), (F.col("parity")[j] for j in range(i, words, _FOLDED // 64))).alias(f"folded_{i}")
+              for i in range(_FOLDED // 64))
+    return sketches.select("row", F.struct("n", *folded).alias("feature"))
+
+
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
@@ -155,8 +164,8 @@ def _signatures(one_each: DataFrame) -> DataFrame:
     return posted.where(F.col("rows") < _FREQUENT).select("signature", "row").union(combined)
 
 
-def _links(pairs: DataFrame, features: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose texts are similar. Most others are told by their features."""
+def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are similar. Most others are told by their parities."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(small_batches(batches, "text_b"), "text_a"):
             # The first text often is the same for many pairs.
@@ -169,8 +178,9 @@ def _links(pairs: DataFrame, features: DataFrame, sketches: DataFrame, docs: Dat
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("row").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    likely = _written(pairs.join(side(features, "a", "feature"), "a").join(side(features, "b", "feature"), "b")
-                      .where(_near(F.col("feature_a"), F.col("feature_b"), percent)).select("a", "b"), "pairs")
+    differ = reduce(add, (F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_PARITY // 64)))
+    likely = _written(pairs.join(side(sketches, "a", "n", "parity"), "a").join(side(sketches, "b", "n", "parity"), "b")
+                      .where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"), "pairs")
     rows = likely.select(F.col("a").alias("row")).union(likely.select("b")).distinct()
     # Copies have one key; one text of each is enough.
     texts = _written(docs.select("key", "text").join(small_side(sketches.select("key", "row").join(rows, "row")), "key")
@@ -195,9 +205,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     documents = _sketch(keyed, width, percent)
     first = _written(documents.where("n > 0").groupBy("digest").agg(F.min("row").alias("class")), "classes")
     one_each = documents.join(small_side(first.select(F.col("class").alias("row"))), "row", "left_semi")
-    features = documents.select("row", F.struct("n", "parity").alias("feature"))
-    labels = signature_components(_signatures(one_each), lambda pairs: _links(pairs, features, documents, keyed, width, percent),
-                                  features, lambda a, b: _near(a, b, percent))
+    labels = signature_components(_signatures(one_each), lambda pairs: _links(pairs, documents, keyed, width, percent),
+                                  _features(documents), lambda a, b: _near(a, b, percent))
 
     in_class = (documents.select("id", "key", "n", "digest", "row").join(first, "digest", "left")
                 .join(labels.withColumnRenamed("node", "class"), "class", "left")
