@@ -153,10 +153,22 @@ def test_json_keeps_nulls_and_order(spark):
     assert '"isFlaggedFraud":null' in value and value.endswith('"event_time":"2026-04-01T02:00:00.000"}')
 
 
-def test_malformed_value_fails_decoding(spark):
-    df = spark.createDataFrame([(b'{"step": 1', 0, 0)], "value binary, partition int, offset long")
+WHOLE = '{"transaction_id": "a", "step": 1}'
+
+
+# Deliberately corrupted values, made up for the test.
+@pytest.mark.parametrize("value", [
+    "not json", "", "  ", "null", "3", "[]", WHOLE + " x", WHOLE + WHOLE, WHOLE + "," + WHOLE, WHOLE + "]",
+    "{'step': 1}", '{"amount": NaN}', '{"step": "oops"}'])
+def test_value_that_is_not_one_transaction_fails_decoding(spark, value):
+    records = spark.createDataFrame([(bytearray(value.encode()),)], "value binary")
     with pytest.raises(Exception):
-        topic.decode_values(df, keep=("partition", "offset")).collect()
+        topic.decode_values(records, keep=(), fields=["transaction_id"]).collect()
+
+
+def test_value_with_spaces_around_is_decoded(spark):
+    records = spark.createDataFrame([(bytearray(f" {WHOLE} ".encode()),)], "value binary")
+    assert [tuple(r) for r in topic.decode_values(records, keep=(), fields=["transaction_id", "step"]).collect()] == [("a", 1)]
 
 
 def test_decoding_reads_zone_less_times_as_utc(spark):

@@ -39,6 +39,12 @@ def test_each_rule_parses_json_once(spark, data_dir):
     assert plan.count("from_json") == 1
 
 
+@pytest.mark.parametrize("query", [q.all_alerts, q.alert_label_precision, q.fraud_label_recall, q.minute_alert_rate])
+def test_queries_with_several_rules_read_a_decoded_copy(spark, data_dir, query):
+    plan = _plan(query(spark, f"{data_dir}/sf0.001"))
+    assert "from_json" not in plan and "txn_topic" not in plan
+
+
 def test_top_k_per_rule_limits_before_shuffle(spark, data_dir):
     plan = _plan(q.top_accounts_per_rule(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -29,15 +29,13 @@ def _decoded(spark: SparkSession, folder: str, fields: list[str] | None = None)
     return topic.decode_values(_topic_records(spark, folder), fields=fields)
 
 
-def _decoder(spark: SparkSession, folder: str):
-    """Decode the topic converting only the fields a use needs."""
-    session.configure(spark)
-    records = _topic_records(spark, folder)
-    return lambda fields: topic.decode_values(records, fields=fields)
+def _typed(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded topic, written once for queries that use it several times."""
+    return batch.materialize(_decoded(spark, folder, batch.RULE_INPUT), session.scratch_path(spark, "transactions"))
 
 
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.all_alerts_over(_decoder(spark, folder))
+    return rules.all_alerts(_typed(spark, folder))
 
 
 def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,20 +233,19 @@ def deduplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_label_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule: alerts, and how many point at a transaction labelled as fraud."""
-    labels = _decoded(spark, folder, ["transaction_id", "isFraud"])
-    return analytics.alert_label_precision(_alerts(spark, folder), labels)
+    typed = _typed(spark, folder)
+    return analytics.alert_label_precision(rules.all_alerts(typed), typed.select("transaction_id", "isFraud"))
 
 
 def fraud_label_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Per type: records labelled as fraud, and how many of them any rule catches."""
-    fields = ["transaction_id", "type", "amount", "nameOrig", "oldbalanceOrg", "nameDest", "isFraud", "event_time"]
-    return analytics.fraud_label_recall(_decoded(spark, folder, fields))
+    return analytics.fraud_label_recall(_typed(spark, folder))
 
 
 def minute_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per minute: volume, labelled frauds and alerts of each rule."""
-    volume = _decoded(spark, folder, ["isFraud", "event_time"])
-    return analytics.minute_alert_rate(volume, _alerts(spark, folder))
+    typed = _typed(spark, folder)
+    return analytics.minute_alert_rate(typed.select("isFraud", "event_time"), rules.all_alerts(typed))
 
 
 def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:

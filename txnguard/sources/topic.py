@@ -8,7 +8,7 @@ timestampType), bounded or as a stream of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,9 +16,9 @@ from txnguard import schemas
 
 TOPIC = "transactions"
 
-# JSON reading: unknown text fails the job instead of turning into nulls;
-# zone-less times are UTC.
-DECODE_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
+# JSON reading: unknown text fails the job instead of turning into nulls, and
+# only standard JSON is known; zone-less times are UTC.
+DECODE_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON value of a record: the transaction fields. Zone-less event
 # times, with or without a fraction of a second, parse as UTC instants.
@@ -91,32 +91,37 @@ def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str =
     return reader.load()
 
 
-def value_schema(fields: list[str] | None = None) -> T.StructType:
-    """The JSON value's schema, or the part of it holding ``fields`` (in topic order)."""
-    if fields is None:
-        return _VALUE_SCHEMA
-    unknown = set(fields) - set(schemas.TRANSACTION_FIELDS)
-    if unknown:
-        raise ValueError(f"not transaction fields: {sorted(unknown)}")
-    return T.StructType([f for f in _VALUE_SCHEMA.fields if f.name in fields])
-
-
 def decode_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
                   fields: list[str] | None = None) -> DataFrame:
     """Decode each record's JSON value into a typed transaction row.
 
     One row per record: the ``keep`` record columns, then the transaction
-    fields (all, or only ``fields``: converting fewer fields is cheaper). A
-    missing or null field gives null; a value that is not a JSON object of
-    the transaction shape fails the job.
-
-    The parsed struct is unpacked by a generator over a one-element array.
-    A plain projection would let the optimizer copy the parse into every
-    filter pushed below it, parsing each value twice; the generator keeps
-    filters above it, so each value is parsed once per use.
+    fields (all, or only ``fields``). A missing or null field gives null; a
+    value that is not one JSON object of the transaction shape, and nothing
+    else, fails the job, whichever fields are asked for.
+
+    A JSON parser stops after the first complete value. So each value is parsed
+    as the first element of an array whose second one is an empty object;
+    whatever follows the value changes the number of elements or fails.
+
+    The parsed struct is unpacked by a generator. A plain projection would let
+    the optimizer copy the parse into every filter pushed below it, parsing
+    each value twice; the generator keeps filters above it, so each value is
+    parsed once per use.
     """
-    parsed = F.from_json(F.col("value").cast("string"), value_schema(fields), DECODE_OPTIONS)
-    return records.select(*keep, F.inline(F.array(parsed)))
+    unknown = set(fields or []) - set(schemas.TRANSACTION_FIELDS)
+    if unknown:
+        raise ValueError(f"not transaction fields: {sorted(unknown)}")
+    wrapped = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(",{}]"))
+    parsed = F.from_json(wrapped, T.ArrayType(_VALUE_SCHEMA), DECODE_OPTIONS)
+
+    def only_object(elements: Column) -> Column:
+        whole = (F.size(elements) == 2) & elements[0].isNotNull()
+        return F.when(whole, F.slice(elements, 1, 1)).otherwise(F.raise_error(F.lit("a record's value is not one JSON object")))
+
+    decoded = records.select(*keep, F.inline(F.flatten(F.transform(F.array(parsed), only_object))))
+    wanted = [f for f in schemas.TRANSACTION_FIELDS if fields is None or f in fields]
+    return decoded.select(*keep, *wanted)
 
 
 # DuckDB SQL for the decoded records, as a subquery over a view ``txn_topic``;
