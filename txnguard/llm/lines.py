@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.components import signature_components
+from txnguard.llm.small import small_side
 from txnguard.llm.wordarrays import small_batches, split_words
 from txnguard.session import scratch_path
 
@@ -125,7 +126,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
          .select("a", "b").write.parquet(f"{path}/near"))
         near = spark.read.parquet(f"{path}/near")
         needed = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
-        texts = (_lines(docs, id_col, text_col).select("key", "line").join(needed, "key")
+        texts = (_lines(docs, id_col, text_col).select("key", "line").join(small_side(needed), "key")
                  .groupBy("key").agg(F.min("line").alias("line")))
         texts.write.parquet(f"{path}/texts")
         texts = spark.read.parquet(f"{path}/texts")
