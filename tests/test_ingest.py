@@ -38,6 +38,15 @@ def test_csv_binds_by_header_name(spark, scratch):
     assert len(got) == 1 and got[0].amount == 250000.5 and got[0].nameOrig == "C1" and got[0].step == 1
 
 
+def test_files_with_different_column_orders_are_refused(spark, scratch):
+    fields = schemas.EXPORT_FIELDS
+    for name, order in (("a.csv", fields), ("b.csv", fields[::-1])):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(",".join(order) + "\n" + ",".join("1" for _ in order) + "\n")
+    with pytest.raises(Exception, match="header"):
+        export.read_export_csv(spark, scratch).collect()
+
+
 def test_missing_export_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         export.read_export_csv(spark, os.path.join(scratch, "absent.csv")).count()

@@ -22,12 +22,13 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported CSV files, binding the eleven fields by header name.
 
     A missing path is an error. Empty fields are null. Columns outside the
-    eleven are dropped; a missing one is an error. A line with too many or
+    eleven are dropped; a missing one is an error, and so are files of one
+    folder whose headers differ. A line with too many or
     too few fields is kept as read (extra fields dropped, missing ones null)
     so that validation sends it to the quarantine rather than failing the load.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE").option("enforceSchema", False).csv(path))
     missing = [c for c in schemas.EXPORT_FIELDS if c not in raw.columns]
     if missing:
         raise ValueError(f"export lacks fields: {missing}")
