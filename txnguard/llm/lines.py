@@ -1,17 +1,16 @@
 """Remove lines that repeat across a corpus, also if they differ a little.
 
 Lines are normalised, and equal ones are one from there on. Each distinct line
-has a SimHash: 64 bits that differ in few places if the lines share most
-words. The bits are cut into blocks; lines that differ in at most three bits
-have at least two of five blocks in common, and are joined on each pair of
-blocks. Candidates are verified by edit similarity. Of each connected group of
-lines, the first occurrence in the corpus stays.
+has a sketch: a fixed number of slots, each with the smallest hash among the
+line's runs of five bytes that fall to it. Two lines agree in a slot as often
+as they have such runs in common, so lines that agree in all four slots of any
+of 24 bands are candidates. They are verified by edit similarity. Of each
+connected group of lines, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,17 @@ from pyspark.sql import functions as F
 
 from txnguard.llm.components import signature_components
 from txnguard.llm.small import small_side
-from txnguard.llm.wordarrays import small_batches, split_words
+from txnguard.llm.wordarrays import mix, small_batches
 from txnguard.session import scratch_path
 
-_BITS = 3  # in which the hashes of similar lines may differ
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and length
-_WORDS = 1 << 18  # hashed at a time
+_RUN = 5  # bytes hashed together
+_SLOTS = 128
+_BANDS, _ROWS = 24, 4  # candidates agree in all rows of a band
+_BITS = 44  # in which the slots' last bits may differ; those of unrelated lines differ in about 60
+_EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+_LOW = np.uint64(0xFFFFFFFF)
+_HIGH = np.uint64(32)
+_SLICE = 1 << 17  # runs hashed at a time
 
 
 def normalised(line: Column) -> Column:
@@ -34,30 +38,63 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), r"\s+", " "))
 
 
-def simhashes(lines: pa.Array) -> np.ndarray:
-    """Of each line's words, which of 64 hash bits most of them have set."""
-    words = split_words(lines)
-    hashes, first = words.hashes(), words.first
-    out = np.zeros(len(lines), np.uint64)
-    at = 0
-    while at < len(lines):
-        to = max(at + 1, int(np.searchsorted(first, first[at] + _WORDS, "right")) - 1)
-        n = np.diff(first[at:to + 1])
-        own = hashes[first[at]:first[to]]
-        counts = np.zeros((to - at, 64), np.int64)
-        for part in range(0, len(own), _WORDS):  # a single line may have more words
-            bits = np.unpackbits(own[part:part + _WORDS].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            full = np.flatnonzero(n)
-            starts = first[at:to][full] - first[at]
-            if len(own) <= _WORDS:
-                counts[full] = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
-            else:
-                counts += bits.sum(axis=0, dtype=np.int64)
-        out[at:to] = np.packbits(2 * counts > n[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
-        at = to
+def _fill(runs: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarray:
+    """The slots of each line, given the hashes of its runs.
+
+    In each round every run falls to one slot. Lines go through more rounds
+    until none of their slots is empty; the last rounds take the slots in turn.
+    """
+    out = np.full(n_lines * _SLOTS, _EMPTY)
+    for step in range(2 * _SLOTS):
+        hashes = mix(runs ^ np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64)))
+        slot = ((hashes >> _HIGH) * np.uint64(_SLOTS) >> _HIGH).astype(np.int64) if step < _SLOTS else step - _SLOTS
+        at = line * _SLOTS + slot
+        empty = out[at] == _EMPTY
+        np.minimum.at(out, at[empty], hashes[empty] & _LOW | np.uint64(step) << _HIGH)
+        unfilled = (out.reshape(-1, _SLOTS) == _EMPTY).any(axis=1)
+        if not unfilled.any():
+            break
+        again = unfilled[line]
+        runs, line = runs[again], line[again]
+    return out.reshape(-1, _SLOTS)
+
+
+def sketches(lines: pa.Array) -> np.ndarray:
+    """Each line's slots. Two lines agree in about the share of runs of bytes that they have in common."""
+    lines = lines.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset:lines.offset + len(lines) + 1]
+    text = np.frombuffer(lines.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    # Zeros around each line let its first and last bytes be in as many runs as the others.
+    first = offsets - offsets[0] + np.arange(len(offsets)) * (_RUN - 1)
+    data = np.zeros(first[-1] + _RUN - 1, np.uint8)
+    data[np.arange(len(text)) + np.repeat(np.arange(1, len(offsets)) * (_RUN - 1), np.diff(offsets))] = text
+    out = np.full((len(lines), _SLOTS), _EMPTY)
+    for at in range(0, first[-1], _SLICE):
+        to = min(at + _SLICE, first[-1])
+        runs = np.zeros(to - at, np.uint64)
+        for i in range(_RUN):
+            runs = runs << np.uint64(8) | data[at + i:to + i]
+        low, high = np.searchsorted(first, at, "right") - 1, np.searchsorted(first, to)
+        line = np.repeat(np.arange(high - low), np.diff(np.clip(first[low:high + 1], at, to)))
+        # A line in several slices has in each slot the smallest of its parts' hashes.
+        np.minimum(out[low:high], _fill(mix(runs), line, high - low), out=out[low:high])
     return out
 
 
+def bands(slots: np.ndarray) -> np.ndarray:
+    """A 32-bit hash for each band of each sketch."""
+    rows = slots[:, :_BANDS * _ROWS].reshape(len(slots), _BANDS, _ROWS)
+    out = np.zeros(rows.shape[:2], np.uint64)
+    for i in range(_ROWS):
+        out = mix(out ^ rows[:, :, i])
+    return (out >> _HIGH).astype(np.uint32)
+
+
+def last_bits(slots: np.ndarray) -> np.ndarray:
+    """The last bit of every slot, in two integers for each sketch."""
+    return np.packbits((slots & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance, a column of the table at a time held in the bits of two integers."""
     if not a:
@@ -77,6 +114,18 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def similar(a: str, b: str, similarity: float) -> bool:
+    """Whether the edit distance is at most the share of the longer line that ``similarity`` leaves."""
+    most = (1 - similarity) * max(len(a), len(b))
+    if abs(len(a) - len(b)) > most:
+        return False
+    one, other = a.split(" "), b.split(" ")
+    # Replacing word by word is one way to edit; if that is short enough, no shorter one is needed.
+    if len(one) == len(other) and sum(max(len(x), len(y)) for x, y in zip(one, other) if x != y) <= most:
+        return True
+    return edit_distance(a, b) <= most
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     split = F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("number", "line")
     lines = docs.select(F.col(id_col).alias("id"), split).select("id", "number", normalised(F.col("line")).alias("line"))
@@ -94,35 +143,37 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     spark = docs.sparkSession
     root = scratch_path(spark, "lines")
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "line"):
-            yield pa.record_batch([batch.column("id"), batch.column("number"), batch.column("key"),
-                                   pa.array(simhashes(batch.column("line")).view(np.int64)),
-                                   pc.equal(batch.column("line"), "")], ["id", "number", "key", "hash", "blank"])
+            slots = sketches(batch.column("line"))
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * _BANDS
+            own = pa.ListArray.from_arrays(ends, pa.array(bands(slots).view(np.int32).ravel()))
+            bits = last_bits(slots)
+            yield pa.record_batch([batch.column("id"), batch.column("number"), batch.column("key"), own, pa.array(bits[:, 0]),
+                                   pa.array(bits[:, 1]), pc.equal(batch.column("line"), "")],
+                                  ["id", "number", "key", "bands", "bits", "more_bits", "blank"])
 
     lines = _lines(docs, id_col, text_col)
     kind = lines.schema["id"].dataType.simpleString()
     lines.select("id", "number", "key", "line").mapInArrow(
-        hashed, f"id {kind}, number int, key long, hash long, blank boolean").write.parquet(f"{root}/lines")
+        sketched, f"id {kind}, number int, key long, bands array<int>, bits long, more_bits long, blank boolean"
+    ).write.parquet(f"{root}/lines")
     written = spark.read.parquet(f"{root}/lines")
-    distinct = written.where("not blank").groupBy("key").agg(F.first("hash").alias("hash"))
-    distinct.write.parquet(f"{root}/distinct")
+    (written.where("not blank").groupBy("key").agg(F.first(F.struct("bands", "bits", "more_bits")).alias("sketch"))
+     .select("key", "sketch.bands", F.struct("sketch.bits", "sketch.more_bits").alias("bits")).write.parquet(f"{root}/distinct"))
     distinct = spark.read.parquet(f"{root}/distinct")
-
-    def bits(block: tuple[int, int]) -> Column:
-        return F.shiftrightunsigned("hash", block[0]).bitwiseAND((1 << block[1]) - 1)
-
-    pairs = [F.xxhash64(F.lit(i), bits(a), bits(b)) for i, (a, b) in enumerate(combinations(_BLOCKS, 2))]
-    signatures = distinct.select(F.explode(F.array(*pairs)).alias("signature"), F.col("key").alias("row"))
+    written = written.select("id", "number", "key", "blank")
+    signatures = (distinct.select(F.col("key").alias("row"), F.posexplode("bands").alias("band", "hash"))
+                  .select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("hash")).alias("signature"), "row"))
 
     def few_bits(a: Column, b: Column) -> Column:
-        return F.bit_count(a.bitwiseXOR(b)) <= _BITS
+        return sum(F.bit_count(a[part].bitwiseXOR(b[part])) for part in ("bits", "more_bits")) <= _BITS
 
     def links(candidates: DataFrame) -> DataFrame:
-        """The pairs whose hashes are near and whose lines are similar."""
-        a, b = (distinct.select(F.col("key").alias(c), F.col("hash").alias(f"hash_{c}")) for c in "ab")
+        """The pairs whose sketches are near and whose lines are similar."""
+        a, b = (distinct.select(F.col("key").alias(c), F.col("bits").alias(f"bits_{c}")) for c in "ab")
         path = scratch_path(spark, "line-pairs")
-        (candidates.join(a, "a").join(b, "b").where(few_bits(F.col("hash_a"), F.col("hash_b")))
+        (candidates.join(a, "a").join(b, "b").where(few_bits(F.col("bits_a"), F.col("bits_b")))
          .select("a", "b").write.parquet(f"{path}/near"))
         near = spark.read.parquet(f"{path}/near")
         needed = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
@@ -133,11 +184,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = []
-                for one, other in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist()):
-                    most = max(len(one), len(other))
-                    keep.append(abs(len(one) - len(other)) <= (1 - similarity) * most
-                                and edit_distance(one, other) <= (1 - similarity) * most)
+                texts = zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())
+                keep = [similar(one, other, similarity) for one, other in texts]
                 yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
         both = (near.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
@@ -145,7 +193,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
         both.select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long").write.parquet(f"{path}/links")
         return spark.read.parquet(f"{path}/links")
 
-    features = distinct.select(F.col("key").alias("row"), F.col("hash").alias("feature"))
+    features = distinct.select(F.col("key").alias("row"), F.col("bits").alias("feature"))
     labels = signature_components(signatures, links, features, few_bits).select(F.col("node").alias("key"), "component")
     grouped = (written.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
                .withColumn("place", F.struct(F.col("id").isNull().alias("no_id"), "id", "number")))
