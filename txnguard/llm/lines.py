@@ -4,12 +4,15 @@ Lines are normalised, and equal ones are one from there on. Each distinct line
 has a sketch: a fixed number of slots, each with the smallest hash among the
 line's runs of five bytes that fall to it. Two lines agree in a slot as often
 as they have such runs in common, so lines that agree in all four slots of any
-of 24 bands are candidates. They are verified by edit similarity. Of each
+of 24 bands are candidates. So are lines that differ in few digits and nothing
+else. Candidates are verified by edit similarity, digits included. Of each
 connected group of lines, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +37,8 @@ _SLICE = 1 << 17  # runs hashed at a time
 
 
 def normalised(line: Column) -> Column:
-    """A line in lower case, with digits as 0 and each run of white space as one space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), r"\s+", " "))
+    """A line in lower case, with each run of white space as one space."""
+    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
 def _fill(runs: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarray:
@@ -95,6 +98,21 @@ def last_bits(slots: np.ndarray) -> np.ndarray:
     return np.packbits((slots & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
 
 
+def digit_blocks(line: str, similarity: float) -> list[int]:
+    """32-bit hashes of a line's shape, digits as 0, each with one block of its digits.
+
+    There is one block more than digits may differ, so similar lines of one
+    shape have a block in common. If all digits may differ, the shape is enough.
+    """
+    shape = zlib.crc32(re.sub("[0-9]", "0", line).encode())
+    digits = re.sub("[^0-9]", "", line).encode()
+    blocks = int((1 - similarity) * len(line)) + 1
+    if len(digits) < blocks:
+        return [shape]
+    ends = [len(digits) * i // blocks for i in range(blocks + 1)]
+    return [zlib.crc32(digits[a:b], shape) for a, b in zip(ends, ends[1:])]
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance, a column of the table at a time held in the bits of two integers."""
     if not a:
@@ -145,25 +163,35 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "line"):
-            slots = sketches(batch.column("line"))
+            line = batch.column("line")
+            slots = sketches(line)
             ends = np.arange(batch.num_rows + 1, dtype=np.int32) * _BANDS
             own = pa.ListArray.from_arrays(ends, pa.array(bands(slots).view(np.int32).ravel()))
             bits = last_bits(slots)
-            yield pa.record_batch([batch.column("id"), batch.column("number"), batch.column("key"), own, pa.array(bits[:, 0]),
-                                   pa.array(bits[:, 1]), pc.equal(batch.column("line"), "")],
-                                  ["id", "number", "key", "bands", "bits", "more_bits", "blank"])
+            numbers: list[list[int]] = [[] for _ in range(batch.num_rows)]
+            having = np.flatnonzero(pc.match_substring_regex(line, "[0-9]").to_numpy(zero_copy_only=False))
+            if len(having):
+                some = line.take(pa.array(having))
+                bits[having] = last_bits(sketches(pc.replace_substring_regex(some, "[0-9]", "0")))
+                for at, text in zip(having, some.to_pylist()):
+                    numbers[at] = digit_blocks(text, similarity)
+            yield pa.record_batch([batch.column("id"), batch.column("number"), batch.column("key"), own,
+                                   pa.array(numbers, pa.list_(pa.int64())), pa.array(bits[:, 0]), pa.array(bits[:, 1]),
+                                   pc.equal(line, "")],
+                                  ["id", "number", "key", "bands", "numbers", "bits", "more_bits", "blank"])
 
     lines = _lines(docs, id_col, text_col)
     kind = lines.schema["id"].dataType.simpleString()
     lines.select("id", "number", "key", "line").mapInArrow(
-        sketched, f"id {kind}, number int, key long, bands array<int>, bits long, more_bits long, blank boolean"
+        sketched, f"id {kind}, number int, key long, bands array<int>, numbers array<long>, bits long, more_bits long, blank boolean"
     ).write.parquet(f"{root}/lines")
     written = spark.read.parquet(f"{root}/lines")
-    (written.where("not blank").groupBy("key").agg(F.first(F.struct("bands", "bits", "more_bits")).alias("sketch"))
-     .select("key", "sketch.bands", F.struct("sketch.bits", "sketch.more_bits").alias("bits")).write.parquet(f"{root}/distinct"))
+    (written.where("not blank").groupBy("key").agg(F.first(F.struct("bands", "numbers", "bits", "more_bits")).alias("sketch"))
+     .select("key", "sketch.bands", "sketch.numbers", F.struct("sketch.bits", "sketch.more_bits").alias("bits"))
+     .write.parquet(f"{root}/distinct"))
     distinct = spark.read.parquet(f"{root}/distinct")
     written = written.select("id", "number", "key", "blank")
-    signatures = (distinct.select(F.col("key").alias("row"), F.posexplode("bands").alias("band", "hash"))
+    signatures = (distinct.select(F.col("key").alias("row"), F.posexplode(F.concat("bands", "numbers")).alias("band", "hash"))
                   .select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("hash")).alias("signature"), "row"))
 
     def few_bits(a: Column, b: Column) -> Column:
