@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by largest inner product, with a permutation index.
 
 Some vectors serve as pivots. Each vector is represented by the order of its
-nearest pivots, and posted under each of them. A query adds up, over the
-postings of its own nearest pivots, how far apart each pivot stands in the two
-orders (Spearman's footrule). The share of vectors with the smallest distances
+nearest pivots: all of them, as those further away tell vectors apart too. A
+query adds up how far apart each pivot stands in its own order and in a
+vector's (Spearman's footrule). The share of vectors with the smallest distances
 is then ranked by the true inner product.
 
 Queries and vectors meet in blocks, so no task holds more than one block of
@@ -76,22 +76,20 @@ def index_vectors(vectors: DataFrame, id_col: str, vector_col: str, pivots: int,
 def closest(queries: np.ndarray, nearest: np.ndarray, pivots: int, share: float, least: int) -> Iterator[np.ndarray]:
     """For each query, given by its nearest pivots, the positions of the vectors to compare it with."""
     depth = nearest.shape[1]
-    # The postings: for each pivot, the vectors that have it among their nearest, and its place there.
-    by_pivot = np.argsort(nearest.ravel(), kind="stable")
-    ends = np.searchsorted(nearest.ravel()[by_pivot], np.arange(pivots + 1))
-    holder, place = by_pivot // depth, by_pivot % depth
+    # For each pivot, its place in the order of every vector; those left out come after the last place.
+    places = np.full((pivots, len(nearest)), depth, np.int16)
+    places[nearest.T, np.arange(len(nearest))] = np.arange(depth, dtype=np.int16)[:, None]
     wanted = min(max(int(np.ceil(share * len(nearest))), least), len(nearest))
     for query in queries:
-        distance = np.full(len(nearest), int((depth - np.arange(depth)).sum()), np.int32)
+        distance = np.zeros(len(nearest), np.int32)
         for at, pivot in enumerate(query):
-            posted = slice(ends[pivot], ends[pivot + 1])
-            distance[holder[posted]] += np.abs(place[posted] - at) - (depth - at)
+            distance += np.abs(places[pivot] - np.int16(at))
         # All vectors as near as the last one wanted, so copies are not told apart.
         yield np.flatnonzero(distance <= np.partition(distance, wanted - 1)[wanted - 1])
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-                    pivots: int = 128, order: int = 32, share: float = 0.4) -> DataFrame:
+                    pivots: int = 128, order: int = 128, share: float = 0.4) -> DataFrame:
     """The ``k`` nearest vectors of each query: query_id, rank (from 1), the neighbour's id as ``id_col``, score.
 
     ``is_query`` is a condition on the column ``id``. All other rows are
@@ -111,8 +109,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    asked = queries.withColumn("query_block", block(query_blocks)).withColumn("vector_block", every(vector_blocks))
-    held = indexed.withColumn("vector_block", block(vector_blocks)).withColumn("query_block", every(query_blocks))
+    asked = queries.drop("nearest").withColumn("query_block", block(query_blocks)).withColumn("vector_block", every(vector_blocks))
+    held = indexed.drop("asked").withColumn("vector_block", block(vector_blocks)).withColumn("query_block", every(query_blocks))
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found = []
