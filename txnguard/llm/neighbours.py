@@ -49,12 +49,13 @@ def index_vectors(vectors: DataFrame, id_col: str, vector_col: str, pivots: int,
     rows = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
             .where(_usable(F.col("vector"))))
     longest = rows.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()[0] or 0.0
-    # Copies of one vector are one pivot, so more are drawn than needed.
-    drawn = rows.orderBy(F.xxhash64("vector"), "id").select("vector").limit(4 * pivots).toArrow()["vector"]
+    # Copies of one vector are one pivot, so distinct hashes are drawn first.
+    drawn = rows.select(F.xxhash64("vector").alias("draw")).distinct().orderBy("draw").limit(pivots)
+    drawn = (rows.withColumn("draw", F.xxhash64("vector")).join(F.broadcast(drawn), "draw")
+             .groupBy("draw").agg(F.first("vector").alias("vector")).orderBy("draw").toArrow()["vector"])
     chosen = np.zeros((0, 0))
     if len(drawn):
         chosen = _lengthened(_matrix(drawn), longest)
-        chosen = chosen[np.sort(np.unique(chosen, axis=0, return_index=True)[1])][:pivots]
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
