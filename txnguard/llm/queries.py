@@ -2,7 +2,7 @@
 
 ``folder`` holds the tables as Parquet: ``documents`` (doc_id, text, lang,
 source, n_chars), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id,
-embedding). Each function returns one row per document or result.
+embedding, label). Each function returns one row per document or result.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnguard.llm import copies, encoding, language, licences, lines, mixing, near_copies, neighbours, secrets, toxicity
+from txnguard.llm import (collocations, copies, encoding, language, licences, lines, mixing, near_copies, neighbours, packing,
+                          secrets, toxicity, vector_codes)
 from txnguard.llm.sampling import held_out
+from txnguard.llm.small import small_side
+from txnguard.session import scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +118,34 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: which of its lines repeat an earlier line of the corpus, exactly or nearly."""
     return lines.repeated_lines(_documents(spark, folder))
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: its code of four bytes, what the code loses, and the sum of that over its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    books = vector_codes.fit_codebooks(vectors)
+    path = scratch_path(spark, "codes")
+    (vector_codes.encode_vectors(vectors.select("vec_id", "embedding", "label"), books)
+     .select("row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "row.label").write.parquet(path))
+    codes = spark.read.parquet(path)
+    by_label = small_side(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    return (codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256")))
+
+
+def packed_documents(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Per piece of a document: the training sequence of 2,048 tokens that it goes into, and its place there.
+
+    The vocabulary is found as in ``byte_bpe_round_trip``.
+    """
+    ranks = encoding.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = (packing.cut_documents(_documents(spark, folder), ranks, keep=["doc_id"])
+              .select("document.doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+    return packing.pack_pieces(pieces)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words stick together most."""
+    best = collocations.best_collocations(collocations.find_collocations(_documents(spark, folder)), 2000)
+    return best.select(F.col("grp").alias("lang"), "rank", "phrase", F.col("f").alias("a"), F.col("first_f").alias("l"),
+                       F.col("rest_f").alias("r"), F.col("total").alias("n"), "score")
