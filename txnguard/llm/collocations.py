@@ -9,11 +9,13 @@ of the phrase that its suffixes share; parts below the least number wanted are
 given up, and with them all longer phrases, before they are sorted any further.
 
 A task sends a frequent phrase once, however often its texts have it, so one very
-common word or pair doesn't fill the task that counts it.
+common word or pair doesn't fill the task that counts it. There are as many parts
+as ``spark.sql.shuffle.partitions`` says; each must fit in the memory of a task.
 """
 
 from __future__ import annotations
 
+import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,7 +31,7 @@ from txnguard.session import scratch_path
 
 _BREAK = b".,;:!?\n\v\f\r"  # ends a piece of text; no phrase crosses it
 #: ASCII letters in lower case, one byte for all breaks and one for all spaces.
-_FOLD = bytes.maketrans(bytes(range(65, 91)) + _BREAK + b"\t", bytes(range(97, 123)) + b"\n" * len(_BREAK) + b" ")
+_FOLD = bytes.maketrans(bytes(range(65, 91)) + _BREAK + b"\t", bytes(range(97, 123)) + b"." * len(_BREAK) + b" ")
 _WORDS = 4_000_000  # words whose suffixes a task adds up before it sends them
 
 
@@ -61,22 +63,26 @@ def _runs(words: np.ndarray, most: int) -> tuple[list[np.ndarray], np.ndarray]:
 def frequent_prefixes(keys: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(row, length, weight) for each prefix of the rows of ``keys`` whose rows weigh ``least`` or more together.
 
-    A prefix is named by one of its rows and its length. Zeros fill up short rows; a prefix ends with its first zero.
+    A prefix is named by one of its rows and its length; weights are 1 or more. Zeros fill up short rows, and no
+    prefix goes on behind a zero.
     """
-    parts = [(np.arange(len(keys)), 0)]
+    columns = np.ascontiguousarray(keys.T)
+
+    def heavy(rows: np.ndarray) -> bool:
+        return len(rows) >= least or len(rows) > 0 and weights[rows].sum() >= least
+
+    parts = [(np.arange(len(keys)), 0)] if heavy(np.arange(len(keys))) else []
     while parts:
         rows, depth = parts.pop()
-        if weights[rows].sum() < least or not len(rows):
-            continue
-        column = keys[rows, depth]
+        column = columns[depth][rows]
         pivot = column[len(column) // 2]
         same = rows[column == pivot]
         if len(same) < len(rows):
-            parts += [(rows[column < pivot], depth), (rows[column > pivot], depth)]
+            parts += [(part, depth) for part in (rows[column < pivot], rows[column > pivot]) if heavy(part)]
         weight = int(weights[same].sum())
         if weight >= least:
             yield int(same[0]), depth + 1, weight
-            if pivot and depth + 1 < keys.shape[1]:
+            if pivot and depth + 1 < len(columns):
                 parts.append((same, depth + 1))
 
 
@@ -87,20 +93,26 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
     ``phrase`` has its ``words`` words joined by spaces. Only phrases with ``least`` or more occurrences are
     counted, overlapping ones included; the empty phrase stands for all words. A null or empty text has no words.
     """
-    names = [f"w{i}" for i in range(most_words)]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fresh() -> tuple[defaultdict, defaultdict]:
-            return defaultdict(count(1).__next__), defaultdict(lambda: array("i"))
+            return defaultdict(count(1).__next__, {b".": 0}), defaultdict(lambda: array("i"))
 
         def combined() -> Iterator[pa.RecordBatch]:
-            spelled = pa.array([None, *numbers], pa.binary()).cast(pa.string())
+            spelled = pa.array(numbers, pa.binary()).cast(pa.string())
+            spread = np.fromiter(map(zlib.crc32, numbers), np.int64)
             for group, ids in texts.items():
                 columns, weights = _runs(np.frombuffer(ids, np.int32), most_words)
-                for at in range(0, len(weights), 100_000):
-                    part = slice(at, at + 100_000)
-                    yield pa.record_batch([pa.array([group] * len(weights[part]), pa.string()), *(spelled.take(pa.array(c[part])) for c in columns),
-                                           pa.array(weights[part], pa.int64())], ["grp", *names, "f"])
+                to = (spread[columns[0]] * 31 + spread[columns[1]]) % parts
+                order = np.argsort(to, kind="stable")
+                for rows in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
+                    # The runs that go to one part, with the words they use.
+                    used, runs = np.unique(np.stack([c[rows] for c in columns], 1), return_inverse=True)
+                    yield pa.record_batch([pa.array([int(to[rows[0]])], pa.int32()), pa.array([group], pa.string()),
+                                           pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), spelled.take(pa.array(used))),
+                                           pa.array([runs.astype(np.int32).tobytes()]), pa.array([weights[rows].astype(np.int64).tobytes()])],
+                                          ["part", "grp", "spelled", "runs", "weights"])
 
         numbers, texts = fresh()
         size = 0
@@ -108,9 +120,8 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
             for group, text in zip(batch.column("grp").to_pylist(), batch.column("text").to_pylist()):
                 ids = texts[group]
                 before = len(ids)
-                for piece in (text or "").encode().translate(_FOLD).split(b"\n"):
-                    ids.extend(map(numbers.__getitem__, piece.split()))
-                    ids.append(0)
+                ids.extend(map(numbers.__getitem__, (text or "").encode().translate(_FOLD).replace(b".", b" . ").split()))
+                ids.append(0)
                 size += len(ids) - before
             if size >= _WORDS:
                 yield from combined()
@@ -119,18 +130,18 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
         yield from combined()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[str | None, int] = {None: 0}  # of words and of groups
+        numbers = {".": 0}
+        groups: dict[str, int] = {}
         keys, weights = [np.zeros((0, most_words + 1), np.int32)], [np.zeros(0, np.int64)]
         for batch in batches:
-            columns = []
-            for name in ("grp", *names):
-                coded = batch.column(name).dictionary_encode()
-                spelled = np.array([numbers.setdefault(w, len(numbers)) for w in coded.dictionary.to_pylist()] + [0], np.int32)
-                columns.append(spelled[coded.indices.fill_null(-1).to_numpy(zero_copy_only=False)])
-            keys.append(np.stack(columns, 1))
-            weights.append(batch.column("f").to_numpy())
+            for row in batch.to_pylist():
+                own = np.array([numbers.setdefault(w, len(numbers)) for w in row["spelled"]], np.int32)
+                runs = own[np.frombuffer(row["runs"], np.int32)].reshape(-1, most_words)
+                group = np.full((len(runs), 1), groups.setdefault(row["grp"], len(groups) + 1), np.int32)
+                keys.append(np.hstack([group, runs]))
+                weights.append(np.frombuffer(row["weights"], np.int64))
         keys, weights = np.concatenate(keys), np.concatenate(weights)
-        spelled = list(numbers)
+        spelled, names = list(numbers), list(groups)
         found: list[tuple] = []
         for row, length, weight in frequent_prefixes(keys, weights, least):
             # Suffixes of one word only meet if they share the next one too. A zero ends a phrase that was counted before,
@@ -138,13 +149,13 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
             ended = keys[row, length - 1] == 0
             if length == 3 or length > 1 and ended == (length == 2):
                 words = [spelled[w] for w in keys[row, 1:length] if w]
-                found.append((spelled[keys[row, 0]], " ".join(words), len(words), weight))
+                found.append((names[keys[row, 0] - 1], " ".join(words), len(words), weight))
         yield pa.record_batch([pa.array([x[i] for x in found], kind) for i, kind in
                                enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))], ["grp", "phrase", "words", "f"])
 
     rows = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.col(text_col).alias("text"))
-    runs = rows.mapInArrow(suffixes, f"grp string, {', '.join(f'{n} string' for n in names)}, f long")
-    return runs.repartition("grp", *names[:2]).mapInArrow(add_up, "grp string, phrase string, words int, f long")
+    runs = rows.mapInArrow(suffixes, "part int, grp string, spelled array<string>, runs binary, weights binary")
+    return runs.repartitionById(parts, F.col("part")).mapInArrow(add_up, "grp string, phrase string, words int, f long")
 
 
 def find_collocations(docs: DataFrame, most_words: int = 3, least: int = 10, inside_percent: int = 50, text_col: str = "text",
