@@ -14,7 +14,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["txn_topic", "txn_csv", "fraud_alerts"]
+TABLES = ["txn_topic", "txn_csv", "fraud_alerts", "alert_topic"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -41,6 +41,8 @@ def _norm(value, approx: bool):
         return float(f"{value:.9g}") if approx else value
     if isinstance(value, decimal.Decimal):
         return decimal.Decimal(value).normalize()
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     return value

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from txnguard.operators import analytics, delivery, metrics, reports, rules, storage
+from txnguard.operators import analytics, cases, delivery, metrics, reconciliation, reports, rules, storage, windows
 from txnguard.plans import batch
 from txnguard.plans import queries as q
 from txnguard.sources import export, topic
@@ -55,6 +55,10 @@ CHECKED = [
     (q.land_transactions_stream, jobs.LANDED_TRANSACTIONS_SQL),
     (q.high_amount_stream, jobs.HIGH_AMOUNT_STREAM_SQL),
     (q.metrics_upsert, upsert.UPSERTED_METRICS_SQL),
+    (q.incremental_fraud_detection, storage.DETECT_FRAUD_BATCH_SQL),
+    (q.rule_window_replay, windows.RULE_WINDOWS_SQL),
+    (q.alert_cases, cases.ALERT_CASES_SQL),
+    (q.alert_sink_reconciliation, reconciliation.ALERT_DIFFERENCES_SQL),
 ]
 
 ORDERED = {q.avg_risk_by_rule, q.alerts_over_time, q.top_alert_accounts, q.recent_alerts, q.rule_risk_severity}

@@ -156,12 +156,11 @@ def test_landing_is_exactly_once_across_restarts(spark, data_dir, scratch):
 
 def _upsert_run(spark, src, splits, scratch, name, repeat_last=False):
     parts = src.randomSplit(splits, seed=11) if len(splits) > 1 else [src]
-    landed, table = f"{scratch}/{name}/landed", f"{scratch}/{name}/metrics"
-    for i, part in enumerate(parts):
-        upsert.merge_batch(part, i, landed, table)
+    sums, table = f"{scratch}/{name}/sums", f"{scratch}/{name}/metrics"
+    for part in parts:
+        upsert.merge_batch(part, sums, table)
     if repeat_last:
-        upsert.merge_batch(parts[-1], len(parts) - 1, landed, table)
-        upsert.merge_batch(parts[-1], len(parts) + 5, landed, table)
+        upsert.merge_batch(parts[-1], sums, table)
     return upsert.read_metrics(spark, table)
 
 
@@ -174,6 +173,14 @@ def test_upsert_is_exact_and_idempotent(spark, data_dir, scratch):
     assert _close(many, expected)
 
 
+def test_upsert_without_event_times_gives_an_empty_table(spark, data_dir, scratch):
+    src = topic.read_topic_table(spark, f"{data_dir}/sf0.001/txn_topic.parquet")
+    assert upsert.read_metrics(spark, f"{scratch}/metrics").count() == 0
+    upsert.merge_batch(src.limit(0), f"{scratch}/sums", f"{scratch}/metrics")
+    found = upsert.read_metrics(spark, f"{scratch}/metrics")
+    assert found.count() == 0 and found.columns == schemas.METRICS_FIELDS
+
+
 def _close(a, b):
     def key(row):
         return tuple(round(v, 4) if isinstance(v, float) else v for v in row)

@@ -35,12 +35,12 @@ def to_transactions(valid_with_position: DataFrame, run_key: str | None = None)
     return out.select(*schemas.TRANSACTION_FIELDS, "_file", "_row")
 
 
-def replay_records(txns: DataFrame) -> DataFrame:
-    """Topic records for transactions: key and JSON value as text, beside the fields."""
+def replay_records(txns: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Topic records for transactions: key and JSON value as text, beside the fields and the columns ``extra``."""
     return txns.select(
         F.col("nameOrig").alias("key"),
         records.transaction_json(txns).alias("value"),
-        *schemas.TRANSACTION_FIELDS)
+        *schemas.TRANSACTION_FIELDS, *extra)
 
 
 def publish_order(recs: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -118,18 +118,19 @@ def is_outflow(type_col: Column | None = None) -> Column:
 
 
 def high_amount(txns: DataFrame, threshold: float = 200000.0, score_divisor: float = 2000.0,
-                detected_at: Column | None = None, streaming: bool = False) -> DataFrame:
+                detected_at: Column | None = None, streaming: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One alert per outflow whose amount is strictly above ``threshold``.
 
     The score is ``amount / score_divisor`` capped at 100; a null amount
-    never alerts. Stateless, so late records alert too.
+    never alerts. Stateless, so late records alert too. Alerts also get the
+    columns ``extra`` of their transaction.
     """
     hits = keep_where(txns, is_outflow() & (F.col("amount") > F.lit(threshold)), streaming)
     return hits.select(*_alert(
         F.col("transaction_id"), F.col("nameOrig"), F.col("nameDest"), F.col("type"),
         F.col("amount"), HIGH_AMOUNT,
         F.least(F.lit(100.0), F.col("amount") / F.lit(score_divisor)),
-        F.col("event_time"), _detected(detected_at)))
+        F.col("event_time"), _detected(detected_at)), *extra)
 
 
 def rapid_fire(txns: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
@@ -232,17 +233,19 @@ def transfer_cashout_pairs(txns: DataFrame, within_seconds: int = 300, min_ratio
 
 
 def transfer_cashout(txns: DataFrame, within_seconds: int = 300, min_ratio: float = 0.9,
-                     score: float = 85.0, detected_at: Column | None = None, streaming: bool = False) -> DataFrame:
+                     score: float = 85.0, detected_at: Column | None = None, streaming: bool = False,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
     """One TYPE_PATTERN alert per transfer / cash-out pair.
 
     The alert carries the cash-out's id and time, the transfer's accounts
-    and the two amounts added together.
+    and the two amounts added together. It also gets the columns ``extra`` of
+    both, as ``t_*`` for the transfer and ``c_*`` for the cash-out.
     """
-    pairs = transfer_cashout_pairs(txns, within_seconds, min_ratio, streaming=streaming)
+    pairs = transfer_cashout_pairs(txns, within_seconds, min_ratio, extra, streaming=streaming)
     return pairs.select(*_alert(
         F.col("c_transaction_id"), F.col("t_nameOrig"), F.col("t_nameDest"), F.lit("TRANSFER_CASHOUT"),
         F.col("t_amount") + F.col("c_amount"), TYPE_PATTERN, F.lit(score),
-        F.col("c_event_time"), _detected(detected_at)))
+        F.col("c_event_time"), _detected(detected_at)), *[f"{side}_{c}" for side in "tc" for c in extra])
 
 
 def all_alerts(txns: DataFrame, rules: list[str] | None = None, detected_at: Column | None = None,

@@ -52,7 +52,7 @@ def detect_from_topic(records_df: DataFrame, targets: DetectionTargets) -> DataF
     checked = storage.with_refusal(alerts)
     targets.alerts.write_run(storage.stored_form(checked), targets.run_id)
     targets.alert_rejects.write_run(storage.refused(checked), targets.run_id)
-    targets.alert_topic.publish(records.encode_alerts(alerts))
+    targets.alert_topic.publish_run(records.encode_alerts(alerts), targets.run_id)
     stored_metrics, refused_metrics = metrics.conform_metrics(metrics.transaction_metrics(decoded))
     targets.metrics.write_run(stored_metrics, targets.run_id)
     targets.metrics_rejects.write_run(refused_metrics, targets.run_id)

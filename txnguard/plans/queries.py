@@ -2,7 +2,8 @@
 
 ``folder`` holds the input tables as Parquet: ``txn_topic`` (records of the
 transactions topic), ``txn_csv`` (rows of the CSV export, split into string
-fields) and ``fraud_alerts`` (the stored alert history). Each function
+fields), ``fraud_alerts`` (the stored alert history) and ``alert_topic``
+(records of the fraud-alerts topic). Each function
 returns a DataFrame; jobs with sinks write them to a fresh folder under the
 shared checkpoint folder and return what was written, read back.
 """
@@ -12,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnguard import schemas, session
-from txnguard.operators import (analytics, delivery, ingest, metrics, model, records, reports,
-                                rings, rules, storage)
-from txnguard.plans import batch
+from txnguard.operators import (analytics, cases, delivery, ingest, metrics, model, reconciliation, records, reports,
+                                rings, rules, storage, windows)
+from txnguard.plans import batch, incremental, replay
 from txnguard.sinks.targets import TableTarget, TopicTarget
 from txnguard.sources import export, topic
 from txnguard.streaming import jobs, upsert
@@ -156,6 +157,35 @@ def replay_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
                                TableTarget(path=f"{root}/quarantine"), f"{root}/staging")
 
 
+def incremental_fraud_detection(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """The stored alerts after the topic has come in ``runs`` parts, each handled by a run of its own.
+
+    Equals ``detect_fraud_batch`` over the whole topic. Refused alerts go to a reject table.
+    """
+    session.configure(spark)
+    root = session.scratch_path(spark, "incremental")
+    for run, arrived in enumerate(incremental.arrival_slices(_topic_records(spark, folder), runs)):
+        incremental.detect_new(arrived, root, str(run))
+    checked = storage.with_refusal(incremental.current_alerts(spark, root))
+    TableTarget(path=f"{root}/fraud_alert_rejects").append(storage.refused(checked))
+    return storage.stored_form(checked)
+
+
+def resumable_replay(spark: SparkSession, folder: str, messages: int | None = None) -> DataFrame:
+    """The export published in runs of ``messages`` valid lines each, a quarter of all lines by default.
+
+    Returns every published line with the run that published it.
+    """
+    raw = _export_rows(spark, folder)
+    root = session.scratch_path(spark, "resumable-replay")
+    target = TopicTarget(topic="transactions", path=f"{root}/transactions")
+    replay.prepare(raw, root, TableTarget(path=f"{root}/quarantine"))
+    most = -(-raw.count() // 4) if messages is None else messages
+    while replay.publish_next(spark, root, target, most):
+        pass
+    return replay.published(spark, root)
+
+
 # Export ingest --------------------------------------------------------------------
 
 def validate_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +230,13 @@ def encode_transaction_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.encode_transactions(txns)
 
 
+def rule_window_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every window of the two sliding-window rules, with its bounds, figures and verdict."""
+    fields = sorted({*rules.RULE_INPUTS[rules.RAPID_FIRE], *rules.RULE_INPUTS[rules.DRAIN_ACCOUNT]})
+    typed = batch.materialize(_decoded(spark, folder, fields), session.scratch_path(spark, "transactions"))
+    return windows.rule_windows(typed)
+
+
 # Delivery checks on the topic --------------------------------------------------------
 
 def watermark_late_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,6 +405,17 @@ def rule_overlap_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rule_overlap_accounts(_stored_alerts(spark, folder))
 
 
+def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's stored alerts grouped into cases for review: runs of alerts at most ten minutes apart."""
+    return cases.alert_cases(_stored_alerts(spark, folder))
+
+
+def alert_sink_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that the alert table and the fraud-alerts topic do not hold equally often."""
+    stored = _stored_alerts(spark, folder)
+    return reconciliation.alert_differences(stored, topic.read_topic_table(spark, f"{folder}/alert_topic.parquet"))
+
+
 def alert_account_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts linked through alerts grouped into connected rings."""
     return rings.alert_account_rings(_stored_alerts(spark, folder))
@@ -430,7 +478,7 @@ def high_amount_stream(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A metrics table kept exact under late records by replacing touched hours per batch."""
     root = session.scratch_path(spark, "metrics-upsert")
-    jobs.run_to_end([upsert.start_upsert(_topic_stream(spark, folder), f"{root}/landed",
+    jobs.run_to_end([upsert.start_upsert(_topic_stream(spark, folder), f"{root}/sums",
                                          f"{root}/txn_metrics", f"{root}/checkpoint")])
     return upsert.read_metrics(spark, f"{root}/txn_metrics")
 

@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 @dataclass
@@ -96,6 +108,14 @@ class TopicTarget:
             return
         records.select("key", "value").write.mode("append").parquet(self.path)
 
+    def publish_run(self, records: DataFrame, run_id: str | None) -> None:
+        """Publish the output of one job run: a repeated run replaces its own record folder. Kafka gets it again."""
+        if run_id is None or self.bootstrap_servers:
+            self.publish(records)
+            return
+        (records.select("key", "value").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{self.path}/run_id={run_id}"))
+
     def publish_batch(self, records: DataFrame, batch_id: int) -> None:
         """Publish one micro-batch: a record folder per batch id (replays overwrite it), or Kafka."""
         if self.bootstrap_servers:

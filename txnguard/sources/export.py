@@ -121,8 +121,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
             .select(*schemas.EXPORT_FIELDS, "reason"))
 
 
-def first_rows(raw: DataFrame, n: int = 0) -> DataFrame:
-    """The first ``n`` rows in file order (files by name, rows within a file).
+def number_rows(raw: DataFrame, n: int = 0) -> DataFrame:
+    """The first ``n`` rows in file order (files by name, rows within a file), with their position in their file.
 
     ``n <= 0`` keeps every row. Each row gets ``row_number``, its 1-based
     position. Positions come from per-file row counts and a running sum over
@@ -147,7 +147,12 @@ def first_rows(raw: DataFrame, n: int = 0) -> DataFrame:
                 .withColumn("row_number", (F.col("_before") + F.col("_row") + 1).cast("long")))
     if n > 0:
         numbered = numbered.where(F.col("row_number") <= F.lit(n))
-    return numbered.select("row_number", *schemas.EXPORT_FIELDS)
+    return numbered.select("row_number", *schemas.EXPORT_FIELDS, *POSITION)
+
+
+def first_rows(raw: DataFrame, n: int = 0) -> DataFrame:
+    """The first ``n`` rows in file order, or all if ``n`` is 0 or less, numbered from 1 in ``row_number``."""
+    return number_rows(raw, n).select("row_number", *schemas.EXPORT_FIELDS)
 
 
 # DuckDB SQL stating validation over a view ``txn_csv``: the first failing

@@ -8,6 +8,8 @@ timestampType), bounded or as a stream of files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +22,8 @@ TOPIC = "transactions"
 # only standard JSON is known; zone-less times are UTC.
 DECODE_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON value of a record: the transaction fields. Zone-less event
-# times, with or without a fraction of a second, parse as UTC instants.
-_VALUE_SCHEMA = schemas.TRANSACTION
+# The field that marks the end of a value while it is parsed.
+_MARK = "_end_of_value"
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
@@ -91,37 +92,46 @@ def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str =
     return reader.load()
 
 
-def decode_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
-                  fields: list[str] | None = None) -> DataFrame:
-    """Decode each record's JSON value into a typed transaction row.
+def decode_objects(records: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode each record's value, one JSON object of ``schema``, beside the ``keep`` columns.
 
-    One row per record: the ``keep`` record columns, then the transaction
-    fields (all, or only ``fields``). A missing or null field gives null; a
-    value that is not one JSON object of the transaction shape, and nothing
-    else, fails the job, whichever fields are asked for.
+    A missing or null field gives null; a value that is not one such object, and nothing else,
+    fails the job, whichever fields are used later.
 
-    A JSON parser stops after the first complete value. So each value is parsed
-    as the first element of an array whose second one is an empty object;
-    whatever follows the value changes the number of elements or fails.
+    A JSON parser stops after the first complete value. So each value is parsed as the first of
+    two elements of an array, and the second one must hold a random mark. A value that closes the
+    array itself can't know the mark, so nothing can hide behind an object.
 
     The parsed struct is unpacked by a generator. A plain projection would let
     the optimizer copy the parse into every filter pushed below it, parsing
     each value twice; the generator keeps filters above it, so each value is
     parsed once per use.
     """
-    unknown = set(fields or []) - set(schemas.TRANSACTION_FIELDS)
-    if unknown:
-        raise ValueError(f"not transaction fields: {sorted(unknown)}")
-    wrapped = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(",{}]"))
-    parsed = F.from_json(wrapped, T.ArrayType(_VALUE_SCHEMA), DECODE_OPTIONS)
+    mark = uuid.uuid4().hex
+    element = T.StructType([*schema.fields, T.StructField(_MARK, T.StringType())])
+    wrapped = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"{_MARK}":"{mark}"}}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(element), DECODE_OPTIONS)
 
     def only_object(elements: Column) -> Column:
-        whole = (F.size(elements) == 2) & elements[0].isNotNull()
+        whole = (F.size(elements) == 2) & elements[0].isNotNull() & (elements[1][_MARK] == F.lit(mark))
         return F.when(whole, F.slice(elements, 1, 1)).otherwise(F.raise_error(F.lit("a record's value is not one JSON object")))
 
     decoded = records.select(*keep, F.inline(F.flatten(F.transform(F.array(parsed), only_object))))
+    return decoded.select(*keep, *schema.fieldNames())
+
+
+def decode_values(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
+                  fields: list[str] | None = None) -> DataFrame:
+    """Decode each record's JSON value into a typed transaction row.
+
+    One row per record: the ``keep`` record columns, then the transaction
+    fields (all, or only ``fields``), read as ``decode_objects`` does.
+    """
+    unknown = set(fields or []) - set(schemas.TRANSACTION_FIELDS)
+    if unknown:
+        raise ValueError(f"not transaction fields: {sorted(unknown)}")
     wanted = [f for f in schemas.TRANSACTION_FIELDS if fields is None or f in fields]
-    return decoded.select(*keep, *wanted)
+    return decode_objects(records, schemas.TRANSACTION, keep).select(*keep, *wanted)
 
 
 # DuckDB SQL for the decoded records, as a subquery over a view ``txn_topic``;
