@@ -86,11 +86,9 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks_file: str | None
     environment variable TOKENIZER_DIR names, unless ``ranks_file`` is given.
     """
     ranks = encoding.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = (encoding.encode(_documents(spark, folder), ranks, keep=["doc_id"])
-               .select("document.doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids"))
-    return (encoding.decode(encoded, ranks)
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")))
+    return (encoding.encode(_documents(spark, folder), ranks, keep=["doc_id"], decoded=True)
+            .select("document.doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")))
 
 
 def near_copies_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,10 +100,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its toxicity by a network that learns from the labels of three quarters of the documents."""
     test = held_out("doc_id", 4, 2)
     docs = _documents(spark, folder)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
-    learn = (docs.where(~test).join(labels, "doc_id")
-             .select(F.col("doc_id").alias("id"), "text", "toxic", F.col("lang").alias("language")))
-    found = toxicity.score_toxicity(docs.withColumn("held_out", test), toxicity.fit(learn), keep=["doc_id", "held_out"])
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select(F.col("doc_id").alias("id"), "toxic")
+    learn = docs.where(~test).select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language"))
+    network = toxicity.fit_documents(learn, labels)
+    found = toxicity.score_toxicity(docs.withColumn("held_out", test), network, keep=["doc_id", "held_out"])
     return found.select("document.doc_id", "document.held_out", F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
