@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     ranks = encoding.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encoding.encode(docs, ranks, keep=["doc_id"]).select("document.doc_id", "token_ids", F.col("token_ids").alias("ids"))
-    decoded = encoding.decode(encoded.select("doc_id", "ids", "token_ids"), ranks)
-    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
+    encoded = encoding.encode(docs, ranks, keep=["doc_id"], decoded=True)
+    return encoded.select("document.doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                           F.decode("bytes", "UTF-8").alias("text"))
 
 
