@@ -35,7 +35,9 @@ def _fold_table() -> np.ndarray:
     if not _FOLD:
         points = np.arange(0x110000, dtype=np.uint32)
         letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-        _FOLD.append(np.where(letter, (points ^ ((points >> 16) * 40503)) & 0xFFFF, _GAP).astype(np.uint16))
+        codes = (points ^ ((points >> 16) * 40503)) & 0xFFFF
+        codes[codes == _GAP] += 1  # no letter is a gap
+        _FOLD.append(np.where(letter, codes, _GAP).astype(np.uint16))
     return _FOLD[0]
 
 

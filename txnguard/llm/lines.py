@@ -98,6 +98,11 @@ def last_bits(slots: np.ndarray) -> np.ndarray:
     return np.packbits((slots & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
 
 
+def most_edits(length: int, similarity: float) -> int:
+    """How many characters may differ between similar lines, the longer of which has ``length``."""
+    return int((1 - similarity) * length + 1e-9)  # the product may fall just short of a whole number
+
+
 def digit_blocks(line: str, similarity: float) -> list[int]:
     """32-bit hashes of a line's shape, digits as 0, each with one block of its digits.
 
@@ -106,7 +111,7 @@ def digit_blocks(line: str, similarity: float) -> list[int]:
     """
     shape = zlib.crc32(re.sub("[0-9]", "0", line).encode())
     digits = re.sub("[^0-9]", "", line).encode()
-    blocks = int((1 - similarity) * len(line)) + 1
+    blocks = most_edits(len(line), similarity) + 1
     if len(digits) < blocks:
         return [shape]
     ends = [len(digits) * i // blocks for i in range(blocks + 1)]
@@ -134,7 +139,7 @@ def edit_distance(a: str, b: str) -> int:
 
 def similar(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance is at most the share of the longer line that ``similarity`` leaves."""
-    most = (1 - similarity) * max(len(a), len(b))
+    most = most_edits(max(len(a), len(b)), similarity)
     if abs(len(a) - len(b)) > most:
         return False
     one, other = a.split(" "), b.split(" ")

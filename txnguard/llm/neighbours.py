@@ -121,7 +121,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
             near = closest(_matrix(queries["asked"]), _matrix(vectors["nearest"]), pivots, share, k + 1)
             for vector, row, candidates in zip(q, queries["row"].to_numpy(), near):
                 candidates = candidates[rows[candidates] != row]
-                score = v[candidates] @ vector
+                # The matrix product rounds by position, so it only sifts: copies of one vector must get one score.
+                rough = v[candidates] @ vector
+                if len(rough) > k:
+                    least = np.partition(rough, -k)[-k]
+                    candidates = candidates[rough >= least - 1e-9 * (np.abs(v[candidates]) @ np.abs(vector))]
+                score = (v[candidates] * vector).sum(axis=1)
                 best = np.lexsort((ids[candidates], -score))[:k]
                 found.append((np.full(len(best), row), ids[candidates][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
