@@ -60,6 +60,29 @@ def _runs(words: np.ndarray, most: int) -> tuple[list[np.ndarray], np.ndarray]:
     return out, np.concatenate([numbers, occurrences, [len(places)]])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed. Most are small: storing their high bytes apart leaves little of those."""
+    return zlib.compress(np.ascontiguousarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+def _without_rare(keys: np.ndarray, weights: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give up what rare words rule out before anything is sorted: runs that begin with one, and the ends of others.
+
+    The first column is the group. A word is rare if all runs that have it at the same place weigh less than ``least``.
+    """
+    for place in range(1, keys.shape[1]):
+        rare = (np.bincount(keys[:, place], weights)[keys[:, place]] < least) & (keys[:, place] > 0)
+        if place < 3:
+            keys, weights = keys[~rare], weights[~rare]
+        else:
+            keys[rare, place:] = 0
+    return keys, weights
+
+
 def frequent_prefixes(keys: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(row, length, weight) for each prefix of the rows of ``keys`` whose rows weigh ``least`` or more together.
 
@@ -111,7 +134,7 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
                     used, runs = np.unique(np.stack([c[rows] for c in columns], 1), return_inverse=True)
                     yield pa.record_batch([pa.array([int(to[rows[0]])], pa.int32()), pa.array([group], pa.string()),
                                            pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), spelled.take(pa.array(used))),
-                                           pa.array([runs.astype(np.int32).tobytes()]), pa.array([weights[rows].astype(np.int64).tobytes()])],
+                                           pa.array([_packed(runs.reshape(-1, most_words).T)]), pa.array([_packed(weights[rows])])],
                                           ["part", "grp", "spelled", "runs", "weights"])
 
         numbers, texts = fresh()
@@ -136,11 +159,11 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
         for batch in batches:
             for row in batch.to_pylist():
                 own = np.array([numbers.setdefault(w, len(numbers)) for w in row["spelled"]], np.int32)
-                runs = own[np.frombuffer(row["runs"], np.int32)].reshape(-1, most_words)
+                runs = own[_unpacked(row["runs"])].reshape(most_words, -1).T
                 group = np.full((len(runs), 1), groups.setdefault(row["grp"], len(groups) + 1), np.int32)
                 keys.append(np.hstack([group, runs]))
-                weights.append(np.frombuffer(row["weights"], np.int64))
-        keys, weights = np.concatenate(keys), np.concatenate(weights)
+                weights.append(_unpacked(row["weights"]).astype(np.int64))
+        keys, weights = _without_rare(np.concatenate(keys), np.concatenate(weights), least)
         spelled, names = list(numbers), list(groups)
         found: list[tuple] = []
         for row, length, weight in frequent_prefixes(keys, weights, least):
