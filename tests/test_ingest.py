@@ -187,7 +187,26 @@ def test_decoding_reads_zone_less_times_as_utc(spark):
     assert got == [dt.datetime(2026, 4, 1, 5, 23, 17, 250000), dt.datetime(2026, 4, 1, 5)]
 
 
-def test_sliced_replay_publishes_every_record_in_order(spark, data_dir, scratch):
+@pytest.mark.parametrize("records", [10, 1_000_000])
+def test_each_account_is_published_in_order_of_time(spark, data_dir, scratch, records):
+    from txnguard.plans import batch
+    from txnguard.sinks.targets import TableTarget, TopicTarget
+
+    raw = export.read_export_table(spark, f"{data_dir}/sf0.001/txn_csv.parquet")
+    batch.replay_export(raw, TopicTarget(topic="transactions", path=f"{scratch}/topic"), TableTarget(path=f"{scratch}/q"),
+                        f"{scratch}/staging", account_records=records)
+    written = spark.read.parquet(f"{scratch}/topic").select(
+        F.col("key").cast("string").alias("key"), F.get_json_object(F.col("value").cast("string"), "$.event_time").alias("time"),
+        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    slices, last = set(), {}
+    for r in sorted(written.collect(), key=lambda r: (r.file_modification_time, r.file_path, r.row_index)):
+        assert last.get(r.key, "") <= (r.time or ""), r.key
+        last[r.key] = r.time or ""
+        slices.add(r.file_modification_time)
+    assert len(last) > 50 and (records > 10 or len(slices) > 5)
+
+
+def test_sliced_replay_publishes_every_record(spark, data_dir, scratch):
     from txnguard.plans import batch
     from txnguard.sinks.targets import TableTarget, TopicTarget
 

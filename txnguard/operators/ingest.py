@@ -68,5 +68,17 @@ def time_slices(recs: DataFrame, slice_hours: int) -> list[tuple[int, int]]:
 
 
 def in_slice(recs: DataFrame, start_us: int, end_us: int) -> DataFrame:
-    micros = F.unix_micros("event_time")
-    return recs.where((micros >= F.lit(start_us)) & (micros < F.lit(end_us)))
+    """The records of one slice; comparing with instants lets a stored table skip the files of others."""
+    start, end = (F.timestamp_micros(F.lit(us)) for us in (start_us, end_us))
+    return recs.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+
+
+def slice_length(recs: DataFrame, most: int) -> int | None:
+    """Hours per slice so that a steady account has at most about ``most`` records in one; None if no account has more in all."""
+    busiest = recs.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    if busiest <= most:
+        return None
+    first, last = recs.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first()
+    if first is None:
+        return None
+    return max((last - first) // 3_600_000_000 * most // busiest, 1)

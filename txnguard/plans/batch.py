@@ -92,7 +92,7 @@ def _publish(recs: DataFrame, target: TopicTarget, partitions: int | None) -> No
 
 def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_table: TableTarget,
                   staging: str, run_key: str | None = None, partitions: int | None = None,
-                  slice_hours: int | None = None, run_id: str | None = None) -> DataFrame:
+                  slice_hours: int | None = None, run_id: str | None = None, account_records: int = 1_000_000) -> DataFrame:
     """Turn export rows into keyed JSON records and publish them to the topic.
 
     The export is parsed and checked once, into ``staging``; invalid rows go
@@ -100,15 +100,16 @@ def replay_export(raw: DataFrame, transactions_topic: TopicTarget, quarantine_ta
     published from that copy, so ids and values are the same
     in the topic and in the returned records. Records of one account are
     published in event-time order: each account's records go through one task,
-    sorted by time. With ``slice_hours``, history is published one event-time
-    slice after another, so that one busy account's task handles a slice, not
-    its whole history, while order across slices is kept by running them in
-    turn. Returns the records with their typed fields.
+    sorted by time. If an account has more than ``account_records``, history is
+    published one event-time slice after another, so that its task handles a slice,
+    not its whole history, while order across slices is kept by running them in
+    turn. ``slice_hours`` sets the length of a slice. Returns the records with their typed fields.
     """
     valid, rejected = export.split_checked(materialize(export.with_validation(raw), f"{staging}/checked"))
     quarantine_table.write_run(rejected, run_id)
     txns = ingest.to_transactions(valid, run_key)
     recs = materialize(ingest.replay_records(txns), f"{staging}/records")
+    slice_hours = slice_hours or ingest.slice_length(recs, account_records)
     if not slice_hours:
         _publish(recs, transactions_topic, partitions)
         return recs
