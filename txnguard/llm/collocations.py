@@ -123,18 +123,21 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
             return defaultdict(count(1).__next__, {b".": 0}), defaultdict(lambda: array("i"))
 
         def combined() -> Iterator[pa.RecordBatch]:
-            spelled = pa.array(numbers, pa.binary()).cast(pa.string())
-            spread = np.fromiter(map(zlib.crc32, numbers), np.int64)
+            # Numbered in byte order, the words of a part share beginnings with their neighbours, and so compress well.
+            spelled = sorted(numbers, key=lambda word: (word != b".", word))
+            renumbered = np.empty(len(spelled), np.int32)
+            renumbered[[numbers[word] for word in spelled]] = np.arange(len(spelled))
+            spread = np.fromiter(map(zlib.crc32, spelled), np.int64)
             for group, ids in texts.items():
-                columns, weights = _runs(np.frombuffer(ids, np.int32), most_words)
+                columns, weights = _runs(renumbered[np.frombuffer(ids, np.int32)], most_words)
                 to = (spread[columns[0]] * 31 + spread[columns[1]]) % parts
                 order = np.argsort(to, kind="stable")
                 for rows in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
                     # The runs that go to one part, with the words they use.
-                    used, runs = np.unique(np.stack([c[rows] for c in columns], 1), return_inverse=True)
+                    used, runs = np.unique(np.stack([c[rows] for c in columns]), return_inverse=True)
+                    own = zlib.compress(b" ".join(map(spelled.__getitem__, used.tolist())), 1)
                     yield pa.record_batch([pa.array([int(to[rows[0]])], pa.int32()), pa.array([group], pa.string()),
-                                           pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), spelled.take(pa.array(used))),
-                                           pa.array([_packed(runs.reshape(-1, most_words).T)]), pa.array([_packed(weights[rows])])],
+                                           pa.array([own]), pa.array([_packed(runs)]), pa.array([_packed(weights[rows])])],
                                           ["part", "grp", "spelled", "runs", "weights"])
 
         numbers, texts = fresh()
@@ -158,7 +161,8 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
         keys, weights = [np.zeros((0, most_words + 1), np.int32)], [np.zeros(0, np.int64)]
         for batch in batches:
             for row in batch.to_pylist():
-                own = np.array([numbers.setdefault(w, len(numbers)) for w in row["spelled"]], np.int32)
+                words = zlib.decompress(row["spelled"]).decode().split(" ")
+                own = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32)
                 runs = own[_unpacked(row["runs"])].reshape(most_words, -1).T
                 group = np.full((len(runs), 1), groups.setdefault(row["grp"], len(groups) + 1), np.int32)
                 keys.append(np.hstack([group, runs]))
@@ -177,7 +181,7 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text_co
                                enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))], ["grp", "phrase", "words", "f"])
 
     rows = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.col(text_col).alias("text"))
-    runs = rows.mapInArrow(suffixes, "part int, grp string, spelled array<string>, runs binary, weights binary")
+    runs = rows.mapInArrow(suffixes, "part int, grp string, spelled binary, runs binary, weights binary")
     return runs.repartitionById(parts, F.col("part")).mapInArrow(add_up, "grp string, phrase string, words int, f long")
 
 

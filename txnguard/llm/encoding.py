@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnguard.llm.wordarrays import small_batches
+from txnguard.llm.wordarrays import small_batches, tidy
 
 #: How texts are split before bytes are merged; merges never cross a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLOCK = 8_000_000  # pre-tokens after which a task starts a new block
 _ROWS = 500  # texts put together or decoded at a time
 
 
@@ -45,7 +45,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, int], list, list[np.ndarray]]]:
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int, dict[str, int], list, list[np.ndarray]]]:
     """Number the distinct pre-tokens of block after block: (block, numbers, documents, numbers at each position).
 
     A block's name holds its place in its task and a fingerprint of its words.
@@ -65,16 +65,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str,
             at = np.fromiter((numbers.setdefault(word, len(numbers)) for word in find(text or "")), np.uint32)
             positions.append(at)
             size += len(at)
-        if size >= _BLOCK:
+        if size >= most:
             yield name(), numbers, documents, positions
             numbers, documents, positions, size, done = {}, [], [], 0, done + 1
     if documents:
         yield name(), numbers, documents, positions
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
-    for block, numbers, _, _ in _blocks(batches):
+    for block, numbers, _, _ in _blocks(batches, most):
         words = list(numbers)
         for at in range(0, len(words), 50_000):
             part = words[at:at + 50_000]
@@ -82,9 +82,9 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array(range(at, at + len(part)), pa.int32())], ["word", "task", "block", "number"])
 
 
-def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _positions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
-    for block, _, documents, positions in _blocks(batches):
+    for block, _, documents, positions in _blocks(batches, most):
         at = 0
         for part in documents:
             # Frequent words mostly have small numbers: storing the high bytes apart lets them compress.
@@ -134,13 +134,14 @@ def _spell(ids: np.ndarray, spelled: pa.Array) -> bytes:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", keep: list[str] | None = None,
-           decoded: bool = False) -> DataFrame:
+           decoded: bool = False, block: int = 8_000_000) -> DataFrame:
     """Every row of ``docs`` as struct ``document`` (of its columns ``keep``, or all), with its ``token_ids``.
 
     The ids are unsigned 32-bit integers in little-endian order, the same as
     the tiktoken library gives without special tokens. Null and empty texts
     have none, and an empty table gives an empty one. ``docs`` must be read from a stored table (see
     above). With ``decoded``, the ids are also turned back into ``bytes``, by the task that has them.
+    A task starts a new block after ``block`` pre-tokens; smaller ones need less memory and more shuffling.
     """
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A word is one piece already, so nothing is left to split.
@@ -165,12 +166,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", kee
                                   ["task", "block", "numbers", "lengths", "ids"])
 
     rows = docs.select(F.struct(*(keep or ["*"])).alias("document"), F.col(text_col).alias("text"))
-    words = rows.mapInArrow(_words, "word string, task int, block long, number int")
+    words = rows.mapInArrow(tidy(partial(_words, most=block)), "word string, task int, block long, number int")
     # Sorted, the places of a word follow each other, and it is encoded for the first of them only.
     ids = (words.repartition("word").sortWithinPartitions("word")
-           .mapInArrow(encode_words, "task int, block long, numbers binary, lengths binary, ids binary"))
+           .mapInArrow(tidy(encode_words), "task int, block long, numbers binary, lengths binary, ids binary"))
     document = rows.schema["document"]
-    positions = rows.mapInArrow(_positions, T.StructType([document, *T.StructType.fromDDL("task int, block long, positions binary").fields]))
+    positions = rows.mapInArrow(tidy(partial(_positions, most=block)), T.StructType([document, *T.StructType.fromDDL("task int, block long, positions binary").fields]))
     spelled = _token_bytes(ranks) if decoded else None
 
     def reassemble(own: pa.Table, words: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.sampling import bounded_sample
-from txnguard.llm.wordarrays import map_texts, small_batches
+from txnguard.llm.wordarrays import map_texts, small_batches, tidy
 
 ORDER = 4
 UNKNOWN = "und"
@@ -174,7 +174,7 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
     the bounded sample. Without labelled rows the model knows no language.
     """
     sample = bounded_sample(labelled, "language", per_language)
-    counted = (sample.select("text", "language").mapInArrow(_count_ngrams, "language string, gram long, n long")
+    counted = (sample.select("text", "language").mapInArrow(tidy(_count_ngrams), "language string, gram long, n long")
                .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow())
     if not counted.num_rows:
         return LanguageModel([])
@@ -195,7 +195,7 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
                 _, shuffled, _ = _rank(model, [shuffle.permutation(t) for t in texts])
                 yield pa.record_batch([pa.array(best), pa.array(lowest), pa.array(shuffled)], ["best", "real", "shuffled"])
 
-    limits = (sample.select("text").mapInArrow(measure, "best long, real double, shuffled double").groupBy("best")
+    limits = (sample.select("text").mapInArrow(tidy(measure), "best long, real double, shuffled double").groupBy("best")
               .agg((F.percentile_approx("real", 0.99) + F.percentile_approx("shuffled", 0.5)) / 2).collect())
     model.limits = np.full(len(languages), np.inf)
     for best, limit in limits:

@@ -8,6 +8,7 @@ words wherever they stand; a byte table can fold letter case into the hash.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -127,6 +128,20 @@ def small_batches(batches: Iterator[pa.RecordBatch], text_col: str, limit: int =
             at = to
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``function``, which gives the memory that it has used back to the system at its end.
+
+    Spark keeps idle Python workers for later tasks; what they hold would be lacking there.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim is not None:
+            trim(0)
+    return run
+
+
 def map_texts(docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], added: str,
               text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Run ``function`` over batches of (document, text); it returns (document, *added*).
@@ -136,4 +151,4 @@ def map_texts(docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     """
     rows = docs.select(F.struct(*(keep or ["*"])).alias("document"), F.col(text_col).alias("text"))
     fields = T.StructType.fromDDL(added).fields
-    return rows.mapInArrow(function, T.StructType([rows.schema["document"], *fields]))
+    return rows.mapInArrow(tidy(function), T.StructType([rows.schema["document"], *fields]))
