@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.llm.small import small_side
 from txnguard.session import configure, scratch_path
 
 
@@ -107,5 +108,6 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without later copies, with the columns of ``docs``."""
     decided, store = find_copies(docs, id_col, text_col)
-    dropped = decided.where("not kept").select("locator")
+    # If the copies are few, their locators go to the documents instead of the other way round.
+    dropped = small_side(decided.where("not kept").select("locator"))
     return store.join(dropped, "locator", "left_anti").select("document.*")

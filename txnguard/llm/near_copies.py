@@ -225,8 +225,8 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     Rows that agree in both id and text stay or go together.
     """
     groups = near_copy_groups(docs, width, percent, id_col, text_col)
-    gone = (groups.groupBy(F.col(id_col).alias("gone_id"), F.col("text_md5").alias("gone_text"))
-            .agg(F.bool_or("kept").alias("kept")).where("not kept").drop("kept"))
+    gone = small_side(groups.groupBy(F.col(id_col).alias("gone_id"), F.col("text_md5").alias("gone_text"))
+                      .agg(F.bool_or("kept").alias("kept")).where("not kept").drop("kept"))
     rows = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), F.unhex(F.md5(text_col)).alias("key"))
     same = F.col("id").eqNullSafe(F.col("gone_id")) & F.col("key").eqNullSafe(F.col("gone_text"))
     return rows.join(gone, same, "left_anti").select("document.*")
