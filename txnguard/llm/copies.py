@@ -1,6 +1,7 @@
 """Exact deduplication of documents as a stateful stream.
 
-Documents land in a content store on shared storage, each with a locator. A
+Documents land in a content store on shared storage, each with a locator; those
+that lie in files already can stay there, and the store names their places. A
 streaming aggregation without expiry then keeps one state row per distinct
 text, on disk in the state store: the text's digest, the smallest document id
 and that document's locator. When more than one document has a digest, their
@@ -15,6 +16,7 @@ a third of all documents repeat loads no task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,29 @@ def normalised(text: Column) -> Column:
     return F.coalesce(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "), F.lit(""))
 
 
-def store_documents(docs: DataFrame, path: str, id_col: str, text_col: str) -> DataFrame:
-    """Write the documents with locator and digest to ``path`` and read them back."""
-    (docs.select(F.monotonically_increasing_id().alias("locator"),
-                 F.col(id_col).alias("id"),
-                 F.sha2(normalised(F.col(text_col)).cast("binary"), 256).alias("digest"),
-                 F.struct("*").alias("document"))
+def in_files(docs: DataFrame) -> DataFrame | None:
+    """``docs`` as struct ``document`` with its file and row as ``locator``, or None if they aren't read from Parquet files."""
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select(F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")).alias("locator"),
+                           F.struct("*").alias("document"))
+    except AnalysisException:
+        return None
+
+
+def store_documents(docs: DataFrame, path: str, id_col: str, text_col: str, placed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Write locator, id and digest of each document to ``path``. Returns them, and the documents by locator.
+
+    Documents that are not ``placed`` in files of their own are written too.
+    """
+    rows = placed if placed is not None else docs.select(F.monotonically_increasing_id().alias("locator"), F.struct("*").alias("document"))
+    field = F.col("document").getField
+    (rows.select("locator", field(id_col).alias("id"),
+                 F.sha2(normalised(field(text_col)).cast("binary"), 256).alias("digest"),
+                 *(["document"] if placed is None else []))
      .write.parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    store = docs.sparkSession.read.parquet(path)
+    return store, store if placed is None else placed
 
 
 def stream_first_copies(store: DataFrame, path: str, checkpoint: str, state: str,
@@ -61,12 +78,12 @@ def stream_first_copies(store: DataFrame, path: str, checkpoint: str, state: str
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Find the copies among ``docs``: a decision for each row, and the content store.
+                max_files: int | None = None, placed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Find the copies among ``docs``: a decision for each row, and the documents.
 
     The decisions have the columns locator, id, digest, keep_id, group_size
-    and kept; the store has each row of ``docs`` as struct ``document`` under
-    its locator.
+    and kept; the documents are the rows of ``docs`` as struct ``document``, each
+    under its locator. ``placed`` is the result of ``in_files``, if they can stay where they are.
 
     Of equal texts the row with the smallest id is kept; null ids come last,
     and of rows with one id exactly one is kept. Null texts count as empty and
@@ -78,7 +95,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # One state store per shuffle partition would reserve megabytes for its logs.
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     root = scratch_path(spark, "copies")
-    store = store_documents(docs, f"{root}/store", id_col, text_col)
+    store, documents = store_documents(docs, f"{root}/store", id_col, text_col, placed)
     if store.isEmpty():
         firsts = store.select("digest", F.struct(F.lit(False).alias("no_id"), "id", "locator").alias("first"),
                               F.lit(1).cast("long").alias("rows"))
@@ -90,7 +107,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Only groups of two or more have texts to compare. They are written once:
     # the copies and the document they are held against both come from there.
     text = normalised(F.col(f"document.`{text_col}`")).alias("text")
-    (store.select("locator", text).join(marked.where("rows > 1").select("locator", "first_locator"), "locator")
+    (documents.select("locator", text).join(small_side(marked.where("rows > 1").select("locator", "first_locator")), "locator")
      .write.parquet(f"{root}/hits"))
     hits = spark.read.parquet(f"{root}/hits")
     held = hits.where("locator = first_locator").select("first_locator", F.col("text").alias("first_text"))
@@ -102,12 +119,15 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        F.when(same, F.col("first_id")).otherwise(F.col("id")).alias("keep_id"),
                        F.when(same, F.col("rows")).otherwise(1).cast("long").alias("group_size"),
                        (~same | (F.col("locator") == F.col("first_locator"))).alias("kept")))
-    return decided, store
+    return decided, documents
+
 
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", in_place: bool = False) -> DataFrame:
+    """The documents without later copies, with the columns of ``docs``.
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without later copies, with the columns of ``docs``."""
-    decided, store = find_copies(docs, id_col, text_col)
+    If ``docs`` come from Parquet files, each row at most once, ``in_place`` saves a copy of them.
+    """
+    decided, documents = find_copies(docs, id_col, text_col, placed=in_files(docs) if in_place else None)
     # If the copies are few, their locators go to the documents instead of the other way round.
     dropped = small_side(decided.where("not kept").select("locator"))
-    return store.join(dropped, "locator", "left_anti").select("document.*")
+    return documents.join(dropped, "locator", "left_anti").select("document.*")
