@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from txnguard.operators import analytics, cases, delivery, metrics, reconciliation, reports, rules, storage, windows
-from txnguard.plans import batch
+from txnguard.operators import (analytics, blocking, cases, delivery, metrics, reconciliation, reports, rules, storage,
+                                windows)
+from txnguard.plans import batch, restore
 from txnguard.plans import queries as q
+from txnguard.sinks.targets import TableTarget
 from txnguard.sources import export, topic
 from txnguard.streaming import jobs, upsert
 
@@ -59,6 +61,8 @@ CHECKED = [
     (q.rule_window_replay, windows.RULE_WINDOWS_SQL),
     (q.alert_cases, cases.ALERT_CASES_SQL),
     (q.alert_sink_reconciliation, reconciliation.ALERT_DIFFERENCES_SQL),
+    (q.account_block_simulation, blocking.BLOCK_SIMULATION_SQL),
+    (q.restore_lost_alerts, restore.RESTORED_ALERTS_SQL),
 ]
 
 ORDERED = {q.avg_risk_by_rule, q.alerts_over_time, q.top_alert_accounts, q.recent_alerts, q.rule_risk_severity}
@@ -72,6 +76,25 @@ def test_export_backfill_matches_sql(spark, data_dir, tables):
     assert ok, msg
 
 
+def test_restored_alerts_keep_their_detection_time(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    ok, msg = oracle.compare(q.restore_lost_alerts(spark, folder), folder, restore.RESTORED_ALERTS_SQL, ignore=())
+    assert ok, msg
+
+
+def test_second_restore_adds_nothing(spark, data_dir, scratch):
+    table, rejects = (TableTarget(path=f"{scratch}/{name}") for name in ("alerts", "rejects"))
+    stored = spark.read.parquet(f"{data_dir}/sf0.001/fraud_alerts.parquet").drop("id", "details")
+    messages = topic.read_topic_table(spark, f"{data_dir}/sf0.001/alert_topic.parquet")
+    table.append(stored)
+    counts = []
+    for run in range(2):
+        restore.restore_alerts(messages, table, rejects, f"{scratch}/staging-{run}", run_id="night")
+        counts.append((table.read(spark).count(), rejects.read(spark).count()))
+    lost = reconciliation.lost_alerts(stored, messages).count()
+    assert counts[0] == counts[1] and lost > 0 and sum(counts[0]) == stored.count() + lost
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CHECKED, ids=[fn.__name__ for fn, _ in CHECKED])
 def test_query_matches_sql(spark, data_dir, tables, query, sql):

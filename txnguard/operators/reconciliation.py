@@ -6,6 +6,9 @@ twice. Since equal alerts are legitimate, it is their numbers that must agree.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,28 @@ def alert_differences(stored: DataFrame, messages: DataFrame) -> DataFrame:
             .where("stored != published"))
 
 
+def lost_alerts(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """The alerts in the topic's ``messages`` of which the table ``stored`` has no row, with their detection time.
+
+    Alerts are compared as in ``alert_differences``. Equal lost alerts all come back, since overlapping windows
+    raise identical ones; surplus messages of an alert that has a row don't, since they may be redeliveries.
+    """
+    sent = topic.decode_objects(messages, _MESSAGE)
+    had = stored.select(*[F.col(c).cast(_MESSAGE[c].dataType).alias(f"had_{c}") for c in INCIDENT_COLUMNS])
+    same = reduce(and_, (sent[c].eqNullSafe(had[f"had_{c}"]) for c in INCIDENT_COLUMNS))
+    return sent.join(had, same, "left_anti")
+
+
+# DuckDB SQL for the alerts in a view ``alert_topic``, numbers as in the comparison.
+MESSAGES_SQL = """
+SELECT j->>'transaction_id' AS transaction_id, j->>'account_orig' AS account_orig, j->>'account_dest' AS account_dest,
+       j->>'txn_type' AS txn_type, CAST(round(CAST(j->>'amount' AS DECIMAL(38, 14)), 2) AS DECIMAL(25, 2)) AS amount,
+       j->>'rule_triggered' AS rule_triggered,
+       CAST(round(CAST(j->>'risk_score' AS DECIMAL(38, 14)), 2) AS DECIMAL(25, 2)) AS risk_score,
+       CAST(j->>'event_time' AS TIMESTAMP) AS event_time, CAST(j->>'detected_at' AS TIMESTAMP) AS detected_at
+FROM (SELECT CAST(decode(value) AS JSON) AS j FROM alert_topic)
+"""
+
 # DuckDB SQL stating the differences over views ``fraud_alerts`` and ``alert_topic``.
 ALERT_DIFFERENCES_SQL = f"""
 WITH both_sides AS (
@@ -44,10 +69,8 @@ WITH both_sides AS (
          CAST(risk_score AS DECIMAL(25, 2)) AS risk_score, event_time::TIMESTAMP AS event_time, 1 AS s, 0 AS p
   FROM fraud_alerts
   UNION ALL
-  SELECT j->>'transaction_id', j->>'account_orig', j->>'account_dest', j->>'txn_type',
-         CAST(round(CAST(j->>'amount' AS DECIMAL(38, 14)), 2) AS DECIMAL(25, 2)), j->>'rule_triggered',
-         CAST(round(CAST(j->>'risk_score' AS DECIMAL(38, 14)), 2) AS DECIMAL(25, 2)), CAST(j->>'event_time' AS TIMESTAMP), 0, 1
-  FROM (SELECT CAST(decode(value) AS JSON) AS j FROM alert_topic))
+  SELECT {', '.join(INCIDENT_COLUMNS)}, 0, 1
+  FROM ({MESSAGES_SQL}))
 SELECT {', '.join(INCIDENT_COLUMNS)}, CAST(sum(s) AS BIGINT) AS stored, CAST(sum(p) AS BIGINT) AS published
 FROM both_sides GROUP BY ALL HAVING sum(s) != sum(p)
 """

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnguard import schemas, session
-from txnguard.operators import (analytics, cases, delivery, ingest, metrics, model, reconciliation, records, reports,
-                                rings, rules, storage, windows)
-from txnguard.plans import batch, incremental, replay
+from txnguard.operators import (analytics, blocking, cases, delivery, ingest, metrics, model, reconciliation, records,
+                                reports, rings, rules, storage, windows)
+from txnguard.plans import batch, incremental, replay, restore
 from txnguard.sinks.targets import TableTarget, TopicTarget
 from txnguard.sources import export, topic
 from txnguard.streaming import jobs, upsert
@@ -285,6 +285,12 @@ def minute_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.minute_alert_rate(typed.select("isFraud", "event_time"), rules.all_alerts(typed))
 
 
+def account_block_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type: the frauds and the honest transactions that blocking accounts at their first alert would stop."""
+    typed = _typed(spark, folder)
+    return blocking.block_simulation(delivery.deduplicate(typed), rules.all_alerts(typed))
+
+
 def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate amount percentiles per transaction type."""
     return analytics.amount_quantiles_by_type(_decoded(spark, folder, ["type", "amount"]))
@@ -416,6 +422,19 @@ def alert_sink_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.alert_differences(stored, topic.read_topic_table(spark, f"{folder}/alert_topic.parquet"))
 
 
+def restore_lost_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert table refilled with the published alerts that it lacks; refused ones go to a reject table.
+
+    The job works on a copy of the stored alerts.
+    """
+    root = session.scratch_path(spark, "restore")
+    table = TableTarget(path=f"{root}/fraud_alerts")
+    table.append(_stored_alerts(spark, folder).select(*schemas.STORED_ALERT.fieldNames()))
+    restore.restore_alerts(topic.read_topic_table(spark, f"{folder}/alert_topic.parquet"), table,
+                           TableTarget(path=f"{root}/fraud_alert_rejects"), f"{root}/staging")
+    return table.read(spark)
+
+
 def alert_account_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts linked through alerts grouped into connected rings."""
     return rings.alert_account_rings(_stored_alerts(spark, folder))
