@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests import oracle
-from txnguard.operators import (analytics, blocking, cases, delivery, metrics, reconciliation, reports, rules, storage,
-                                windows)
+from txnguard.operators import (analytics, blocking, cases, delivery, history, metrics, reconciliation, reports, rules,
+                                statements, storage, trails, windows)
 from txnguard.plans import batch, restore
 from txnguard.plans import queries as q
 from txnguard.sinks.targets import TableTarget
 from txnguard.sources import export, topic
-from txnguard.streaming import jobs, upsert
+from txnguard.streaming import jobs, notices, upsert
 
 CHECKED = [
     (q.decode_transaction_records, topic.DECODE_TRANSACTION_RECORDS_SQL),
@@ -63,6 +63,10 @@ CHECKED = [
     (q.alert_sink_reconciliation, reconciliation.ALERT_DIFFERENCES_SQL),
     (q.account_block_simulation, blocking.BLOCK_SIMULATION_SQL),
     (q.restore_lost_alerts, restore.RESTORED_ALERTS_SQL),
+    (q.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
+    (q.fraud_training_table, history.TRAINING_TABLE_SQL),
+    (q.trace_stolen_money, trails.STOLEN_MONEY_SQL),
+    (q.alert_notices_stream, notices.ALERT_NOTICES_SQL),
 ]
 
 ORDERED = {q.avg_risk_by_rule, q.alerts_over_time, q.top_alert_accounts, q.recent_alerts, q.rule_risk_severity}

@@ -23,6 +23,11 @@ _MESSAGE = T.StructType([T.StructField(f.name, _NUMBER if isinstance(f.dataType,
                          for f in schemas.ALERT.fields])
 
 
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The alerts in the topic's ``messages``: numbers just as written, rounded half up to two places."""
+    return topic.decode_objects(messages, _MESSAGE, keep)
+
+
 def alert_differences(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Alerts that do not occur equally often in the table ``stored`` and in the topic's ``messages``.
 
@@ -34,7 +39,7 @@ def alert_differences(stored: DataFrame, messages: DataFrame) -> DataFrame:
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     table = stored.select(*[F.col(c).cast(_MESSAGE[c].dataType).alias(c) for c in INCIDENT_COLUMNS],
                           one.alias("stored"), none.alias("published"))
-    sent = topic.decode_objects(messages, _MESSAGE).select(*INCIDENT_COLUMNS, none.alias("stored"), one.alias("published"))
+    sent = decode_messages(messages).select(*INCIDENT_COLUMNS, none.alias("stored"), one.alias("published"))
     return (table.unionByName(sent).groupBy(*INCIDENT_COLUMNS)
             .agg(F.sum("stored").alias("stored"), F.sum("published").alias("published"))
             .where("stored != published"))
@@ -46,7 +51,7 @@ def lost_alerts(stored: DataFrame, messages: DataFrame) -> DataFrame:
     Alerts are compared as in ``alert_differences``. Equal lost alerts all come back, since overlapping windows
     raise identical ones; surplus messages of an alert that has a row don't, since they may be redeliveries.
     """
-    sent = topic.decode_objects(messages, _MESSAGE)
+    sent = decode_messages(messages)
     had = stored.select(*[F.col(c).cast(_MESSAGE[c].dataType).alias(f"had_{c}") for c in INCIDENT_COLUMNS])
     same = reduce(and_, (sent[c].eqNullSafe(had[f"had_{c}"]) for c in INCIDENT_COLUMNS))
     return sent.join(had, same, "left_anti")
@@ -54,12 +59,13 @@ def lost_alerts(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 # DuckDB SQL for the alerts in a view ``alert_topic``, numbers as in the comparison.
 MESSAGES_SQL = """
-SELECT j->>'transaction_id' AS transaction_id, j->>'account_orig' AS account_orig, j->>'account_dest' AS account_dest,
+SELECT "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp",
+       j->>'transaction_id' AS transaction_id, j->>'account_orig' AS account_orig, j->>'account_dest' AS account_dest,
        j->>'txn_type' AS txn_type, CAST(round(CAST(j->>'amount' AS DECIMAL(38, 14)), 2) AS DECIMAL(25, 2)) AS amount,
        j->>'rule_triggered' AS rule_triggered,
        CAST(round(CAST(j->>'risk_score' AS DECIMAL(38, 14)), 2) AS DECIMAL(25, 2)) AS risk_score,
        CAST(j->>'event_time' AS TIMESTAMP) AS event_time, CAST(j->>'detected_at' AS TIMESTAMP) AS detected_at
-FROM (SELECT CAST(decode(value) AS JSON) AS j FROM alert_topic)
+FROM (SELECT *, CAST(decode(value) AS JSON) AS j FROM alert_topic)
 """
 
 # DuckDB SQL stating the differences over views ``fraud_alerts`` and ``alert_topic``.

@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnguard import schemas, session
-from txnguard.operators import (analytics, blocking, cases, delivery, ingest, metrics, model, reconciliation, records,
-                                reports, rings, rules, storage, windows)
+from txnguard.operators import (analytics, blocking, cases, delivery, history, ingest, metrics, model, reconciliation,
+                                records, reports, rings, rules, statements, storage, trails, windows)
 from txnguard.plans import batch, incremental, replay, restore
 from txnguard.sinks.targets import TableTarget, TopicTarget
 from txnguard.sources import export, topic
-from txnguard.streaming import jobs, upsert
+from txnguard.streaming import jobs, notices, upsert
 
 
 def _topic_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +35,11 @@ def _typed(spark: SparkSession, folder: str) -> DataFrame:
     return batch.materialize(_decoded(spark, folder, batch.RULE_INPUT), session.scratch_path(spark, "transactions"))
 
 
+def _distinct(spark: SparkSession, folder: str, fields: list[str]) -> DataFrame:
+    """Each transaction of the topic once, written for queries that use them several times."""
+    return batch.materialize(delivery.deduplicate(_decoded(spark, folder, fields)), session.scratch_path(spark, "transactions"))
+
+
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:
     return rules.all_alerts(_typed(spark, folder))
 
@@ -291,6 +296,23 @@ def account_block_simulation(spark: SparkSession, folder: str) -> DataFrame:
     return blocking.block_simulation(delivery.deduplicate(typed), rules.all_alerts(typed))
 
 
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's money movements in order, as payer and payee, with breaks in its recorded balance."""
+    return statements.account_statements(_distinct(spark, folder, statements.STATEMENT_INPUT))
+
+
+def fraud_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction beside what its payer and payee had done before it, written to a training table and read back."""
+    table = TableTarget(path=f"{session.scratch_path(spark, 'training')}/fraud_training")
+    table.append(history.training_table(_distinct(spark, folder, history.HISTORY_INPUT)))
+    return table.read(spark)
+
+
+def trace_stolen_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account that the money of transfers labelled as fraud may have reached, since when, and its cash-outs."""
+    return trails.stolen_money(_distinct(spark, folder, trails.TRAIL_INPUT))
+
+
 def amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate amount percentiles per transaction type."""
     return analytics.amount_quantiles_by_type(_decoded(spark, folder, ["type", "amount"]))
@@ -494,6 +516,16 @@ def high_amount_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/alerts")
 
 
+def alert_notices_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One notice per account and burst of alerts, from the fraud-alerts topic as a stream."""
+    session.configure(spark)
+    root = session.scratch_path(spark, "notices-stream")
+    table = TableTarget(path=f"{root}/notices")
+    jobs.run_to_end([notices.start_notices(topic.stream_topic_files(spark, folder, pattern="alert_topic*.parquet"), table,
+                                           f"{root}/checkpoint")])
+    return table.read(spark).drop("batch_id")
+
+
 def metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A metrics table kept exact under late records by replacing touched hours per batch."""
     root = session.scratch_path(spark, "metrics-upsert")
