@@ -21,6 +21,7 @@ from tests.conftest import txn, txns_df
 from tests.test_rules_boundary import ALL_ROWS
 from txnguard import schemas
 from txnguard.operators import metrics, records, rules
+from txnguard.plans import queries
 from txnguard.sinks.targets import TableTarget, TopicTarget
 from txnguard.sources import topic
 from txnguard.streaming import jobs, upsert
@@ -231,3 +232,23 @@ def test_upsert_stream_over_several_files_and_a_restart(spark, data_dir, scratch
     expected = Counter(tuple(round(v, 4) if isinstance(v, float) else v for v in r)
                        for r in metrics.transaction_metrics(topic.decode_values(src)).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("query", [
+    "alert_notices_stream",
+])
+def test_topic_in_several_files(spark, scratch, query):
+    """A topic table may be one file or a folder of files; a stream reads the same records from both."""
+    txns = txns_df(spark, sorted([*ALL_ROWS, CLOSING], key=lambda r: r[-1]))
+    alerts = records.encode_alerts(rules.all_alerts(txns)).select(F.lit(None).cast("binary").alias("key"), "value")
+    for name, messages in {"txn_topic": records.encode_transactions(txns), "alert_topic": alerts}.items():
+        rows = [(r.key, r.value, name, 0, i, i * 1_000_000, 0) for i, r in enumerate(messages.collect())]
+        table = pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW)], schema=_ARROW)
+        os.makedirs(f"{scratch}/one", exist_ok=True)
+        os.makedirs(f"{scratch}/several/{name}.parquet")
+        pq.write_table(table, f"{scratch}/one/{name}.parquet")
+        for part, at in enumerate(range(0, len(rows), -(-len(rows) // 3))):
+            pq.write_table(table.slice(at, -(-len(rows) // 3)), f"{scratch}/several/{name}.parquet/part-{part}.parquet")
+    one, several = (getattr(queries, query)(spark, f"{scratch}/{folder}").drop("detected_at", "created_at") for folder in ("one", "several"))
+    assert _bag(several, several.columns) == _bag(one, one.columns)
+    assert not several.isEmpty()

@@ -48,15 +48,13 @@ def stream_topic_files(spark: SparkSession, folder: str, pattern: str | None = N
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records as a stream of Parquet files arriving in ``folder``.
 
-    ``pattern`` restricts the stream to file names matching a glob, for a
-    folder that also holds other tables.
+    ``pattern`` restricts the stream to names in ``folder`` matching a glob, for a
+    folder that also holds other tables. Each match is a file or a folder of files.
     """
     reader = spark.readStream.schema(schemas.TOPIC_RECORD)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}" if pattern else folder)
 
 
 def stream_json_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
