@@ -236,7 +236,7 @@ def test_upsert_stream_over_several_files_and_a_restart(spark, data_dir, scratch
 
 @pytest.mark.parametrize("query", [
     "alert_notices_stream", "metrics_upsert", "alert_stream_gap", "detect_fraud_stream",
-    "high_amount_stream", "land_transactions_stream",
+    "high_amount_stream", "land_transactions_stream", "transaction_metrics_stream",
 ])
 def test_topic_in_several_files(spark, scratch, query):
     """A topic table may be one file or a folder of files; a stream reads the same records from both."""
