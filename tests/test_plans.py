@@ -58,3 +58,12 @@ def test_interval_join_keys_on_recipient_and_bucket(spark, data_dir, no_static_b
 def test_file_offsets_are_broadcast(spark, data_dir, no_static_broadcast):
     plan = _plan(q.first_transactions(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [q.rapid_fire_alerts])
+def test_sliding_windows_are_made_after_the_last_shuffle(spark, data_dir, query):
+    """Each record is in many windows, so shuffling or sorting windows costs a multiple of the input."""
+    *branches, _ = _plan(query(spark, f"{data_dir}/sf0.001")).split("explode(sequence(")
+    assert branches
+    for branch in branches:
+        assert "Exchange" not in branch.split("Scan parquet")[-1]

@@ -167,3 +167,18 @@ def test_exact_bucket_arithmetic(spark):
     df = spark.createDataFrame([(-1,), (0,), (9,), (10,), (-10,), (-11,), (17_750_000_000_000_009,)], "x long")
     got = [r[0] for r in df.select(timecols.floor_div(F.col("x"), 10)).collect()]
     assert got == [-1, 0, 0, 1, -1, -2, 1_775_000_000_000_000]
+
+
+def test_windows_across_stretches_of_time(spark):
+    """Windows may begin in one stretch of an account's panes and end in the next."""
+    rows = [txn(f"t{i}", account, "CASH_OUT", 10.0 + i, 38400 * n + step, balance=40.0)
+            for i, (account, n, step) in enumerate((a, n, s) for a in ("A", None) for n in (-1, 0, 1, 2)
+                                                   for s in (-599, -61, -50, -20, -1, 0, 9, 31, 3839, 3840, 3841, 3850))]
+    table = txns_df(spark, rows)
+    for rule in (rules.rapid_fire, rules.drain_account):
+        panes, plain = (_bag(rule(table, streaming=streaming).drop("detected_at")) for streaming in (False, True))
+        assert panes == plain and panes
+
+
+def _bag(alerts):
+    return Counter(map(tuple, alerts.collect()))
