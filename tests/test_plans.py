@@ -60,7 +60,7 @@ def test_file_offsets_are_broadcast(spark, data_dir, no_static_broadcast):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("query", [q.rapid_fire_alerts])
+@pytest.mark.parametrize("query", [q.rapid_fire_alerts, q.rule_window_replay])
 def test_sliding_windows_are_made_after_the_last_shuffle(spark, data_dir, query):
     """Each record is in many windows, so shuffling or sorting windows costs a multiple of the input."""
     *branches, _ = _plan(query(spark, f"{data_dir}/sf0.001")).split("explode(sequence(")
