@@ -160,3 +160,15 @@ def test_cases_go_on_across_ranges(spark, hours):
         assert (r.case_end, r.incidents, r.alerts) == (at(seconds[-1]), len(seconds), sum(1 + s % 2 for s in seconds))
         assert r.rules == sorted(set(r.rules)) and r.first_detected - r.case_start == dt.timedelta(seconds=9)
     assert cases.alert_cases(spark.createDataFrame([], columns)).select(F.sum("alerts")).first()[0] is None
+
+
+def test_windows_that_change_no_alert_are_left_out(spark):
+    """Most windows hold new records only and don't alert. They would outnumber the records."""
+    def landed(*rows):
+        place = {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "hour": F.lit(0), "run": F.lit("0")}
+        return txns_df(spark, list(rows)).withColumns(place)
+
+    new = landed(txn("t1", "A", "PAYMENT", 1.0, 100), txn("t2", "B", "PAYMENT", 1.0, 100))
+    verdicts = incremental._verdicts(new, landed(txn("t0", "A", "PAYMENT", 1.0, 95))).collect()
+    assert {v.source.split(":")[-1] for v in verdicts} == {"A"}
+    assert len(verdicts) == 5 and not any(v.alerted for v in verdicts)

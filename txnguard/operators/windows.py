@@ -15,13 +15,13 @@ from txnguard.sources.topic import DECODED_RECORDS_SQL
 
 
 def _judged(txns: DataFrame, rule: str, size: str, slide: str, balance: Column, alerted: Column, mark: Column | None) -> DataFrame:
-    marked = [] if mark is None else [F.max(mark).alias("marked")]
+    marked = [] if mark is None else [F.count_if(mark).alias("marked")]
     windows = rules.sliding_panes(
         txns, size, slide,
         [F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("amount"), F.max(balance).alias("opening_balance"),
          F.max("transaction_id").alias("transaction_id"), F.max("event_time").alias("event_time"), *marked],
         {"txns": "sum", "amount": "sum", "opening_balance": "max", "transaction_id": "max", "event_time": "max",
-         **({"marked": "max"} if marked else {})})
+         **({"marked": "sum"} if marked else {})})
     if windows is None:
         raise ValueError("a window must be a whole number of slides long")
     start = F.col("_ws") * rules.duration_seconds(slide)
@@ -39,7 +39,7 @@ def rule_windows(txns: DataFrame, max_count: int = 3, ratio: float = 0.8, mark:
     the outflows in 10-minute windows that start every minute. A window alerts when it holds more than
     ``max_count`` transactions, or when its outflows exceed ``ratio`` of the largest opening balance, if
     that is positive. Transactions without an event time are in no window; a null account is one account.
-    With a condition ``mark``, the column ``marked`` tells whether a transaction that the rule counts meets it.
+    With a condition ``mark``, the column ``marked`` tells how many of the transactions meet it.
     """
     rapid = _judged(txns, rules.RAPID_FIRE, "60 seconds", "10 seconds", F.lit(None).cast("double"), F.col("txns") > max_count, mark)
     drain = _judged(txns.where(rules.is_outflow()), rules.DRAIN_ACCOUNT, "10 minutes", "1 minute", F.col("oldbalanceOrg"),

@@ -48,7 +48,8 @@ def _source(rule: str | Column, *parts: str | Column) -> Column:
 def _verdicts(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """What the four rules say about everything that ``fresh`` records take part in, given ``earlier`` ones nearby.
 
-    Alerts with ``source``, ``hour`` and ``alerted``; the latter is false for windows that do not alert.
+    Alerts with ``source``, ``hour`` and ``alerted``; the latter is false for windows that do not alert,
+    whose other columns are null.
     """
     place = ("partition", "offset")
     high = (rules.high_amount(fresh, extra=place)
@@ -62,17 +63,17 @@ def _verdicts(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         *schemas.ALERT_FIELDS, _source(rules.TYPE_PATTERN, "t_partition", "t_offset", "c_partition", "c_offset").alias("source"),
         _hour("event_time").alias("hour"), F.lit(True).alias("alerted"))
 
-    touched = windows.rule_windows(fresh).select(F.col("rule").alias("of_rule"), F.col("account").alias("of_account"),
-                                                 F.col("window_start").alias("of_start"))
     accounts = fresh.select(F.col("nameOrig").alias("of_account")).distinct()
-    theirs = fresh.unionByName(earlier.join(accounts, F.col("nameOrig").eqNullSafe(F.col("of_account")), "left_semi"))
-    seen = windows.rule_windows(theirs).join(
-        touched, (F.col("rule") == F.col("of_rule")) & F.col("account").eqNullSafe(F.col("of_account"))
-        & (F.col("window_start") == F.col("of_start")), "left_semi")
+    theirs = earlier.join(accounts, F.col("nameOrig").eqNullSafe(F.col("of_account")), "left_semi")
+    both = fresh.withColumn("fresh", F.lit(True)).unionByName(theirs.withColumn("fresh", F.lit(False)))
+    # Only windows with earlier records can have an alert to take back.
+    seen = windows.rule_windows(both, mark=F.col("fresh")).where("marked > 0 and (alerted or marked < txns)")
     # A null account adds nothing to the source; a named one adds its name behind a colon.
     window = _source(seen["rule"], F.unix_micros(seen["window_start"]).cast("string"), F.concat(F.lit(":"), seen["account"]))
     judged = seen.select(*windows.window_alerts(seen), window.alias("source"), _hour("window_start").alias("hour"), "alerted")
-    return high.unionByName(pairs).unionByName(judged)
+    # Of windows that don't alert, only the source matters.
+    return high.unionByName(pairs).unionByName(judged.select(
+        *[F.when(F.col("alerted"), F.col(c)).alias(c) for c in schemas.ALERT_FIELDS], "source", "hour", "alerted"))
 
 
 def _same_alert() -> Column:
@@ -108,7 +109,7 @@ def detect_new(records: DataFrame, root: str, run_id: str) -> None:
               # A window that never alerted needs no row.
               .where("old.source is not null or new.alerted")
               .withColumn("keeps", keeps)
-              .select(*[F.when(F.col("keeps"), F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c)
+              .select(*[F.when(F.col("keeps") | ~F.col("new.alerted"), F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c)
                         for c in [*schemas.ALERT_FIELDS, "source"]],
                       F.when(F.col("keeps"), F.col("old.withdrawn")).otherwise(~F.col("new.alerted")).alias("withdrawn"),
                       F.coalesce("old.hour", "new.hour").alias("hour")))
